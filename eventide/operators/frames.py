@@ -50,6 +50,9 @@ from eventide.schemas import COUNT_TOPIC
 
 QUARANTINE = "quarantine"
 _VALUE_PREFIX = "__value_"
+_KEEP_PREFIX = "__keep_"
+_WHEN = "__encode"
+_OTHERWISE = "__fallback"
 COUNT_ROUTE = "Count"
 SUBJECT_SUFFIX = "-value"
 
@@ -148,7 +151,8 @@ def _text(raw: bytes | None) -> tuple[bool, str | None]:
         return False, None
 
 
-def _classifier(registry: dict[int, RegisteredSchema], count_topic: str, out_fields: list[tuple[str, str]]):
+def _classifier(registry: dict[int, RegisteredSchema], count_topic: str, out_fields: list[tuple[str, str]],
+                keep: list[str]):
     subjects = {s.subject for s in registry.values()}
     framed = {s[: -len(SUBJECT_SUFFIX)] for s in subjects if s.endswith(SUBJECT_SUFFIX)}
     slots = {name: i for i, (name, _) in enumerate(out_fields)}
@@ -220,8 +224,9 @@ def _classifier(registry: dict[int, RegisteredSchema], count_topic: str, out_fie
                 pa.array(routes, type=pa.string()),
                 pa.array(reasons, type=pa.string()),
             ] + [_column(c, ftype) for c, (_, ftype) in zip(cols, out_fields)]
+            arrays += [batch.column(f"{_KEEP_PREFIX}{c}") for c in keep]
             names = ["topic", "partition", "offset", "record_time", "key", "route", "reason"]
-            yield pa.RecordBatch.from_arrays(arrays, names=names + [name for name, _ in out_fields])
+            yield pa.RecordBatch.from_arrays(arrays, names=names + [name for name, _ in out_fields] + keep)
 
     return run
 
@@ -231,6 +236,7 @@ def decode_frames(
     registry: dict[int, RegisteredSchema],
     fields: Sequence[tuple[str, str]] | None = None,
     count_topic: str = COUNT_TOPIC,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """Classify and decode raw topic records (``topic, partition, offset, key, value, record_time``).
 
@@ -238,6 +244,7 @@ def decode_frames(
     ``route``, ``reason`` and one typed column per entry of ``fields``
     (default: every registered field, plus ``count`` for the count topic).
     A field is filled when the frame's record has it; otherwise it is null.
+    ``keep`` names input columns (such as the raw ``value``) to carry along.
     Runs on the executors, partition by partition.
     """
     out_fields = list(fields) if fields is not None else union_fields(registry) + [("count", "long")]
@@ -252,14 +259,21 @@ def decode_frames(
             StructField("reason", StringType()),
         ]
         + [StructField(name, SPARK_TYPES[ftype]) for name, ftype in out_fields]
+        + [StructField(c, frames.schema[c].dataType) for c in keep]
     )
-    source = frames.select("topic", "partition", "offset", "key", "value", "record_time")
-    return source.mapInArrow(_classifier(registry, count_topic, out_fields), schema)
+    source = frames.select(
+        "topic", "partition", "offset", "key", "value", "record_time",
+        *[F.col(c).alias(f"{_KEEP_PREFIX}{c}") for c in keep],
+    )
+    return source.mapInArrow(_classifier(registry, count_topic, out_fields, list(keep)), schema)
 
 
-def _encoder(fields: list[tuple[str, str]], header: bytes, keep: list[str]):
+def _encoder(fields: list[tuple[str, str]], header: bytes, keep: list[str], conditional: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            if conditional:
+                chosen = batch.column(_WHEN).to_pylist()
+                fallback = batch.column(_OTHERWISE).to_pylist()
             columns = []
             for name, ftype in fields:
                 col = batch.column(name)
@@ -272,19 +286,27 @@ def _encoder(fields: list[tuple[str, str]], header: bytes, keep: list[str]):
                 else:
                     columns.append(col.to_pylist())
             out = []
-            for row in zip(*columns) if columns else [() for _ in range(batch.num_rows)]:
-                out.append(header + encode_body(list(row), fields))
+            rows = zip(*columns) if columns else [() for _ in range(batch.num_rows)]
+            for i, row in enumerate(rows):
+                if conditional and not chosen[i]:
+                    out.append(fallback[i])
+                else:
+                    out.append(header + encode_body(list(row), fields))
             arrays = [batch.column(c) for c in keep] + [pa.array(out, type=pa.binary())]
             yield pa.RecordBatch.from_arrays(arrays, names=keep + ["value"])
 
     return run
 
 
-def encode_values(df: DataFrame, schema: RegisteredSchema, keep: Sequence[str] = ()) -> DataFrame:
+def encode_values(df: DataFrame, schema: RegisteredSchema, keep: Sequence[str] = (),
+                  when: str | None = None, otherwise: str | None = None) -> DataFrame:
     """Frame each row's value fields as ``0x00 | schema id | Avro body``.
 
     Returns the ``keep`` columns and a binary ``value``.  A null value field
-    fails the job: every field of these records is required.
+    fails the job: every field of these records is required.  With ``when``
+    (a boolean column), rows where it is not true are not encoded and take
+    their ``value`` from the binary column ``otherwise`` instead, so that two
+    outputs of one job can share one pass.
     """
     if schema.fields is None:
         raise ValueError(f"schema {schema.schema_id} is not a flat record")
@@ -293,8 +315,14 @@ def encode_values(df: DataFrame, schema: RegisteredSchema, keep: Sequence[str] =
     out_schema = StructType(
         [df.schema[c] for c in keep] + [StructField("value", BinaryType())]
     )
+    extra = []
+    if when is not None:
+        extra = [F.coalesce(F.col(when), F.lit(False)).alias(_WHEN), F.col(otherwise).cast("binary").alias(_OTHERWISE)]
     source = df.select(
-        *keep, *[F.col(name).cast(SPARK_TYPES[ftype]).alias(f"{_VALUE_PREFIX}{name}") for name, ftype in fields]
+        *keep,
+        *[F.col(name).cast(SPARK_TYPES[ftype]).alias(f"{_VALUE_PREFIX}{name}") for name, ftype in fields],
+        *extra,
     )
     fields_in = [(f"{_VALUE_PREFIX}{name}", ftype) for name, ftype in fields]
-    return source.mapInArrow(_encoder(fields_in, frame_header(schema.schema_id), keep), out_schema)
+    encoder = _encoder(fields_in, frame_header(schema.schema_id), keep, when is not None)
+    return source.mapInArrow(encoder, out_schema)

@@ -13,15 +13,16 @@ from eventide.sources import distinct_records, read_feed, read_topic, write_topi
 VIP_COLUMNS = ["key", "name", "age", "vip", "partition", "offset"]
 
 
-def keep_vip(clients: DataFrame) -> DataFrame:
+def keep_vip(clients: DataFrame, distinct: bool = True) -> DataFrame:
     """One row per client record whose ``vip`` is true; key and value exactly as stored.
 
     Tombstones and records with ``vip`` false or null are dropped.  A client
     with several VIP records keeps all of them.  The filter runs before the
     de-duplication of repeated deliveries, so only VIP rows are shuffled.
+    ``distinct=False`` skips that step for input already holding one row per record.
     """
     kept = filter_records(clients, F.col("vip")).select(*VIP_COLUMNS)
-    return distinct_records(kept)
+    return distinct_records(kept) if distinct else kept
 
 
 def vip_clients(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,3 +31,11 @@ def vip_clients(spark: SparkSession, data_dir: str) -> DataFrame:
     out = run_folder(spark, "vip-clients")
     write_topic(keep_vip(read_feed(spark, data_dir, "client_feed")), out)
     return read_topic(spark, out, struct_of(VIP_COLUMNS))
+
+
+# What vip_clients returns, in DuckDB SQL over the topic dumps (used by tests).
+VIP_CLIENTS_SQL = """
+SELECT DISTINCT key, name, age, vip, "partition", "offset"
+FROM client_feed
+WHERE vip
+"""
