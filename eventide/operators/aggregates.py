@@ -41,29 +41,42 @@ def running_count(
     time: str,
     name: str = "count",
     bucket_us: int = DEFAULT_CHANGELOG_BUCKET_US,
+    distinct: bool = False,
 ) -> DataFrame:
     """Append to each record the number of records of its key up to and including it.
 
     ``order`` is the arrival order (it must start with ``time``, a TIMESTAMP).
-    Records with a null key get no row.  Per key the counts run 1..n.
-
-    Level 1 counts records per (key, time bucket) and turns those counts into
-    each bucket's starting position by a running sum per key; a key has at
-    most one row per bucket there, however many records it holds.  Level 2
-    numbers the records within each (key, bucket) and adds the bucket's start.
+    Records with a null key get no row.  Per key the counts run 1..n.  With
+    ``distinct=True``, identical rows (repeated deliveries) count once; they
+    are removed inside the same shuffle.
+
+    The records are shuffled once, by (key, time bucket).  Within a bucket
+    they are numbered in order, and each bucket learns its size.  The first
+    record of every bucket then carries the size to a per-key running sum
+    over the buckets, which gives each bucket its starting position; a key
+    has at most one row per bucket there, however many records it holds.
     The largest sort any task performs is one key's records of one bucket.
     """
-    b = F.floor(F.unix_micros(F.col(time)) / F.lit(bucket_us))
-    keyed = df.where(F.col(key).isNotNull()).withColumn("_bucket", b)
-    per_bucket = keyed.groupBy(key, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy(key).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    starts = per_bucket.select(key, "_bucket", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"))
-    within = Window.partitionBy(key, "_bucket").orderBy(*[F.col(c) for c in order])
-    ranked = keyed.withColumn("_rank", F.row_number().over(within))
+    bucket = F.coalesce(F.floor(F.unix_micros(F.col(time)) / F.lit(bucket_us)), F.lit(-1))
+    keyed = df.where(F.col(key).isNotNull()).withColumn("_bucket", bucket).repartition(key, "_bucket")
+    if distinct:
+        keyed = keyed.distinct()
+    in_bucket = Window.partitionBy(key, "_bucket")
+    ranked = keyed.select(
+        "*",
+        F.row_number().over(in_bucket.orderBy(*[F.col(c) for c in order])).alias("_rank"),
+        F.count(F.lit(1)).over(in_bucket).alias("_size"),
+    )
+    earlier = Window.partitionBy(key).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    starts = ranked.where(F.col("_rank") == 1).select(
+        F.col(key).alias("_key"), F.col("_bucket").alias("_b"),
+        F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_start"),
+    )
+    cond = (F.col(key) == F.col("_key")) & (F.col("_bucket") == F.col("_b"))
     return (
-        ranked.join(starts, on=[key, "_bucket"], how="inner")
+        ranked.join(starts, cond, "inner")
         .withColumn(name, (F.col("_start") + F.col("_rank")).cast("long"))
-        .drop("_bucket", "_start", "_rank")
+        .drop("_bucket", "_start", "_rank", "_size", "_key", "_b")
     )
 
 

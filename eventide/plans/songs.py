@@ -38,7 +38,7 @@ def song_records(songs: DataFrame, *columns: str) -> DataFrame:
 
 def artist_counts(songs: DataFrame) -> DataFrame:
     """``(artist, count)``: a song becomes ``(artist, 1)`` and is counted per artist."""
-    records = song_records(songs, "artist")
+    records = song_records(songs.where(F.col("artist").isNotNull()), "artist")
     return count_by_key(map_records(records, F.col("artist")), "key", alias="artist")
 
 
@@ -49,8 +49,8 @@ def artist_changelog(songs: DataFrame, distinct: bool = True) -> DataFrame:
     rows run 1..n and the last equals its count in the table.  Updates are
     never merged.
     """
-    records = song_records(songs, "artist", "record_time") if distinct else songs
-    return running_count(records, "artist", ARRIVAL, "record_time").select(*CHANGELOG_COLUMNS)
+    named = songs.where(F.col("artist").isNotNull()).select("artist", *ARRIVAL)
+    return running_count(named, "artist", ARRIVAL, "record_time", distinct=distinct).select(*CHANGELOG_COLUMNS)
 
 
 def artist_song_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,18 +80,20 @@ def encode_artist_count_changelog(spark: SparkSession, data_dir: str) -> DataFra
 
 def songs_per_genre(spark: SparkSession, data_dir: str) -> DataFrame:
     """Song records per genre exactly as stored; null genres are not counted."""
-    return count_by_key(song_records(read_feed(spark, data_dir, "song_feed"), "genre"), "genre")
+    songs = read_feed(spark, data_dir, "song_feed").where(F.col("genre").isNotNull())
+    return count_by_key(song_records(songs, "genre"), "genre")
 
 
 def plays_per_listener(spark: SparkSession, data_dir: str) -> DataFrame:
     """Non-tombstone song records per record key (listener); null keys are not counted."""
-    songs = read_feed(spark, data_dir, "song_feed").where(has_value(SONG.fieldNames()))
+    songs = read_feed(spark, data_dir, "song_feed").where(F.col("key").isNotNull() & has_value(SONG.fieldNames()))
     return count_by_key(song_records(songs, "key"), "key")
 
 
 def artist_song_counts_as_of(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """The artist count table as it stood at broker time ``as_of``."""
-    songs = read_feed(spark, data_dir, "song_feed").where(F.col("record_time") <= F.lit(as_of))
+    songs = read_feed(spark, data_dir, "song_feed").where(
+        (F.col("record_time") <= F.lit(as_of)) & F.col("artist").isNotNull())
     return count_as_of(song_records(songs, "artist", "record_time"), "artist", "record_time", as_of)
 
 

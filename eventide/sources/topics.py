@@ -13,7 +13,8 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, FloatType, StructType
 
 from eventide.schemas import TABLE_SCHEMAS
 
@@ -45,11 +46,26 @@ def read_feed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def distinct_records(df: DataFrame, keys: Sequence[str] = RECORD_ID) -> DataFrame:
     """One row per record: repeated deliveries (identical rows with equal ``keys``) collapse.
 
-    Hash-partitions on the record id, which is spread evenly whatever the
-    record keys' skew.  Apply filters and projections first; since copies are
-    identical, filtering before de-duplicating gives the same records.
+    ``df`` must carry the record id columns ``keys``.  A topic delivers copies
+    of a record as identical rows, so grouping on the row's columns gives one
+    row per record.  That runs as a hash aggregate (de-duplicating on the id
+    alone would need a sort-based ``first()`` for every string column).
+    Floating-point columns are carried with ``any_value`` rather than
+    grouped on, so that their bits (``-0.0``, NaN payloads) stay exactly as
+    stored.  The shuffle hashes the record id with the other columns, so it
+    is spread evenly whatever the skew of the record keys.  Project and
+    filter first: since copies are identical, filtering before
+    de-duplicating gives the same records, and only the needed columns of
+    the surviving rows are shuffled.
     """
-    return df.dropDuplicates(list(keys))
+    missing = [k for k in keys if k not in df.columns]
+    if missing:
+        raise ValueError(f"record id columns {missing} are missing")
+    floats = [f.name for f in df.schema.fields if isinstance(f.dataType, (FloatType, DoubleType))]
+    if not floats:
+        return df.distinct()
+    grouped = [c for c in df.columns if c not in floats]
+    return df.groupBy(*grouped).agg(*[F.any_value(c).alias(c) for c in floats]).select(*df.columns)
 
 
 def read_feed_stream(
