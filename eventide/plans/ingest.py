@@ -391,3 +391,8 @@ WITH checks AS (
 SELECT feed, "partition", "offset", CASE WHEN tomb THEN 'tombstone' ELSE 'missing_field' END AS reason
 FROM checks WHERE bad
 """
+
+
+def quarantine_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Undecodable records per topic and reason, to watch producers that send malformed frames."""
+    return bad_frames(spark, data_dir).groupBy("topic", "reason").agg(F.count(F.lit(1)).alias("count"))

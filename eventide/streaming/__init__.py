@@ -14,11 +14,15 @@ from eventide.streaming.jobs import (
     read_latest_table,
     start_artist_count_changelog,
     start_artist_counts_table,
+    start_artist_counts_topic,
     start_artist_counts_upsert,
     start_discounted_purchases,
+    start_discounted_purchases_topic,
     start_frame_router,
     start_sale_enrichment,
+    start_sale_enrichment_topic,
     start_vip_clients,
+    start_vip_clients_topic,
 )
 
 __all__ = [
@@ -28,9 +32,13 @@ __all__ = [
     "read_latest_table",
     "start_artist_count_changelog",
     "start_artist_counts_table",
+    "start_artist_counts_topic",
     "start_artist_counts_upsert",
     "start_discounted_purchases",
+    "start_discounted_purchases_topic",
     "start_frame_router",
     "start_sale_enrichment",
+    "start_sale_enrichment_topic",
     "start_vip_clients",
+    "start_vip_clients_topic",
 ]

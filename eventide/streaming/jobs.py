@@ -25,9 +25,17 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from eventide.functions import apply_discount
-from eventide.operators import assign_event_time, decode_frames, filter_records, interval_condition, select_key
-from eventide.operators.frames import RegisteredSchema
+from eventide.functions import apply_discount, long_to_bytes, utf8_bytes
+from eventide.operators import (
+    assign_event_time,
+    decode_frames,
+    encode_values,
+    filter_records,
+    interval_condition,
+    schema_for,
+    select_key,
+)
+from eventide.operators.frames import QUARANTINE, RegisteredSchema
 from eventide.plans import enrichment, songs, vip
 from eventide.schemas import struct_of
 from eventide.session import list_folders, path_exists
@@ -268,3 +276,114 @@ def start_frame_router(frames: DataFrame, registry: dict[int, RegisteredSchema],
         batch.write.mode("overwrite").partitionBy("route").parquet(f"{out}/{BATCH}={batch_id}")
 
     return _start(decoded, "frame_router", checkpoint, trigger).foreachBatch(write).start()
+
+
+# --- deployed forms: bytes in, bytes out ------------------------------------------
+
+def _decoded_topic(frames: DataFrame, registry: dict[int, RegisteredSchema], topic: str,
+                   delay: str) -> tuple[DataFrame, RegisteredSchema]:
+    entry = schema_for(registry, subject=f"{topic}-value")
+    distinct = distinct_arrivals(frames.where(F.col("topic") == topic).withColumnRenamed("key", "raw_key")
+                                 .withColumn("key", F.col("raw_key")),
+                                 ["topic", "partition", "offset"], delay)
+    decoded = decode_frames(distinct, registry, fields=list(entry.fields), keep=["raw_key", "value"])
+    return decoded, entry
+
+
+def _write_outputs(out: str):
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").partitionBy("output").parquet(f"{out}/{BATCH}={batch_id}")
+
+    return write
+
+
+def start_vip_clients_topic(frames: DataFrame, registry: dict[int, RegisteredSchema], out: str, checkpoint: str,
+                            trigger: dict[str, Any] | None = None,
+                            delay: str = DEFAULT_ARRIVAL_DELAY) -> StreamingQuery:
+    """The VIP filter on topic bytes: VIP records re-encoded, undecodable records quarantined.
+
+    Each micro-batch writes ``out/batch_id=<n>/output=<vip|quarantine>`` with
+    ``key``, ``value`` (bytes), ``partition``, ``offset`` and ``reason``.
+    """
+    decoded, entry = _decoded_topic(frames, registry, "client-events", delay)
+    kept = decoded.where((F.col("route") == QUARANTINE) | ((F.col("route") == entry.record) & F.coalesce(F.col("vip"), F.lit(False))))
+    tagged = kept.select(
+        "*",
+        F.when(F.col("route") == QUARANTINE, F.lit(QUARANTINE)).otherwise(F.lit("vip")).alias("output"),
+    ).withColumn("encode", F.col("output") == "vip").withColumn("key", F.col("raw_key"))
+    encoded = encode_values(tagged, entry, keep=["output", "key", "partition", "offset", "reason"],
+                            when="encode", otherwise="value")
+    return _start(encoded, "vip_clients_topic", checkpoint, trigger).foreachBatch(_write_outputs(out)).start()
+
+
+def start_sale_enrichment_topic(frames: DataFrame, registry: dict[int, RegisteredSchema], stores: DataFrame,
+                                out: str, checkpoint: str, trigger: dict[str, Any] | None = None,
+                                delay: str = DEFAULT_ARRIVAL_DELAY) -> StreamingQuery:
+    """The sale enrichment on topic bytes.
+
+    Enriched sales are re-encoded as SaleAndStore records; sales from unknown
+    stores keep their input bytes; undecodable records are quarantined.  Each
+    micro-batch writes ``out/batch_id=<n>/output=<enriched|error|quarantine>``.
+    """
+    side = enrichment.store_side(stores)
+    target = schema_for(registry, subject="enriched-sale-events-value")
+    decoded, entry = _decoded_topic(frames, registry, "sale-events", delay)
+    joined = decoded.join(side.withColumn("known", F.lit(True)), "storeid", "left")
+    tagged = joined.select(
+        "*",
+        F.when(F.col("route") == QUARANTINE, F.lit(QUARANTINE))
+        .when(F.coalesce(F.col("known"), F.lit(False)), F.lit(enrichment.ENRICHED))
+        .otherwise(F.lit(enrichment.ERROR)).alias("output"),
+    ).withColumn("encode", F.col("output") == enrichment.ENRICHED).withColumn("key", F.col("raw_key"))
+    encoded = encode_values(tagged, target, keep=["output", "key", "partition", "offset", "reason"],
+                            when="encode", otherwise="value")
+    return _start(encoded, "sale_enrichment_topic", checkpoint, trigger).foreachBatch(_write_outputs(out)).start()
+
+
+def start_discounted_purchases_topic(coupon_frames: DataFrame, purchase_frames: DataFrame,
+                                     registry: dict[int, RegisteredSchema], out: str, checkpoint: str,
+                                     delay: str = DEFAULT_JOIN_DELAY,
+                                     trigger: dict[str, Any] | None = None) -> StreamingQuery:
+    """The coupon join on topic bytes: discounted purchases out as Purchase records keyed by product.
+
+    Undecodable records do not take part; ``start_frame_router`` quarantines them.
+    """
+    purchase_schema = schema_for(registry, record="Purchase")
+
+    def decoded(frames: DataFrame, topic: str) -> DataFrame:
+        entry = schema_for(registry, subject=f"{topic}-value")
+        rows = decode_frames(frames.where(F.col("topic") == topic), registry, fields=list(entry.fields))
+        return rows.where(F.col("route") == entry.record)
+
+    c = _join_side(decoded(coupon_frames, "coupon-events"), "c_", ["discount"], delay)
+    p = _join_side(decoded(purchase_frames, "purchase-events"), "p_",
+                   ["timestamp", "productid", "productdescription", "amount"], delay)
+    cond = interval_condition(c["c_key"], p["p_key"], c["c_event_time"], p["p_event_time"], WINDOW_MS, WINDOW_MS)
+    joined = c.join(p, cond, "inner").select(
+        utf8_bytes("p_productid").alias("key"),
+        F.col("p_timestamp").alias("timestamp"),
+        F.col("p_productid").alias("productid"),
+        F.col("p_productdescription").alias("productdescription"),
+        apply_discount("p_amount", "c_discount").alias("amount"),
+    )
+    encoded = encode_values(joined, purchase_schema, keep=["key"])
+    return (_start(encoded, "discounted_purchases_topic", checkpoint, trigger)
+            .format("parquet").outputMode("append").start(out))
+
+
+def start_artist_counts_topic(frames: DataFrame, registry: dict[int, RegisteredSchema], out: str,
+                              checkpoint: str, trigger: dict[str, Any] | None = None,
+                              delay: str = DEFAULT_ARRIVAL_DELAY) -> StreamingQuery:
+    """The song count on topic bytes: one count-topic record (artist key, 8-byte count) per song.
+
+    Undecodable records are not counted; ``start_frame_router`` quarantines them.
+    """
+    decoded, entry = _decoded_topic(frames, registry, "song-events", delay)
+    songs_rows = decoded.where((F.col("route") == entry.record) & F.col("artist").isNotNull()).select(
+        "artist", "partition", "offset", "record_time")
+    log = songs_rows.groupBy("artist").applyInPandasWithState(
+        _advance_counts, CHANGELOG_SCHEMA, COUNT_STATE, "append", GroupStateTimeout.NoTimeout
+    )
+    records = log.select(utf8_bytes("artist").alias("key"), long_to_bytes("count").alias("value"),
+                         "partition", "offset")
+    return _start(records, "artist_counts_topic", checkpoint, trigger).format("parquet").outputMode("append").start(out)
