@@ -29,6 +29,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -45,7 +46,8 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
-from eventide.functions.avro import BodyError, HEADER_LEN, decode_body, encode_body, frame_header, parse_record_schema
+from eventide.functions.avro import HEADER_LEN, encode_body, frame_header, parse_record_schema
+from eventide.functions.avro_columns import Buffer, Columns, invalid_utf8, slices
 from eventide.schemas import COUNT_TOPIC
 
 QUARANTINE = "quarantine"
@@ -132,98 +134,82 @@ def union_fields(registry: dict[int, RegisteredSchema]) -> list[tuple[str, str]]
     return list(seen.items())
 
 
-def _column(values: list, ftype: str) -> pa.Array:
-    if ftype in ("float", "double"):
-        width, dtype = (4, "<f4") if ftype == "float" else (8, "<f8")
-        zero = b"\0" * width
-        data = np.frombuffer(b"".join(zero if v is None else v for v in values), dtype=dtype)
-        mask = np.fromiter((v is None for v in values), dtype=bool, count=len(values))
-        return pa.array(data, type=ARROW_TYPES[ftype], mask=mask)
-    return pa.array(values, type=ARROW_TYPES[ftype])
-
-
-def _text(raw: bytes | None) -> tuple[bool, str | None]:
-    if raw is None:
-        return True, None
-    try:
-        return True, raw.decode("utf-8")
-    except UnicodeDecodeError:
-        return False, None
+# Reasons, in the order the checks apply; code 0 means well-formed.
+REASONS = ("unknown_topic", "null_value", "bad_key", "bad_magic", "unknown_schema", "wrong_schema", "bad_body")
+_UNKNOWN_TOPIC, _NULL_VALUE, _BAD_KEY, _BAD_MAGIC, _UNKNOWN_SCHEMA, _WRONG_SCHEMA, _BAD_BODY = range(1, 8)
 
 
 def _classifier(registry: dict[int, RegisteredSchema], count_topic: str, out_fields: list[tuple[str, str]],
                 keep: list[str]):
     subjects = {s.subject for s in registry.values()}
-    framed = {s[: -len(SUBJECT_SUFFIX)] for s in subjects if s.endswith(SUBJECT_SUFFIX)}
-    slots = {name: i for i, (name, _) in enumerate(out_fields)}
-    want_count = "count" in slots
+    framed = sorted(s[: -len(SUBJECT_SUFFIX)] for s in subjects if s.endswith(SUBJECT_SUFFIX))
+    framed_set = pa.array(framed, type=pa.string())
+    value_fields = [(name, ftype) for name, ftype in out_fields if name != "count" or ftype != "long"]
+    want_count = ("count", "long") in out_fields
+    reason_names = np.array([None, *REASONS], dtype=object)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            topics = batch.column("topic").to_pylist()
-            keys = batch.column("key").to_pylist()
-            values = batch.column("value").to_pylist()
-            n = len(topics)
-            key_text: list = [None] * n
-            routes: list = [QUARANTINE] * n
-            reasons: list = [None] * n
-            cols = [[None] * n for _ in out_fields]
-            for i in range(n):
-                topic, value = topics[i], values[i]
-                if topic != count_topic and topic not in framed:
-                    reasons[i] = "unknown_topic"
-                    continue
-                if value is None:
-                    reasons[i] = "null_value"
-                    continue
-                ok, text = _text(keys[i])
-                if topic == count_topic:
-                    if not ok or text is None:
-                        reasons[i] = "bad_key"
-                    elif len(value) != 8:
-                        reasons[i] = "bad_body"
-                    else:
-                        key_text[i] = text
-                        routes[i] = COUNT_ROUTE
-                        if want_count:
-                            cols[slots["count"]][i] = int.from_bytes(value, "big", signed=True)
-                    continue
-                if not ok:
-                    reasons[i] = "bad_key"
-                    continue
-                if len(value) < HEADER_LEN or value[0] != 0:
-                    reasons[i] = "bad_magic"
-                    continue
-                entry = registry.get(int.from_bytes(value[1:HEADER_LEN], "big", signed=True))
+            n = batch.num_rows
+            topic = batch.column("topic")
+            is_count = pc.fill_null(pc.equal(topic, count_topic), False).to_numpy(zero_copy_only=False)
+            is_framed = pc.fill_null(pc.is_in(topic, value_set=framed_set), False).to_numpy(zero_copy_only=False)
+            values = Buffer(batch.column("value"))
+            keys = Buffer(batch.column("key"))
+            key_len = keys.end - keys.start
+            key_bad = invalid_utf8(keys.padded, keys.start, key_len, ~keys.null)
+            size = values.end - values.start
+            code = np.zeros(n, dtype=np.int8)
+
+            def mark(cond: np.ndarray, reason: int) -> None:
+                code[(code == 0) & cond] = reason
+
+            mark(~(is_count | is_framed), _UNKNOWN_TOPIC)
+            mark(values.null, _NULL_VALUE)
+            mark(is_count & (keys.null | key_bad), _BAD_KEY)
+            mark(is_framed & key_bad, _BAD_KEY)
+            mark(is_count & (size != 8), _BAD_BODY)
+            mark(is_framed & ((size < HEADER_LEN) | (values.byte(values.start) != 0)), _BAD_MAGIC)
+
+            routes = np.full(n, QUARANTINE, dtype=object)
+            columns = Columns(values, value_fields)
+            ids = np.ascontiguousarray(values.gather(values.start + 1, 4)).view(">i4").ravel().astype(np.int64)
+            pending = is_framed & (code == 0)
+            for schema_id in np.unique(ids[pending]):
+                rows = pending & (ids == schema_id)
+                entry = registry.get(int(schema_id))
                 if entry is None:
-                    reasons[i] = "unknown_schema"
-                    continue
-                if entry.subject != topic + SUBJECT_SUFFIX:
-                    reasons[i] = "wrong_schema"
+                    mark(rows, _UNKNOWN_SCHEMA)
                     continue
+                own = pc.fill_null(pc.equal(topic, entry.subject[: -len(SUBJECT_SUFFIX)]), False)
+                mark(rows & ~own.to_numpy(zero_copy_only=False), _WRONG_SCHEMA)
+                rows &= code == 0
                 if entry.fields is None:
-                    reasons[i] = "bad_body"
+                    mark(rows, _BAD_BODY)
                     continue
-                try:
-                    decoded = decode_body(value, HEADER_LEN, list(entry.fields))
-                except BodyError:
-                    reasons[i] = "bad_body"
-                    continue
-                key_text[i] = text
-                routes[i] = entry.record
-                for (name, ftype), v in zip(entry.fields, decoded):
-                    slot = slots.get(name)
-                    if slot is not None and out_fields[slot][1] == ftype:
-                        cols[slot][i] = v
+                idx = np.flatnonzero(rows)
+                ok = columns.decode(idx, values.start[idx] + HEADER_LEN, entry.fields)
+                code[idx[~ok]] = _BAD_BODY
+                routes[idx[ok]] = entry.record
+            good = code == 0
+            routes[good & is_count] = COUNT_ROUTE
             arrays = [
                 batch.column("topic"),
                 batch.column("partition"),
                 batch.column("offset"),
                 batch.column("record_time"),
-                pa.array(key_text, type=pa.string()),
+                slices(keys.padded, keys.start, key_len, good & ~keys.null, pa.string()),
                 pa.array(routes, type=pa.string()),
-                pa.array(reasons, type=pa.string()),
-            ] + [_column(c, ftype) for c, (_, ftype) in zip(cols, out_fields)]
+                pa.array(reason_names[code], type=pa.string()),
+            ]
+            framed_arrays = iter(columns.arrays(good & is_framed))
+            for name, ftype in out_fields:
+                if want_count and name == "count" and ftype == "long":
+                    counted = good & is_count
+                    raw = np.ascontiguousarray(values.gather(np.where(counted, values.start, 0), 8))
+                    arrays.append(pa.array(raw.view(">i8").ravel().astype(np.int64), mask=~counted))
+                else:
+                    arrays.append(next(framed_arrays))
             arrays += [batch.column(f"{_KEEP_PREFIX}{c}") for c in keep]
             names = ["topic", "partition", "offset", "record_time", "key", "route", "reason"]
             yield pa.RecordBatch.from_arrays(arrays, names=names + [name for name, _ in out_fields] + keep)
