@@ -202,3 +202,107 @@ def invalid_utf8(data: np.ndarray, start: np.ndarray, length: np.ndarray, check:
                 mid = (lo + hi) // 2
                 pending += [(lo, mid), (mid, hi)]
     return bad
+
+
+def _varint_lengths(z: np.ndarray) -> np.ndarray:
+    used = np.ones(len(z), dtype=np.int64)
+    for k in range(1, 10):
+        used += (z >> _U64(7 * k)) != 0
+    return used
+
+
+def _zigzag(v: np.ndarray) -> np.ndarray:
+    v = v.astype(np.int64)
+    return ((v << 1) ^ (v >> 63)).view(_U64)
+
+
+def _write_varints(out: np.ndarray, cursor: np.ndarray, z: np.ndarray, used: np.ndarray, rows: np.ndarray) -> None:
+    for k in range(10):
+        at = rows & (used > k)
+        if not at.any():
+            break
+        byte = (z >> _U64(7 * k)) & _U64(0x7F)
+        byte |= np.where(used - 1 > k, _U64(0x80), _U64(0))
+        out[cursor[at] + k] = byte[at].astype(np.uint8)
+
+
+def _string_parts(arr: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    arr = arr.cast(pa.large_binary())
+    n = len(arr)
+    _, offsets, data = arr.buffers()
+    offs = np.frombuffer(offsets, dtype=np.int64, count=n + 1 + arr.offset)[arr.offset:]
+    body = np.frombuffer(data, dtype=np.uint8) if data is not None else np.zeros(0, dtype=np.uint8)
+    return body, offs[:-1], offs[1:] - offs[:-1]
+
+
+def encode_bodies(columns: Sequence[pa.Array], fields: Sequence[tuple[str, str]], header: bytes,
+                  rows: np.ndarray) -> pa.Array:
+    """Frame and encode one record per row where ``rows`` is true; other rows get empty bytes.
+
+    ``columns`` hold the value fields in schema order (floats as float32 or
+    float64 arrays).  A null in a row to encode raises ``ValueError``: every
+    field is required.
+    """
+    n = len(rows)
+    sizes = np.where(rows, len(header), 0).astype(np.int64)
+    plans = []
+    for col, (name, ftype) in zip(columns, fields):
+        if ftype == "null":
+            continue
+        nulls = col.is_null().to_numpy(zero_copy_only=False)
+        if (nulls & rows).any():
+            raise ValueError(f"required field {name.removeprefix('__value_')!r} is null")
+        if ftype in ("int", "long"):
+            z = _zigzag(col.fill_null(0).to_numpy(zero_copy_only=False))
+            used = _varint_lengths(z)
+            plans.append(("varint", z, used))
+            sizes += np.where(rows, used, 0)
+        elif ftype == "boolean":
+            plans.append(("byte", col.fill_null(False).to_numpy(zero_copy_only=False).astype(np.uint8), None))
+            sizes += rows
+        elif ftype in ("float", "double"):
+            dtype = "<f4" if ftype == "float" else "<f8"
+            raw = col.fill_null(0).to_numpy(zero_copy_only=False).astype(dtype, copy=False)
+            width = raw.dtype.itemsize
+            plans.append(("fixed", np.ascontiguousarray(raw).view(np.uint8).reshape(n, width), width))
+            sizes += np.where(rows, width, 0)
+        else:
+            body, start, length = _string_parts(col.fill_null(""))
+            z = _zigzag(length)
+            used = _varint_lengths(z)
+            plans.append(("string", (body, start, length, z, used), None))
+            sizes += np.where(rows, used + length, 0)
+    offsets = np.zeros(n + 1, dtype=np.int64)
+    np.cumsum(sizes, out=offsets[1:])
+    out = np.zeros(int(offsets[-1]), dtype=np.uint8)
+    cursor = offsets[:-1].copy()
+    if len(header):
+        at = np.flatnonzero(rows)
+        out[(cursor[at][:, None] + np.arange(len(header))).ravel()] = np.tile(
+            np.frombuffer(header, dtype=np.uint8), len(at))
+        cursor += np.where(rows, len(header), 0)
+    for kind, data, extra in plans:
+        if kind == "varint":
+            _write_varints(out, cursor, data, extra, rows)
+            cursor += np.where(rows, extra, 0)
+        elif kind == "byte":
+            out[cursor[rows]] = data[rows]
+            cursor += rows
+        elif kind == "fixed":
+            at = np.flatnonzero(rows)
+            out[(cursor[at][:, None] + np.arange(extra)).ravel()] = data[at].ravel()
+            cursor += np.where(rows, extra, 0)
+        else:
+            body, start, length, z, used = data
+            _write_varints(out, cursor, z, used, rows)
+            cursor += np.where(rows, used, 0)
+            take = np.where(rows, length, 0)
+            total = int(take.sum())
+            if total:
+                before = np.zeros(n, dtype=np.int64)
+                np.cumsum(take[:-1], out=before[1:])
+                step = np.arange(total, dtype=np.int64)
+                out[np.repeat(cursor - before, take) + step] = body[np.repeat(start - before, take) + step]
+            cursor += take
+    return pa.Array.from_buffers(pa.large_binary(), n, [None, pa.py_buffer(offsets), pa.py_buffer(out)]).cast(
+        pa.binary())

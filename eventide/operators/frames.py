@@ -46,8 +46,8 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
-from eventide.functions.avro import HEADER_LEN, encode_body, frame_header, parse_record_schema
-from eventide.functions.avro_columns import Buffer, Columns, invalid_utf8, slices
+from eventide.functions.avro import HEADER_LEN, frame_header, parse_record_schema
+from eventide.functions.avro_columns import Buffer, Columns, encode_bodies, invalid_utf8, slices
 from eventide.schemas import COUNT_TOPIC
 
 QUARANTINE = "quarantine"
@@ -257,28 +257,15 @@ def decode_frames(
 def _encoder(fields: list[tuple[str, str]], header: bytes, keep: list[str], conditional: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            n = batch.num_rows
             if conditional:
-                chosen = batch.column(_WHEN).to_pylist()
-                fallback = batch.column(_OTHERWISE).to_pylist()
-            columns = []
-            for name, ftype in fields:
-                col = batch.column(name)
-                if ftype in ("float", "double"):
-                    width = 4 if ftype == "float" else 8
-                    raw = col.fill_null(0).to_numpy(zero_copy_only=False).astype(
-                        "<f4" if width == 4 else "<f8", copy=False).tobytes()
-                    valid = col.is_valid().to_pylist()
-                    columns.append([raw[i * width:(i + 1) * width] if valid[i] else None for i in range(len(col))])
-                else:
-                    columns.append(col.to_pylist())
-            out = []
-            rows = zip(*columns) if columns else [() for _ in range(batch.num_rows)]
-            for i, row in enumerate(rows):
-                if conditional and not chosen[i]:
-                    out.append(fallback[i])
-                else:
-                    out.append(header + encode_body(list(row), fields))
-            arrays = [batch.column(c) for c in keep] + [pa.array(out, type=pa.binary())]
+                chosen = pc.fill_null(batch.column(_WHEN), False).to_numpy(zero_copy_only=False)
+            else:
+                chosen = np.ones(n, dtype=bool)
+            encoded = encode_bodies([batch.column(name) for name, _ in fields], fields, header, chosen)
+            if conditional:
+                encoded = pc.if_else(pa.array(chosen), encoded, batch.column(_OTHERWISE))
+            arrays = [batch.column(c) for c in keep] + [encoded]
             yield pa.RecordBatch.from_arrays(arrays, names=keep + ["value"])
 
     return run

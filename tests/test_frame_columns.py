@@ -153,3 +153,48 @@ def test_columns_equal_rows_on_damaged_frames():
         keys.append(key)
         values.append(value)
     check(registry, topics, keys, values)
+
+
+def test_column_encoder_equals_row_encoder():
+    from eventide.functions.avro_columns import encode_bodies
+
+    rnd = random.Random(5)
+    fields = [("t", "long"), ("i", "int"), ("s", "string"), ("f", "float"), ("b", "boolean"), ("d", "double")]
+    rows = []
+    for _ in range(3000):
+        rows.append((
+            rnd.choice([0, -1, 1, 63, 64, -65, 2**63 - 1, -(2**63), rnd.randrange(-(10**15), 10**15)]),
+            rnd.choice([0, -1, 2**31 - 1, -(2**31), rnd.randrange(-5000, 5000)]),
+            rnd.choice(["", "a", "Ñandú", "y" * 200, "€\U0001f600"]),
+            rnd.choice([0.0, -0.0, 3.25, float("inf"), float("nan"), 1e-40]),
+            rnd.random() < 0.5,
+            rnd.choice([0.0, -1.5, 1e300]),
+        ))
+    chosen = np.array([rnd.random() < 0.8 for _ in rows])
+    columns = [
+        pa.array([r[0] for r in rows], pa.int64()),
+        pa.array([r[1] for r in rows], pa.int32()),
+        pa.array([r[2] for r in rows], pa.string()),
+        pa.array(np.array([r[3] for r in rows], dtype=np.float32)),
+        pa.array([r[4] for r in rows], pa.bool_()),
+        pa.array([r[5] for r in rows], pa.float64()),
+    ]
+    got = encode_bodies(columns, fields, frame_header(7), chosen).to_pylist()
+    for i, r in enumerate(rows):
+        values = [r[0], r[1], r[2], np.float32(r[3]).tobytes(), r[4], struct.pack("<d", r[5])]
+        want = frame_header(7) + encode_body(values, fields) if chosen[i] else b""
+        assert got[i] == want, i
+
+
+def test_column_encoder_refuses_nulls():
+    from eventide.functions.avro_columns import encode_bodies
+
+    try:
+        encode_bodies([pa.array(["a", None])], [("name", "string")], b"", np.array([True, True]))
+    except ValueError as err:
+        assert "name" in str(err)
+    else:
+        raise AssertionError("a null required field must fail")
+    # A null in a row that is not encoded is fine.
+    out = encode_bodies([pa.array(["a", None])], [("name", "string")], b"", np.array([True, False]))
+    assert out.to_pylist() == [b"\x02a", b""]
