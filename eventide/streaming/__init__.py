@@ -9,6 +9,7 @@ without losing or repeating output; ``read_*`` functions read the outputs.
 
 from eventide.streaming.jobs import (
     late_records,
+    merge_counts,
     read_batch_routes,
     read_batch_table,
     read_latest_table,
@@ -27,6 +28,7 @@ from eventide.streaming.jobs import (
 
 __all__ = [
     "late_records",
+    "merge_counts",
     "read_batch_routes",
     "read_batch_table",
     "read_latest_table",

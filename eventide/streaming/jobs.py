@@ -225,36 +225,45 @@ def start_artist_count_changelog(songs_stream: DataFrame, out: str, checkpoint:
     return _start(log, "artist_count_changelog", checkpoint, trigger).format("parquet").outputMode("append").start(out)
 
 
+def merge_counts(batch: DataFrame, batch_id: int, target: str, key: str = "artist") -> None:
+    """Merge one micro-batch's records into the keyed count table kept as versions under ``target``.
+
+    Version ``batch_id`` is the newest complete version before it plus the
+    batch's counts per key: new keys inserted, known keys updated, no key
+    twice.  Running it again for the same ``batch_id`` rewrites the same
+    version from the same predecessor, so a retried micro-batch is a no-op.
+    """
+    spark = batch.sparkSession
+    columns = [key, "count"]
+    delta = batch.groupBy(key).agg(F.count(F.lit(1)).alias("delta"))
+    earlier = [
+        name for name in list_folders(spark, target)
+        if int(name.split("=", 1)[1]) < batch_id and path_exists(spark, f"{target}/{name}/_SUCCESS")
+    ]
+    if earlier:
+        previous_name = max(earlier, key=lambda name: int(name.split("=", 1)[1]))
+        previous = spark.read.schema(struct_of(columns)).parquet(f"{target}/{previous_name}")
+    else:
+        previous = spark.createDataFrame([], struct_of(columns))
+    merged = previous.join(delta, key, "full_outer").select(
+        key,
+        (F.coalesce(F.col("count"), F.lit(0)) + F.coalesce(F.col("delta"), F.lit(0))).cast("long").alias("count"),
+    )
+    merged.write.mode("overwrite").parquet(f"{target}/{BATCH}={batch_id}")
+
+
 def start_artist_counts_upsert(songs_stream: DataFrame, target: str, checkpoint: str,
                                trigger: dict[str, Any] | None = None,
                                delay: str = DEFAULT_ARRIVAL_DELAY) -> StreamingQuery:
-    """Merge each micro-batch's per-artist counts into a keyed table.
+    """Merge each micro-batch's per-artist counts into a keyed table (see ``merge_counts``).
 
-    The table is kept as versions ``target/batch_id=<n>``: version ``n`` is the
-    newest version before ``n`` plus micro-batch ``n``'s counts, new artists
-    inserted and known ones updated.  A retried micro-batch recomputes the
-    same version from the same predecessor, so it is a no-op.
+    The table is kept as versions ``target/batch_id=<n>``; ``read_latest_table``
+    reads the newest.
     """
     records = _artist_records(songs_stream, delay)
-    columns = ["artist", "count"]
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        delta = batch.groupBy("artist").agg(F.count(F.lit(1)).alias("delta"))
-        earlier = [
-            name for name in list_folders(spark, target)
-            if int(name.split("=", 1)[1]) < batch_id and path_exists(spark, f"{target}/{name}/_SUCCESS")
-        ]
-        if earlier:
-            previous_name = max(earlier, key=lambda name: int(name.split("=", 1)[1]))
-            previous = spark.read.schema(struct_of(columns)).parquet(f"{target}/{previous_name}")
-        else:
-            previous = spark.createDataFrame([], struct_of(columns))
-        merged = previous.join(delta, "artist", "full_outer").select(
-            "artist",
-            (F.coalesce(F.col("count"), F.lit(0)) + F.coalesce(F.col("delta"), F.lit(0))).cast("long").alias("count"),
-        )
-        merged.write.mode("overwrite").parquet(f"{target}/{BATCH}={batch_id}")
+        merge_counts(batch, batch_id, target)
 
     return _start(records, "artist_counts_upsert", checkpoint, trigger).foreachBatch(merge).start()
 

@@ -143,3 +143,15 @@ def test_coupon_stream_is_sub_multiset_of_batch(spark, scratch):
     got = read_topic(spark, f"{scratch}/out")
     want = coupons.discount_pairs(c, p)
     assert rows_of_spark(got) == rows_of_spark(want)
+
+
+def test_retried_merge_is_a_no_op(spark, scratch):
+    target = f"{scratch}/table"
+    first = spark.createDataFrame([("a",), ("b",), ("a",)], "artist STRING")
+    second = spark.createDataFrame([("a",), ("c",)], "artist STRING")
+    streaming.merge_counts(first, 0, target)
+    streaming.merge_counts(second, 1, target)
+    once = sorted(tuple(r) for r in streaming.read_latest_table(spark, target, ["artist", "count"]).collect())
+    streaming.merge_counts(second, 1, target)  # the micro-batch is retried
+    again = sorted(tuple(r) for r in streaming.read_latest_table(spark, target, ["artist", "count"]).collect())
+    assert once == again == [("a", 3), ("b", 1), ("c", 1)]
