@@ -27,7 +27,7 @@ def registry_from(path: str) -> dict[int, RegisteredSchema]:
 
 
 def classify_row(registry, topic, key, value):
-    """Row-by-row reference: (reason, route, key text, decoded fields by name)."""
+    """Row-by-row yardstick: (reason, route, key text, decoded fields by name)."""
     framed = {s.subject[:-6] for s in registry.values() if s.subject.endswith("-value")}
     if topic != COUNT_TOPIC and topic not in framed:
         return "unknown_topic", QUARANTINE, None, {}
