@@ -12,16 +12,17 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventide.functions.scalar import event_time_from_millis, true_or_false
+from eventide.functions.scalar import event_time_from_millis
 
 
 def filter_records(df: DataFrame, predicate: Column) -> DataFrame:
     """Keep the records satisfying ``predicate``; a null predicate counts as false.
 
-    Key and value pass unchanged.  On Parquet input the predicate reaches the
-    scan as a pushed filter.
+    Key and value pass unchanged.  ``where`` already drops rows whose
+    predicate is null, so the predicate is used as it is, and on Parquet
+    input it reaches the scan as a pushed filter.
     """
-    return df.where(true_or_false(predicate))
+    return df.where(predicate)
 
 
 def route(df: DataFrame, branches: Sequence[tuple[str, Column]], column: str = "route") -> DataFrame:
@@ -32,8 +33,8 @@ def route(df: DataFrame, branches: Sequence[tuple[str, Column]], column: str = "
     """
     tag = None
     for name, predicate in branches:
-        cond = true_or_false(predicate)
-        tag = F.when(cond, F.lit(name)) if tag is None else tag.when(cond, F.lit(name))
+        # A null predicate is not true, so the record falls through to the next branch.
+        tag = F.when(predicate, F.lit(name)) if tag is None else tag.when(predicate, F.lit(name))
     return df.withColumn(column, tag if tag is not None else F.lit(None).cast("string"))
 
 
