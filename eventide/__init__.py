@@ -12,4 +12,13 @@ Structured Streaming DataFrames (following a topic as it grows):
 * ``streaming`` - the same jobs as restartable streaming queries
 """
 
+import sys
+
+from pyspark import cloudpickle
+
+# Functions that run on the executors (the frame codec, the streaming count
+# state) are shipped with the job by value, so executors need only PySpark,
+# numpy, pandas and pyarrow, not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 __all__ = ["functions", "operators", "plans", "sources", "streaming"]
