@@ -117,3 +117,23 @@ def test_routes_cover_every_record_once(spark):
     assert routes.count() == distinct == routes.select("topic", "partition", "offset").distinct().count()
     bad = ingest.bad_frames(spark, data_dir)
     assert bad.count() == routes.where(F.col("route") == "quarantine").count()
+
+
+def test_enriched_topic_records_decode_to_the_enrichment(spark):
+    data_dir = os.path.join(data_root(), "odd")
+    registry = ingest.registry_of(spark, data_dir)
+    out = ingest.enrich_sales_topic(spark, data_dir)
+    enriched = out.where(F.col("output") == "enriched").select(
+        F.lit("enriched-sale-events").alias("topic"), "partition", "offset", "key", "value",
+        F.lit(None).cast("timestamp").alias("record_time"))
+    decoded = decode_frames(enriched, registry).select(
+        "key", "amount", "product", "storeaddress", "storecity", "partition", "offset", "route")
+    assert decoded.where(F.col("route") != "SaleAndStore").count() == 0
+    want = ingest.decode_enrich_sales(spark, data_dir)
+    got = decoded.drop("route")
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    errors = out.where(F.col("output") == "error").select("partition", "offset", "value")
+    raw = ingest.frames_of(spark, data_dir, "sale-events").select("partition", "offset", F.col("value").alias("raw"))
+    joined = errors.join(raw, ["partition", "offset"])
+    assert joined.count() == errors.count()
+    assert joined.where(F.col("raw") != F.col("value")).count() == 0
