@@ -1,6 +1,6 @@
 """Operators over keyed record DataFrames, batch or streaming."""
 
-from eventide.operators.aggregates import count_as_of, count_by_key, latest_by_key, running_count
+from eventide.operators.aggregates import count_as_of, count_by_key, latest_by_key, latest_records, running_count
 from eventide.operators.frames import decode_frames, encode_values, load_registry, schema_for
 from eventide.operators.joins import (
     LookupKeyConflict,
@@ -45,6 +45,7 @@ __all__ = [
     "is_tombstone",
     "key_conflicts",
     "latest_by_key",
+    "latest_records",
     "load_registry",
     "lookup_enrich",
     "lookup_rejects",

@@ -89,6 +89,16 @@ def latest_by_key(df: DataFrame, key: str, value: str, order: Sequence[str]) ->
     )
 
 
+def latest_records(df: DataFrame, key: str, order: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """Each non-null key's last record in ``order``, with ``columns`` (a topic read as a table).
+
+    ``max_by`` aggregates partially before the shuffle, so a hot key costs one
+    candidate per task.
+    """
+    latest = F.max_by(F.struct(*[F.col(c) for c in columns]), F.struct(*[F.col(c) for c in order]))
+    return df.where(F.col(key).isNotNull()).groupBy(key).agg(latest.alias("_latest")).select(key, "_latest.*")
+
+
 def count_as_of(df: DataFrame, key: str, time: str, as_of, name: str = "count") -> DataFrame:
     """The count table as it stood at ``as_of``: records with ``time <= as_of``."""
     return count_by_key(df.where(F.col(time) <= F.lit(as_of)), key, name)

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.operators import filter_records
-from eventide.schemas import struct_of
+from eventide.operators import filter_records, has_value, latest_records
+from eventide.schemas import CLIENT, struct_of
 from eventide.session import run_folder
 from eventide.sources import distinct_records, read_feed, read_topic, write_topic
 
@@ -33,9 +33,32 @@ def vip_clients(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_topic(spark, out, struct_of(VIP_COLUMNS))
 
 
+def client_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The client topic read as a table: each client's latest record in arrival order.
+
+    Arrival order is ``record_time``, then ``partition``, then ``offset``.  A
+    tombstone (all value fields null) as a client's latest record deletes the
+    client; records with a null key belong to no client.
+    """
+    clients = read_feed(spark, data_dir, "client_feed")
+    value = CLIENT.fieldNames()
+    latest = latest_records(clients, "key", ["record_time", "partition", "offset"],
+                            [*value, "partition", "offset"])
+    return latest.where(has_value(value)).select(*VIP_COLUMNS)
+
+
 # What vip_clients returns, in DuckDB SQL over the topic dumps (used by tests).
 VIP_CLIENTS_SQL = """
 SELECT DISTINCT key, name, age, vip, "partition", "offset"
 FROM client_feed
 WHERE vip
 """
+
+# What client_table returns, in DuckDB SQL over the topic dump (used by tests).
+CLIENT_TABLE_SQL = """
+SELECT key, l.name, l.age, l.vip, l."partition", l."offset"
+FROM (SELECT key, arg_max({'name': name, 'age': age, 'vip': vip, 'partition': "partition", 'offset': "offset"},
+                          (record_time, "partition", "offset")) AS l
+      FROM client_feed WHERE key IS NOT NULL GROUP BY key)
+WHERE l.name IS NOT NULL OR l.age IS NOT NULL OR l.vip IS NOT NULL
+"""
