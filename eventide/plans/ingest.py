@@ -352,7 +352,7 @@ CASE WHEN u >= 9223372036854775808 THEN CAST(u - 9223372036854775808 AS BIGINT)
 """
 
 DECODED_COUNT_FRAMES_SQL = f"""
-SELECT artist, {_SIGNED_COUNT} AS count, "partition", "offset", record_time
+SELECT artist, {_SIGNED_COUNT} AS count, "partition", "offset", record_time AT TIME ZONE 'UTC' AS record_time
 FROM (SELECT decode(key) AS artist, CAST('0x' || hex(value) AS UBIGINT) AS u, "partition", "offset", record_time
       FROM ({_COUNT_FRAMES})
       WHERE value IS NOT NULL AND key IS NOT NULL AND try(decode(key)) IS NOT NULL AND octet_length(value) = 8)
