@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StringType
 
+from eventide.sources.topics import distinct_records
+
 # Broadcast a lookup only when its measured size stays below this many bytes.
 DEFAULT_MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 
@@ -110,7 +112,7 @@ def _bucket_width(before: int, after: int, bucket: int | None) -> int:
 
 def _interval(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
               left_time: str, right_time: str, before: int, after: int,
-              bucket: int | None, how: str, right_driven: bool) -> DataFrame:
+              bucket: int | None, how: str, right_driven: bool, distinct: bool = False) -> DataFrame:
     width = _bucket_width(before, after, bucket)
     lt, rt = F.col(left_time), F.col(right_time)
     # The left side is copied to every bucket its window touches (at most two
@@ -120,6 +122,14 @@ def _interval(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
         F.explode(F.sequence(F.floor((lt - before) / width), F.floor((lt + after) / width))),
     )
     placed = right.withColumn("_rb", F.floor(rt / width))
+    if distinct:
+        # Copies of a record share key and time, hence bucket: de-duplicate
+        # inside the join's own shuffle instead of in a shuffle of its own.
+        spread = distinct_records(spread.where(F.col(left_key).isNotNull()).repartition(left_key, "_lb"), ())
+        placed = placed.repartition(right_key, "_rb")
+        if how != "left_anti":
+            placed = placed.where(F.col(right_key).isNotNull())
+        placed = distinct_records(placed, ())
     cond = (
         (spread[left_key] == placed[right_key])
         & (spread["_lb"] == placed["_rb"])
@@ -133,7 +143,7 @@ def _interval(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
 
 def interval_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
                   left_time: str, right_time: str, before: int, after: int,
-                  bucket: int | None = None) -> DataFrame:
+                  bucket: int | None = None, distinct: bool = False) -> DataFrame:
     """Every pair ``(l, r)`` with equal keys and ``l.t - before <= r.t <= l.t + after``.
 
     Times are integers in one unit (epoch milliseconds here), bounds inclusive.
@@ -142,21 +152,23 @@ def interval_join(left: DataFrame, right: DataFrame, left_key: str, right_key: s
     of the records is spread over its buckets, and the exact window test is
     applied to candidate pairs of one bucket only.  ``bucket`` defaults to the
     window's width, so each left record is copied to at most two buckets.
+    With ``distinct=True`` identical rows (repeated deliveries, which carry
+    their record id) count once; they are removed within the join's shuffle.
     """
     return _interval(left, right, left_key, right_key, left_time, right_time,
-                     before, after, bucket, "inner", right_driven=False)
+                     before, after, bucket, "inner", right_driven=False, distinct=distinct)
 
 
 def interval_unmatched(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
                        left_time: str, right_time: str, before: int, after: int,
-                       bucket: int | None = None) -> DataFrame:
+                       bucket: int | None = None, distinct: bool = False) -> DataFrame:
     """Right records that no left record pairs with in ``interval_join`` (anti join).
 
     Right records with a null key or time are returned too; filter them first
     if they should be left out.
     """
     return _interval(left, right, left_key, right_key, left_time, right_time,
-                     before, after, bucket, "left_anti", right_driven=True)
+                     before, after, bucket, "left_anti", right_driven=True, distinct=distinct)
 
 
 def interval_condition(left_key: Column, right_key: Column, left_time: Column, right_time: Column,

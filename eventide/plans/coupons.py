@@ -21,25 +21,25 @@ from eventide.functions import apply_discount
 from eventide.operators import interval_join, interval_unmatched, select_key
 from eventide.schemas import struct_of
 from eventide.session import run_folder
-from eventide.sources import distinct_records, read_feed, read_topic, write_topic
+from eventide.sources import read_feed, read_topic, write_topic
 
 WINDOW_MS = 5 * 60 * 1000
 PURCHASE_COLUMNS = ["key", "timestamp", "productid", "productdescription", "amount"]
 UNMATCHED_COLUMNS = ["key", "timestamp", "productid", "productdescription", "amount", "partition", "offset"]
 
 
-def keyed_coupons(coupons: DataFrame, distinct: bool = True) -> DataFrame:
+def keyed_coupons(coupons: DataFrame) -> DataFrame:
     """Coupon records re-keyed by product id; event time is the payload's epoch-ms ``timestamp``."""
-    c = coupons.select("timestamp", "productid", "discount", "partition", "offset")
-    c = distinct_records(c) if distinct else c
-    c = select_key(c, F.col("productid"))
-    return c.select(F.col("key").alias("c_key"), F.col("timestamp").alias("c_time"), F.col("discount").alias("c_discount"))
+    c = select_key(coupons.select("timestamp", "productid", "discount", "partition", "offset"), F.col("productid"))
+    return c.select(
+        F.col("key").alias("c_key"), F.col("timestamp").alias("c_time"), F.col("discount").alias("c_discount"),
+        F.col("partition").alias("c_partition"), F.col("offset").alias("c_offset"),
+    )
 
 
-def keyed_purchases(purchases: DataFrame, distinct: bool = True) -> DataFrame:
+def keyed_purchases(purchases: DataFrame) -> DataFrame:
     """Purchase records re-keyed by product id; event time is the payload's epoch-ms ``timestamp``."""
     p = purchases.select("timestamp", "productid", "productdescription", "amount", "partition", "offset")
-    p = distinct_records(p) if distinct else p
     p = select_key(p, F.col("productid"))
     return p.select(
         F.col("key").alias("p_key"),
@@ -47,6 +47,8 @@ def keyed_purchases(purchases: DataFrame, distinct: bool = True) -> DataFrame:
         F.col("productid").alias("p_productid"),
         F.col("productdescription").alias("p_description"),
         F.col("amount").alias("p_amount"),
+        F.col("partition").alias("p_partition"),
+        F.col("offset").alias("p_offset"),
     )
 
 
@@ -54,11 +56,11 @@ def discount_pairs(coupons: DataFrame, purchases: DataFrame, before: int = WINDO
                    after: int = WINDOW_MS, bucket: int | None = None, distinct: bool = True) -> DataFrame:
     """Discounted purchases keyed by product id: one row per covering coupon.
 
-    ``distinct=False`` skips the de-duplication of inputs already holding one
-    row per record (decoded frames).
+    Repeated deliveries are removed within the join's shuffle; ``distinct=False``
+    skips that for inputs already holding one row per record (decoded frames).
     """
-    pairs = interval_join(keyed_coupons(coupons, distinct), keyed_purchases(purchases, distinct),
-                          "c_key", "p_key", "c_time", "p_time", before, after, bucket)
+    pairs = interval_join(keyed_coupons(coupons), keyed_purchases(purchases),
+                          "c_key", "p_key", "c_time", "p_time", before, after, bucket, distinct=distinct)
     return pairs.select(
         F.col("p_productid").alias("key"),
         F.col("p_time").alias("timestamp"),
@@ -90,13 +92,13 @@ def discounted_purchases_after_coupon(spark: SparkSession, data_dir: str) -> Dat
 def purchases_without_coupon(spark: SparkSession, data_dir: str) -> DataFrame:
     """Purchases (with product id and time) that no coupon covers: the join drops them."""
     coupons = keyed_coupons(read_feed(spark, data_dir, "coupon_feed"))
-    purchases = distinct_records(
+    purchases = (
         read_feed(spark, data_dir, "purchase_feed")
         .where(F.col("productid").isNotNull() & F.col("timestamp").isNotNull())
         .select(*UNMATCHED_COLUMNS)
     )
     return interval_unmatched(coupons, purchases, "c_key", "productid", "c_time", "timestamp",
-                              WINDOW_MS, WINDOW_MS).select(*UNMATCHED_COLUMNS)
+                              WINDOW_MS, WINDOW_MS, distinct=True).select(*UNMATCHED_COLUMNS)
 
 
 def coupon_redemptions_per_product(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -249,3 +249,18 @@ def test_lookup_duplicates_raise(spark):
 
 def test_output_schemas_are_declared():
     assert struct_of(["key", "count"]).simpleString() == "struct<key:string,count:bigint>"
+
+
+def test_interval_join_drops_repeated_deliveries_in_its_shuffle(spark):
+    import random
+
+    rnd = random.Random(9)
+    left = [(rnd.choice("ab"), rnd.randrange(0, 2_000), i, 1.5) for i in range(150)]
+    right = [(rnd.choice("abc"), rnd.randrange(0, 2_000), i, -0.0) for i in range(150)]
+    ldf = spark.createDataFrame(left + left[:40], "lk STRING, lt BIGINT, li INT, lf FLOAT")
+    rdf = spark.createDataFrame(right + right[:60], "rk STRING, rt BIGINT, ri INT, rf FLOAT")
+    got = sorted((r["li"], r["ri"]) for r in interval_join(ldf, rdf, "lk", "rk", "lt", "rt", 100, 50, distinct=True).collect())
+    want = sorted((li, ri) for lk, lt, li, _ in left for rk, rt, ri, _ in right if lk == rk and lt - 100 <= rt <= lt + 50)
+    assert got == want
+    signs = {str(r["rf"]) for r in interval_join(ldf, rdf, "lk", "rk", "lt", "rt", 100, 50, distinct=True).collect()}
+    assert signs <= {"-0.0"}
