@@ -115,6 +115,14 @@ def _interval(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
               bucket: int | None, how: str, right_driven: bool, distinct: bool = False) -> DataFrame:
     width = _bucket_width(before, after, bucket)
     lt, rt = F.col(left_time), F.col(right_time)
+    if distinct:
+        # Repeated deliveries go first, in a shuffle on the whole row, which is
+        # spread evenly.  The join's own shuffle on (key, bucket) then stays
+        # one that adaptive execution may split when a bucket of a hot key
+        # grows large; a user-placed repartition there could not be split.
+        left = distinct_records(left.where(F.col(left_key).isNotNull()), ())
+        right = right if how == "left_anti" else right.where(F.col(right_key).isNotNull())
+        right = distinct_records(right, ())
     # The left side is copied to every bucket its window touches (at most two
     # when the bucket is as wide as the window); the right side sits in one.
     spread = left.withColumn(
@@ -122,14 +130,6 @@ def _interval(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
         F.explode(F.sequence(F.floor((lt - before) / width), F.floor((lt + after) / width))),
     )
     placed = right.withColumn("_rb", F.floor(rt / width))
-    if distinct:
-        # Copies of a record share key and time, hence bucket: de-duplicate
-        # inside the join's own shuffle instead of in a shuffle of its own.
-        spread = distinct_records(spread.where(F.col(left_key).isNotNull()).repartition(left_key, "_lb"), ())
-        placed = placed.repartition(right_key, "_rb")
-        if how != "left_anti":
-            placed = placed.where(F.col(right_key).isNotNull())
-        placed = distinct_records(placed, ())
     cond = (
         (spread[left_key] == placed[right_key])
         & (spread["_lb"] == placed["_rb"])
@@ -153,7 +153,7 @@ def interval_join(left: DataFrame, right: DataFrame, left_key: str, right_key: s
     applied to candidate pairs of one bucket only.  ``bucket`` defaults to the
     window's width, so each left record is copied to at most two buckets.
     With ``distinct=True`` identical rows (repeated deliveries, which carry
-    their record id) count once; they are removed within the join's shuffle.
+    their record id) count once.
     """
     return _interval(left, right, left_key, right_key, left_time, right_time,
                      before, after, bucket, "inner", right_driven=False, distinct=distinct)

@@ -56,8 +56,8 @@ def discount_pairs(coupons: DataFrame, purchases: DataFrame, before: int = WINDO
                    after: int = WINDOW_MS, bucket: int | None = None, distinct: bool = True) -> DataFrame:
     """Discounted purchases keyed by product id: one row per covering coupon.
 
-    Repeated deliveries are removed within the join's shuffle; ``distinct=False``
-    skips that for inputs already holding one row per record (decoded frames).
+    Repeated deliveries are removed before the join; ``distinct=False`` skips
+    that for inputs already holding one row per record (decoded frames).
     """
     pairs = interval_join(keyed_coupons(coupons), keyed_purchases(purchases),
                           "c_key", "p_key", "c_time", "p_time", before, after, bucket, distinct=distinct)
