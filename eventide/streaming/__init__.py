@@ -14,6 +14,7 @@ from eventide.streaming.jobs import (
     read_batch_table,
     read_latest_table,
     start_artist_count_changelog,
+    start_artist_count_updates,
     start_artist_counts_table,
     start_artist_counts_topic,
     start_artist_counts_upsert,
@@ -33,6 +34,7 @@ __all__ = [
     "read_batch_table",
     "read_latest_table",
     "start_artist_count_changelog",
+    "start_artist_count_updates",
     "start_artist_counts_table",
     "start_artist_counts_topic",
     "start_artist_counts_upsert",

@@ -181,6 +181,23 @@ def start_artist_counts_table(songs_stream: DataFrame, out: str, checkpoint: str
     return _start(table, "artist_counts_table", checkpoint, trigger).outputMode("complete").foreachBatch(write).start()
 
 
+def start_artist_count_updates(songs_stream: DataFrame, out: str, checkpoint: str,
+                               trigger: dict[str, Any] | None = None,
+                               delay: str = DEFAULT_ARRIVAL_DELAY) -> StreamingQuery:
+    """Write, after every micro-batch, the artists whose count changed, with their new count.
+
+    Updates within a micro-batch are merged (update mode): an artist with
+    three new songs gives one row.  Rows of micro-batch ``n`` land in
+    ``out/batch_id=<n>``; the last row per artist equals its count in the table.
+    """
+    table = _artist_records(songs_stream, delay).groupBy("artist").agg(F.count(F.lit(1)).alias("count"))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{out}/{BATCH}={batch_id}")
+
+    return _start(table, "artist_count_updates", checkpoint, trigger).outputMode("update").foreachBatch(write).start()
+
+
 def read_latest_table(spark: SparkSession, out: str, columns: list[str]) -> DataFrame:
     """The newest complete table in a folder of per-micro-batch tables."""
     done = [name for name in list_folders(spark, out) if path_exists(spark, f"{out}/{name}/_SUCCESS")]

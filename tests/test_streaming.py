@@ -155,3 +155,16 @@ def test_retried_merge_is_a_no_op(spark, scratch):
     streaming.merge_counts(second, 1, target)  # the micro-batch is retried
     again = sorted(tuple(r) for r in streaming.read_latest_table(spark, target, ["artist", "count"]).collect())
     assert once == again == [("a", 3), ("b", 1), ("c", 1)]
+
+
+def test_update_mode_merges_updates_per_micro_batch(spark, scratch):
+    src, out, ck = f"{scratch}/src", f"{scratch}/out", f"{scratch}/ck"
+    schema = TABLE_SCHEMAS["song_feed"]
+    for part in [FIVE_SONGS[:3], FIVE_SONGS[3:]]:
+        _append(_songs(spark, part), src)
+        _run(streaming.start_artist_count_updates(read_feed_stream(spark, src, schema), out, ck))
+    by_batch: dict[int, list] = {}
+    for r in spark.read.parquet(out).collect():
+        by_batch.setdefault(r["batch_id"], []).append((r["artist"], r["count"]))
+    updates = [sorted(rows) for _, rows in sorted(by_batch.items()) if rows]
+    assert updates == [[("Audioslave", 1), ("Nine Inch Nails", 2)], [("Audioslave", 2), ("Nine Inch Nails", 3)]]
