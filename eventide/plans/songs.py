@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.functions import long_to_bytes, utf8_bytes
-from eventide.operators import count_as_of, count_by_key, has_value, latest_by_key, map_records, running_count
+from eventide.operators import count_as_of, count_by_key, has_value, map_records, running_count
 from eventide.schemas import SONG, struct_of
 from eventide.session import run_folder
 from eventide.sources import distinct_records, read_feed, read_topic, write_topic
