@@ -70,23 +70,23 @@ def discount_pairs(coupons: DataFrame, purchases: DataFrame, before: int = WINDO
     )
 
 
-def _run(spark: SparkSession, data_dir: str, before: int, after: int, job: str) -> DataFrame:
+def _run(spark: SparkSession, data_dir: str, before: int, after: int, job: str, out: str | None) -> DataFrame:
     coupons = read_feed(spark, data_dir, "coupon_feed")
     purchases = read_feed(spark, data_dir, "purchase_feed")
-    out = run_folder(spark, job)
+    out = out or run_folder(spark, job)
     write_topic(discount_pairs(coupons, purchases, before, after), out)
     return read_topic(spark, out, struct_of(PURCHASE_COLUMNS))
 
 
-def discounted_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
+def discounted_purchases(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Purchases within five minutes either side of a coupon of the same product,
     discounted, written to the output topic folder."""
-    return _run(spark, data_dir, WINDOW_MS, WINDOW_MS, "discounted-purchases")
+    return _run(spark, data_dir, WINDOW_MS, WINDOW_MS, "discounted-purchases", out)
 
 
-def discounted_purchases_after_coupon(spark: SparkSession, data_dir: str) -> DataFrame:
+def discounted_purchases_after_coupon(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Purchases made at or up to five minutes after a coupon of the same product, discounted."""
-    return _run(spark, data_dir, 0, WINDOW_MS, "discounted-purchases-after-coupon")
+    return _run(spark, data_dir, 0, WINDOW_MS, "discounted-purchases-after-coupon", out)
 
 
 def purchases_without_coupon(spark: SparkSession, data_dir: str) -> DataFrame:

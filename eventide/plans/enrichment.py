@@ -54,13 +54,13 @@ def rejected_rows(routed: DataFrame) -> DataFrame:
     return routed.where(F.col("output") == ERROR).select(*SALE_COLUMNS)
 
 
-def run_sale_enrichment(spark: SparkSession, data_dir: str) -> str:
+def run_sale_enrichment(spark: SparkSession, data_dir: str, out: str | None = None) -> str:
     """Read the sale topic with its declared schema, check the lookup, and write the
     enriched and the error topic folders (``<out>/output=enriched``, ``<out>/output=error``)
     in one pass.  Returns ``<out>``."""
     stores = store_side(read_table(spark, data_dir, "store_lookup"))
     sales = distinct_records(read_feed(spark, data_dir, "sale_feed").select(*SALE_COLUMNS))
-    out = run_folder(spark, "sale-enrichment")
+    out = out or run_folder(spark, "sale-enrichment")
     write_routes(route_sales(sales, stores), out, "output")
     return out
 

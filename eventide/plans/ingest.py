@@ -160,23 +160,23 @@ def decode_count_frames(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_route(spark, out, "route", COUNT_ROUTE, schema)
 
 
-def restore_artist_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def restore_artist_counts(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """The artist count table rebuilt from its changelog topic: each artist's last
     decodable count in arrival order, as needed to resume counting."""
     counts = decode_count_frames(spark, data_dir)
     table = latest_by_key(counts, "artist", "count", songs.ARRIVAL)
-    out = run_folder(spark, "restored-artist-counts")
+    out = out or run_folder(spark, "restored-artist-counts")
     write_topic(table, out)
     return read_topic(spark, out, struct_of(["artist", "count"]))
 
 
 # --- all topics at once ------------------------------------------------------
 
-def ingest_all(spark: SparkSession, data_dir: str) -> tuple[str, StructType]:
+def ingest_all(spark: SparkSession, data_dir: str, out: str | None = None) -> tuple[str, StructType]:
     """Decode every raw record and write each route, quarantine included, in one pass."""
     registry = registry_of(spark, data_dir)
     decoded = decode_frames(frames_of(spark, data_dir), registry)
-    out = run_folder(spark, "route-frames")
+    out = out or run_folder(spark, "route-frames")
     write_routes(decoded, out, "route")
     return out, StructType([f for f in decoded.schema.fields if f.name != "route"])
 
@@ -325,7 +325,7 @@ def artist_counts_topic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- validation of the typed dumps ------------------------------------------
 
-def invalid_feed_records(spark: SparkSession, data_dir: str) -> DataFrame:
+def invalid_feed_records(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Records of the five typed dumps missing a required value field (or all of them),
     written to a quarantine folder."""
     parts = []
@@ -336,7 +336,7 @@ def invalid_feed_records(spark: SparkSession, data_dir: str) -> DataFrame:
     invalid = parts[0]
     for part in parts[1:]:
         invalid = invalid.unionByName(part)
-    out = run_folder(spark, "invalid-feed-records")
+    out = out or run_folder(spark, "invalid-feed-records")
     write_topic(invalid, out)
     return read_topic(spark, out, struct_of(["feed", "partition", "offset", "reason"]))
 

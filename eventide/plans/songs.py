@@ -53,27 +53,27 @@ def artist_changelog(songs: DataFrame, distinct: bool = True) -> DataFrame:
     return running_count(named, "artist", ARRIVAL, "record_time", distinct=distinct).select(*CHANGELOG_COLUMNS)
 
 
-def artist_song_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def artist_song_counts(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Songs per artist over the whole song topic, written as the count table."""
-    out = run_folder(spark, "artist-song-counts")
+    out = out or run_folder(spark, "artist-song-counts")
     write_topic(artist_counts(read_feed(spark, data_dir, "song_feed")), out)
     return read_topic(spark, out, struct_of(["artist", "count"]))
 
 
-def artist_count_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
+def artist_count_changelog(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """The count table's change after every song record, written to the count topic folder."""
-    out = run_folder(spark, "artist-count-changelog")
+    out = out or run_folder(spark, "artist-count-changelog")
     write_topic(artist_changelog(read_feed(spark, data_dir, "song_feed")), out)
     return read_topic(spark, out, struct_of(CHANGELOG_COLUMNS))
 
 
-def encode_artist_count_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
+def encode_artist_count_changelog(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """The changelog as count-topic records: UTF-8 artist key, 8-byte big-endian count."""
     log = artist_changelog(read_feed(spark, data_dir, "song_feed"))
     encoded = log.select(
         utf8_bytes("artist").alias("key"), long_to_bytes("count").alias("value"), "partition", "offset"
     )
-    out = run_folder(spark, "artist-count-topic")
+    out = out or run_folder(spark, "artist-count-topic")
     write_topic(encoded, out)
     return read_topic(spark, out, struct_of(["key", "value", "partition", "offset"], binary_key=True))
 

@@ -25,10 +25,10 @@ def keep_vip(clients: DataFrame, distinct: bool = True) -> DataFrame:
     return distinct_records(kept) if distinct else kept
 
 
-def vip_clients(spark: SparkSession, data_dir: str) -> DataFrame:
+def vip_clients(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Read the client topic with its declared schema, write the VIP records to the
-    VIP topic folder, and return that folder's content."""
-    out = run_folder(spark, "vip-clients")
+    VIP topic folder (``out``, or a fresh folder), and return that folder's content."""
+    out = out or run_folder(spark, "vip-clients")
     write_topic(keep_vip(read_feed(spark, data_dir, "client_feed")), out)
     return read_topic(spark, out, struct_of(VIP_COLUMNS))
 
