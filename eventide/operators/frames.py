@@ -289,13 +289,18 @@ def encode_values(df: DataFrame, schema: RegisteredSchema, keep: Sequence[str] =
         [df.schema[c] for c in keep] + [StructField("value", BinaryType())]
     )
     extra = []
+    encode = F.lit(True)
     if when is not None:
-        extra = [F.coalesce(F.col(when), F.lit(False)).alias(_WHEN), F.col(otherwise).cast("binary").alias(_OTHERWISE)]
-    source = df.select(
-        *keep,
-        *[F.col(name).cast(SPARK_TYPES[ftype]).alias(f"{_VALUE_PREFIX}{name}") for name, ftype in fields],
-        *extra,
-    )
+        encode = F.coalesce(F.col(when), F.lit(False))
+        extra = [encode.alias(_WHEN), F.col(otherwise).cast("binary").alias(_OTHERWISE)]
+
+    def required(name: str, ftype: str):
+        # Fails the job in the JVM, with the field's name, before any bytes are written.
+        value = F.col(name).cast(SPARK_TYPES[ftype])
+        missing = F.raise_error(F.lit(f"required field {name!r} is null"))
+        return F.when(encode & value.isNull(), missing).otherwise(value).alias(f"{_VALUE_PREFIX}{name}")
+
+    source = df.select(*keep, *[required(name, ftype) for name, ftype in fields], *extra)
     fields_in = [(f"{_VALUE_PREFIX}{name}", ftype) for name, ftype in fields]
     encoder = _encoder(fields_in, frame_header(schema.schema_id), keep, when is not None)
     return source.mapInArrow(encoder, out_schema)
