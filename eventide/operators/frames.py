@@ -1,10 +1,10 @@
 """Decoding and encoding registry-framed Avro topic records.
 
 Spark's Avro functions are not always on the classpath, so the flat-record
-codec of ``eventide.functions.avro`` runs here over Arrow batches with
-``mapInArrow``: each task decodes its own slice of the frames and returns
-typed columns; nothing passes through the driver except the schema registry,
-whose size is checked first.
+codec runs here over Arrow batches with ``mapInArrow``, column by column
+(``eventide.functions.avro_columns``): each task decodes its own slice of
+the frames and returns typed columns; nothing passes through the driver
+except the schema registry, whose size is checked first.
 
 Every frame is classified by the first failing check, in this order:
 
@@ -68,16 +68,6 @@ SPARK_TYPES: dict[str, DataType] = {
     "bytes": BinaryType(),
     "string": StringType(),
 }
-ARROW_TYPES = {
-    "boolean": pa.bool_(),
-    "int": pa.int32(),
-    "long": pa.int64(),
-    "float": pa.float32(),
-    "double": pa.float64(),
-    "bytes": pa.binary(),
-    "string": pa.string(),
-}
-
 # A registry holds one row per schema version; refuse to load one beyond this.
 MAX_REGISTRY_ENTRIES = 100_000
 
