@@ -119,6 +119,22 @@ def _join_side(stream: DataFrame, prefix: str, columns: list[str], delay: str) -
     return distinct.select(*[F.col(c).alias(f"{prefix}{c}") for c in ["key", "event_time", *columns]])
 
 
+def _bucketed_pairs(c: DataFrame, p: DataFrame, before_ms: int, after_ms: int) -> DataFrame:
+    """Stream-stream interval join on (product, time bucket) plus the event-time range.
+
+    The bucket is as wide as the window, so a coupon sits in at most two
+    buckets and a purchase in one.  Join state is then partitioned by
+    product and bucket, which spreads a hot product's state over its buckets;
+    the range on the event times still lets the watermark evict it.
+    """
+    width = max(before_ms + after_ms, 1)
+    c = c.withColumn("c_bucket", F.explode(F.sequence(
+        F.floor((F.col("c_timestamp") - before_ms) / width), F.floor((F.col("c_timestamp") + after_ms) / width))))
+    p = p.withColumn("p_bucket", F.floor(F.col("p_timestamp") / width))
+    cond = interval_condition(c["c_key"], p["p_key"], c["c_event_time"], p["p_event_time"], before_ms, after_ms)
+    return c.join(p, cond & (c["c_bucket"] == p["p_bucket"]), "inner")
+
+
 def start_discounted_purchases(coupons: DataFrame, purchases: DataFrame, out: str, checkpoint: str,
                                delay: str = DEFAULT_JOIN_DELAY, before_ms: int = WINDOW_MS,
                                after_ms: int = WINDOW_MS,
@@ -129,10 +145,9 @@ def start_discounted_purchases(coupons: DataFrame, purchases: DataFrame, out: st
     of ``delay``; join state older than that is dropped, and records arriving
     later than the allowance are discarded (see ``late_records``).
     """
-    c = _join_side(coupons, "c_", ["discount"], delay)
+    c = _join_side(coupons, "c_", ["timestamp", "discount"], delay)
     p = _join_side(purchases, "p_", ["timestamp", "productid", "productdescription", "amount"], delay)
-    cond = interval_condition(c["c_key"], p["p_key"], c["c_event_time"], p["p_event_time"], before_ms, after_ms)
-    joined = c.join(p, cond, "inner").select(
+    joined = _bucketed_pairs(c, p, before_ms, after_ms).select(
         F.col("p_productid").alias("key"),
         F.col("p_timestamp").alias("timestamp"),
         F.col("p_productid").alias("productid"),
@@ -381,11 +396,10 @@ def start_discounted_purchases_topic(coupon_frames: DataFrame, purchase_frames:
         rows = decode_frames(frames.where(F.col("topic") == topic), registry, fields=list(entry.fields))
         return rows.where(F.col("route") == entry.record)
 
-    c = _join_side(decoded(coupon_frames, "coupon-events"), "c_", ["discount"], delay)
+    c = _join_side(decoded(coupon_frames, "coupon-events"), "c_", ["timestamp", "discount"], delay)
     p = _join_side(decoded(purchase_frames, "purchase-events"), "p_",
                    ["timestamp", "productid", "productdescription", "amount"], delay)
-    cond = interval_condition(c["c_key"], p["p_key"], c["c_event_time"], p["p_event_time"], WINDOW_MS, WINDOW_MS)
-    joined = c.join(p, cond, "inner").select(
+    joined = _bucketed_pairs(c, p, WINDOW_MS, WINDOW_MS).select(
         utf8_bytes("p_productid").alias("key"),
         F.col("p_timestamp").alias("timestamp"),
         F.col("p_productid").alias("productid"),
