@@ -198,3 +198,25 @@ def test_column_encoder_refuses_nulls():
     # A null in a row that is not encoded is fine.
     out = encode_bodies([pa.array(["a", None])], [("name", "string")], b"", np.array([True, False]))
     assert out.to_pylist() == [b"\x02a", b""]
+
+
+def test_codec_handles_empty_null_and_sliced_batches():
+    from eventide.functions.avro_columns import encode_bodies
+
+    base = os.path.join(data_root(), "sf0.01")
+    registry = registry_from(os.path.join(base, "schema_registry.parquet"))
+    rows, _ = run_columns(registry, [], [], [])
+    assert rows == []
+    rows, _ = run_columns(registry, ["client-events"] * 3, [None] * 3, [None] * 3)
+    assert [r["reason"] for r in rows] == ["null_value"] * 3
+    frames = pq.read_table(os.path.join(base, "raw_frames.parquet")).slice(7, 300)
+    fields = union_fields(registry) + [("count", "long")]
+    batch = frames.select(["topic", "partition", "offset", "record_time", "key", "value"]).to_batches()[0]
+    out = pa.Table.from_batches(list(_classifier(registry, COUNT_TOPIC, fields, [])(iter([batch])))).to_pylist()
+    d = frames.to_pydict()
+    for i, row in enumerate(out):
+        assert row["reason"] == classify_row(registry, d["topic"][i], d["key"][i], d["value"][i])[0]
+    empty = encode_bodies([pa.array([], pa.string())], [("s", "string")], b"\x00", np.zeros(0, dtype=bool))
+    assert len(empty) == 0
+    sliced = pa.array(["x", "yy", "zzz"]).slice(1, 2)
+    assert encode_bodies([sliced], [("s", "string")], b"", np.array([True, True])).to_pylist() == [b"\x04yy", b"\x06zzz"]
