@@ -10,14 +10,17 @@ without losing or repeating output; ``read_*`` functions read the outputs.
 from eventide.streaming.jobs import (
     late_records,
     merge_counts,
+    merge_latest,
     read_batch_routes,
     read_batch_table,
+    read_keyed_table,
     read_latest_table,
     start_artist_count_changelog,
     start_artist_count_updates,
     start_artist_counts_table,
     start_artist_counts_topic,
     start_artist_counts_upsert,
+    start_client_table,
     start_discounted_purchases,
     start_discounted_purchases_topic,
     start_frame_router,
@@ -30,14 +33,17 @@ from eventide.streaming.jobs import (
 __all__ = [
     "late_records",
     "merge_counts",
+    "merge_latest",
     "read_batch_routes",
     "read_batch_table",
+    "read_keyed_table",
     "read_latest_table",
     "start_artist_count_changelog",
     "start_artist_count_updates",
     "start_artist_counts_table",
     "start_artist_counts_topic",
     "start_artist_counts_upsert",
+    "start_client_table",
     "start_discounted_purchases",
     "start_discounted_purchases_topic",
     "start_frame_router",

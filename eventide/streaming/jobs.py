@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
 
 from eventide.functions import apply_discount, long_to_bytes, utf8_bytes
 from eventide.operators import (
@@ -31,7 +31,9 @@ from eventide.operators import (
     decode_frames,
     encode_values,
     filter_records,
+    has_value,
     interval_condition,
+    latest_records,
     schema_for,
     select_key,
 )
@@ -300,6 +302,65 @@ def start_artist_counts_upsert(songs_stream: DataFrame, target: str, checkpoint:
     return _start(records, "artist_counts_upsert", checkpoint, trigger).foreachBatch(merge).start()
 
 
+def merge_latest(batch: DataFrame, batch_id: int, target: str, key: str, order: list[str],
+                 columns: list[str], value_fields: list[str]) -> None:
+    """Merge one micro-batch into a keyed table holding each key's latest record.
+
+    The batch's latest record per key replaces the stored one when it comes
+    later in ``order``; a tombstone (all ``value_fields`` null) as the latest
+    record deletes the key.  Versions live in ``target/batch_id=<n>``, each
+    computed from the newest complete version before it, so a retried
+    micro-batch rewrites the same version.
+    """
+    spark = batch.sparkSession
+    stored = [key, *columns, "_deleted"]
+    schema = StructType(list(struct_of([key, *columns]).fields) + [StructField("_deleted", BooleanType())])
+    latest = latest_records(batch, key, order, columns).withColumn("_deleted", ~has_value(value_fields))
+    earlier = [
+        name for name in list_folders(spark, target)
+        if int(name.split("=", 1)[1]) < batch_id and path_exists(spark, f"{target}/{name}/_SUCCESS")
+    ]
+    if earlier:
+        previous_name = max(earlier, key=lambda name: int(name.split("=", 1)[1]))
+        previous = spark.read.schema(schema).parquet(f"{target}/{previous_name}")
+    else:
+        previous = spark.createDataFrame([], schema)
+    # Both sides carry the ordering columns; the later record of a key wins.
+    rank = F.struct(*[F.col(c) for c in order])
+    both = previous.select(*stored).unionByName(latest.select(*stored))
+    merged = both.groupBy(key).agg(F.max_by(F.struct(*[F.col(c) for c in stored if c != key]), rank).alias("_r"))
+    # Deleted keys stay as markers, so an older record arriving later cannot revive them.
+    merged.select(key, "_r.*").write.mode("overwrite").parquet(f"{target}/{BATCH}={batch_id}")
+
+
+def read_keyed_table(spark: SparkSession, target: str, key: str, columns: list[str]) -> DataFrame:
+    """The newest version of a table kept by ``merge_latest``, without deleted keys."""
+    schema = StructType(list(struct_of([key, *columns]).fields) + [StructField("_deleted", BooleanType())])
+    done = [name for name in list_folders(spark, target) if path_exists(spark, f"{target}/{name}/_SUCCESS")]
+    if not done:
+        return spark.createDataFrame([], struct_of([key, *columns]))
+    latest = max(done, key=lambda name: int(name.split("=", 1)[1]))
+    return spark.read.schema(schema).parquet(f"{target}/{latest}").where(~F.col("_deleted")).select(key, *columns)
+
+
+def start_client_table(clients: DataFrame, target: str, checkpoint: str,
+                       trigger: dict[str, Any] | None = None,
+                       delay: str = DEFAULT_ARRIVAL_DELAY) -> StreamingQuery:
+    """Keep the client table (each client's latest record) current from the client stream.
+
+    See ``merge_latest``; ``read_keyed_table`` reads the newest version.
+    """
+    columns = ["name", "age", "vip", "partition", "offset", "record_time"]
+    records = distinct_arrivals(clients.where(F.col("key").isNotNull()).select("key", *columns),
+                                ["partition", "offset"], delay)
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        merge_latest(batch, batch_id, target, "key", ["record_time", "partition", "offset"], columns,
+                     ["name", "age", "vip"])
+
+    return _start(records, "client_table", checkpoint, trigger).foreachBatch(merge).start()
+
+
 # --- frame ingest ----------------------------------------------------------------
 
 def start_frame_router(frames: DataFrame, registry: dict[int, RegisteredSchema], out: str, checkpoint: str,

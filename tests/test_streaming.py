@@ -168,3 +168,28 @@ def test_update_mode_merges_updates_per_micro_batch(spark, scratch):
         by_batch.setdefault(r["batch_id"], []).append((r["artist"], r["count"]))
     updates = [sorted(rows) for _, rows in sorted(by_batch.items()) if rows]
     assert updates == [[("Audioslave", 1), ("Nine Inch Nails", 2)], [("Audioslave", 2), ("Nine Inch Nails", 3)]]
+
+
+def test_client_table_stream_equals_batch_and_retries_are_no_ops(spark, scratch):
+    data_dir = os.path.join(data_root(), "odd")
+    target = f"{scratch}/table"
+    _replay(spark, "client_feed", data_dir, f"{scratch}/clients",
+            lambda s: streaming.start_client_table(s, target, f"{scratch}/ck"))
+    columns = ["name", "age", "vip", "partition", "offset"]
+    got = streaming.read_keyed_table(spark, target, "key", columns)
+    want = vip.client_table(spark, data_dir)
+    assert rows_of_spark(got) == rows_of_spark(want)
+    # A tombstone deletes a key; replaying an older batch id changes nothing newer.
+    clients = feed(spark, "client_feed", [
+        ("k", "ann", 30, True, 0, 1, dt.datetime(2026, 3, 2, tzinfo=UTC)),
+        ("k", None, None, None, 0, 2, dt.datetime(2026, 3, 3, tzinfo=UTC)),
+        ("j", "bob", 40, False, 0, 3, dt.datetime(2026, 3, 3, tzinfo=UTC)),
+    ])
+    small = f"{scratch}/small"
+    streaming.merge_latest(clients.where(F.col("offset") == 1), 0, small, "key",
+                           ["record_time", "partition", "offset"], [*columns, "record_time"], ["name", "age", "vip"])
+    for _ in range(2):
+        streaming.merge_latest(clients.where(F.col("offset") > 1), 1, small, "key",
+                               ["record_time", "partition", "offset"], [*columns, "record_time"], ["name", "age", "vip"])
+    table = [tuple(r) for r in streaming.read_keyed_table(spark, small, "key", columns).collect()]
+    assert table == [("j", "bob", 40, False, 0, 3)]
