@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.operators import count_by_key, enrich_or_reject, key_conflicts, prepare_lookup
+from eventide.operators import count_by_key, enrich_or_reject, key_conflicts, map_values, prepare_lookup
 from eventide.operators.joins import DEFAULT_MAX_BROADCAST_BYTES
 from eventide.schemas import struct_of
 from eventide.session import run_folder
@@ -47,10 +47,14 @@ def route_sales(sales: DataFrame, stores: DataFrame) -> DataFrame:
 
 
 def enriched_rows(routed: DataFrame) -> DataFrame:
-    return routed.where(F.col("output") == ENRICHED).select(*ENRICHED_COLUMNS)
+    """The enriched output: each known-store sale's value becomes a SaleAndStore; the key stays."""
+    known = routed.where(F.col("output") == ENRICHED)
+    value = [F.col(c) for c in ("amount", "product", "storeaddress", "storecity")]
+    return map_values(known, *value, keep=["partition", "offset"])
 
 
 def rejected_rows(routed: DataFrame) -> DataFrame:
+    """The error output: sales of unknown stores, key and value unchanged."""
     return routed.where(F.col("output") == ERROR).select(*SALE_COLUMNS)
 
 
