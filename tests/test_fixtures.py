@@ -33,6 +33,7 @@ def feed(spark, name, rows):
 
 
 def test_vip_filter_keeps_vips_unchanged(spark):
+    # Clients made up for the test.
     clients = feed(spark, "client_feed", [
         ("a", "alberto", 39, True, 0, 1, ts(1)),
         ("b", "fran", 35, False, 0, 2, ts(2)),
@@ -54,6 +55,7 @@ def _stores(spark, rows):
 
 
 def test_enrichment_routes_every_sale_once(spark):
+    # Stores and sales made up for the test.
     stores = enrichment.store_side(_stores(spark, [(1234, "C/ Narvaez, 78", "Madrid"), (5678, "C/ Pradillo, 33", "Madrid")]))
     sales = feed(spark, "sale_feed", [
         ("a", 1250.85, "Jurassic Park T-shirt", 1234, 0, 1, ts(1)),

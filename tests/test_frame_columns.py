@@ -111,6 +111,7 @@ def test_columns_equal_rows_on_test_frames():
 
 
 def test_columns_equal_rows_on_damaged_frames():
+    # Random frames made up for the test, many of them corrupted on purpose.
     base = os.path.join(data_root(), "sf0.01")
     registry = registry_from(os.path.join(base, "schema_registry.parquet"))
     rnd = random.Random(11)

@@ -34,6 +34,7 @@ def _client(name="fran", age=35, vip=False, schema_id=1):
 
 
 def test_reasons_follow_the_order_of_checks(spark):
+    # Frames below are made up for the test and damaged on purpose.
     sale = frame_header(2) + encode_body([struct.pack("<f", 1.5), "hat", 7],
                                          [("amount", "float"), ("product", "string"), ("storeid", "int")])
     cases = [
