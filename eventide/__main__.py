@@ -73,7 +73,7 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     if args.job not in JOBS or not args.data_dir:
         parser.error("give a job from 'list' and a data folder")
-    builder = SparkSession.builder.appName(f"eventide-{args.job}")
+    builder = SparkSession.builder.appName(f"eventide-{args.job}").config("spark.ui.enabled", "false")
     if args.checkpoint_dir:
         builder = builder.config("spark.checkpoint.dir", args.checkpoint_dir)
     spark = builder.getOrCreate()
