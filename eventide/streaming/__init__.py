@@ -8,6 +8,7 @@ without losing or repeating output; ``read_*`` functions read the outputs.
 """
 
 from eventide.streaming.jobs import (
+    advance_changelog,
     late_records,
     merge_counts,
     merge_latest,
@@ -31,6 +32,7 @@ from eventide.streaming.jobs import (
 )
 
 __all__ = [
+    "advance_changelog",
     "late_records",
     "merge_counts",
     "merge_latest",

@@ -28,6 +28,7 @@ from pyspark.sql.types import BooleanType, LongType, StringType, StructField, St
 from eventide.functions import apply_discount, long_to_bytes, utf8_bytes
 from eventide.operators import (
     assign_event_time,
+    running_count,
     decode_frames,
     encode_values,
     filter_records,
@@ -243,16 +244,70 @@ def _advance_counts(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupStat
     })
 
 
+def _newest_before(spark: SparkSession, folder: str, batch_id: int) -> str | None:
+    earlier = [
+        name for name in list_folders(spark, folder)
+        if int(name.split("=", 1)[1]) < batch_id and path_exists(spark, f"{folder}/{name}/_SUCCESS")
+    ]
+    return max(earlier, key=lambda name: int(name.split("=", 1)[1])) if earlier else None
+
+
+def advance_changelog(batch: DataFrame, batch_id: int, out: str, counts: str) -> None:
+    """Number one micro-batch's song records after the stored counts, then store the new counts.
+
+    The batch is numbered with the two-level ``running_count`` (no task sorts
+    all of a hot artist's records), offset by each artist's count in the
+    newest stored version before ``batch_id``.  Updates go to
+    ``out/batch_id=<n>`` and the counts to version ``n`` of ``counts``; both
+    are rewritten identically if the micro-batch is retried.
+    """
+    spark = batch.sparkSession
+    batch = batch.persist()
+    try:
+        previous_name = _newest_before(spark, counts, batch_id)
+        if previous_name is None:
+            base = spark.createDataFrame([], "artist STRING, _base BIGINT")
+        else:
+            base = spark.read.schema(struct_of(["artist", "count"])).parquet(f"{counts}/{previous_name}") \
+                .withColumnRenamed("count", "_base")
+        ranked = running_count(batch, "artist", songs.ARRIVAL, "record_time")
+        updates = ranked.join(base, "artist", "left").select(
+            "partition", "offset", "artist",
+            (F.col("count") + F.coalesce(F.col("_base"), F.lit(0))).cast("long").alias("count"),
+        )
+        updates.write.mode("overwrite").parquet(f"{out}/{BATCH}={batch_id}")
+        merge_counts(batch, batch_id, counts)
+    finally:
+        batch.unpersist()
+
+
 def start_artist_count_changelog(songs_stream: DataFrame, out: str, checkpoint: str,
                                  trigger: dict[str, Any] | None = None,
-                                 delay: str = DEFAULT_ARRIVAL_DELAY) -> StreamingQuery:
+                                 delay: str = DEFAULT_ARRIVAL_DELAY, state: str = "operator") -> StreamingQuery:
     """Append one ``(partition, offset, artist, count)`` update per song record.
 
-    One running count per artist is the state; within a micro-batch an
-    artist's records are numbered in arrival order after it, so updates are
-    never merged and a restart continues the counts.
+    Updates are never merged, and a restart continues the counts.  Two ways
+    to keep the running counts:
+
+    * ``state="operator"`` (default): one count per artist in the query's
+      state store (``applyInPandasWithState``); within a micro-batch an
+      artist's records are numbered in arrival order after it, in one task
+      per artist, so a micro-batch's share of a hot artist must fit a task.
+      Output: a Parquet folder ``out``.
+    * ``state="table"``: each micro-batch is numbered in Spark with the
+      two-level running count, and the counts are kept as versions of a
+      table next to the output (see ``advance_changelog``); no task sorts a
+      whole artist.  Output: ``out/updates/batch_id=<n>``, read with
+      ``read_batch_table``.
     """
     records = _artist_records(songs_stream, delay)
+    if state == "table":
+        def step(batch: DataFrame, batch_id: int) -> None:
+            advance_changelog(batch, batch_id, f"{out}/updates", f"{out}/counts")
+
+        return _start(records, "artist_count_changelog", checkpoint, trigger).foreachBatch(step).start()
+    if state != "operator":
+        raise ValueError(f"state must be 'operator' or 'table', not {state!r}")
     log = records.groupBy("artist").applyInPandasWithState(
         _advance_counts, CHANGELOG_SCHEMA, COUNT_STATE, "append", GroupStateTimeout.NoTimeout
     )

@@ -193,3 +193,37 @@ def test_client_table_stream_equals_batch_and_retries_are_no_ops(spark, scratch)
                                ["record_time", "partition", "offset"], [*columns, "record_time"], ["name", "age", "vip"])
     table = [tuple(r) for r in streaming.read_keyed_table(spark, small, "key", columns).collect()]
     assert table == [("j", "bob", 40, False, 0, 3)]
+
+
+def test_changelog_kept_in_a_table_equals_the_operator(spark, scratch):
+    data_dir = os.path.join(data_root(), "odd")
+    _replay(spark, "song_feed", data_dir, f"{scratch}/songs",
+            lambda s: streaming.start_artist_count_changelog(s, f"{scratch}/log", f"{scratch}/ck", state="table"))
+    got = streaming.read_batch_table(spark, f"{scratch}/log/updates", songs.CHANGELOG_COLUMNS)
+    want = songs.artist_changelog(read_feed(spark, data_dir, "song_feed"))
+    assert rows_of_spark(got) == rows_of_spark(want)
+
+
+def test_table_changelog_continues_after_restart_and_retry(spark, scratch):
+    src, out, ck = f"{scratch}/src", f"{scratch}/out", f"{scratch}/ck"
+    schema = TABLE_SCHEMAS["song_feed"]
+    for part in [FIVE_SONGS[:3], FIVE_SONGS[3:]]:
+        _append(_songs(spark, part), src)
+        _run(streaming.start_artist_count_changelog(read_feed_stream(spark, src, schema), out, ck, state="table"))
+    log = sorted((r["offset"], r["artist"], r["count"])
+                 for r in streaming.read_batch_table(spark, f"{out}/updates", songs.CHANGELOG_COLUMNS).collect())
+    assert log == [(1, "Nine Inch Nails", 1), (2, "Nine Inch Nails", 2), (3, "Audioslave", 1),
+                   (4, "Nine Inch Nails", 3), (5, "Audioslave", 2)]
+
+
+def test_table_changelog_retried_batch_is_a_no_op(spark, scratch):
+    out, counts = f"{scratch}/updates", f"{scratch}/counts"
+    first = _songs(spark, FIVE_SONGS[:3]).select("artist", "partition", "offset", "record_time")
+    second = _songs(spark, FIVE_SONGS[3:]).select("artist", "partition", "offset", "record_time")
+    streaming.advance_changelog(first, 0, out, counts)
+    for _ in range(2):
+        streaming.advance_changelog(second, 1, out, counts)
+    log = sorted((r["offset"], r["count"]) for r in streaming.read_batch_table(spark, out, songs.CHANGELOG_COLUMNS).collect())
+    assert log == [(1, 1), (2, 2), (3, 1), (4, 3), (5, 2)]
+    table = sorted(tuple(r) for r in streaming.read_latest_table(spark, counts, ["artist", "count"]).collect())
+    assert table == [("Audioslave", 2), ("Nine Inch Nails", 3)]
