@@ -20,6 +20,7 @@ from eventide.plans import coupons, enrichment, ingest, songs, vip
 JOBS = {
     "vip_clients": vip.vip_clients,
     "client_table": vip.client_table,
+    "vip_status_changes": vip.vip_status_changes,
     "enrich_sales": enrichment.enrich_sales,
     "rejected_sales": enrichment.rejected_sales,
     "sales_per_city": enrichment.sales_per_city,

@@ -1,6 +1,13 @@
 """Operators over keyed record DataFrames, batch or streaming."""
 
-from eventide.operators.aggregates import count_as_of, count_by_key, latest_by_key, latest_records, running_count
+from eventide.operators.aggregates import (
+    count_as_of,
+    count_by_key,
+    latest_by_key,
+    latest_records,
+    previous_value,
+    running_count,
+)
 from eventide.operators.frames import decode_frames, encode_values, load_registry, schema_for
 from eventide.operators.joins import (
     LookupKeyConflict,
@@ -54,6 +61,7 @@ __all__ = [
     "map_values",
     "missing_field",
     "prepare_lookup",
+    "previous_value",
     "route",
     "running_count",
     "schema_for",

@@ -80,6 +80,45 @@ def running_count(
     )
 
 
+def previous_value(
+    df: DataFrame,
+    key: str,
+    value: str,
+    order: Sequence[str],
+    time: str,
+    name: str = "previous",
+    bucket_us: int = DEFAULT_CHANGELOG_BUCKET_US,
+) -> DataFrame:
+    """Append to each record the last non-null ``value`` of an earlier record of its key.
+
+    Null when no earlier record of the key carries one.  Like
+    ``running_count`` this works in two levels, so that no task sorts all
+    records of a hot key: within (key, time bucket) a window looks back over
+    the bucket; for a bucket's first records, the last value of the key's
+    earlier buckets comes from a per-key table with one row per bucket.
+    """
+    bucket = F.coalesce(F.floor(F.unix_micros(F.col(time)) / F.lit(bucket_us)), F.lit(-1))
+    keyed = df.where(F.col(key).isNotNull()).withColumn("_bucket", bucket).repartition(key, "_bucket")
+    within = Window.partitionBy(key, "_bucket").orderBy(*[F.col(c) for c in order]).rowsBetween(
+        Window.unboundedPreceding, -1)
+    ranked = keyed.withColumn("_in_bucket", F.last(F.col(value), ignorenulls=True).over(within))
+    # The latest non-null value of every bucket (null when the bucket has none);
+    # rows with a null value get a null ordering, which max_by skips.
+    ordering = F.when(F.col(value).isNotNull(), F.struct(*[F.col(c) for c in order]))
+    per_bucket = keyed.groupBy(key, "_bucket").agg(F.max_by(F.col(value), ordering).alias("_last"))
+    earlier = Window.partitionBy(key).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    carried = per_bucket.select(
+        F.col(key).alias("_key"), F.col("_bucket").alias("_b"),
+        F.last("_last", ignorenulls=True).over(earlier).alias("_before"),
+    )
+    cond = (F.col(key) == F.col("_key")) & (F.col("_bucket") == F.col("_b"))
+    return (
+        ranked.join(carried, cond, "inner")
+        .withColumn(name, F.coalesce(F.col("_in_bucket"), F.col("_before")))
+        .drop("_bucket", "_in_bucket", "_key", "_b", "_before")
+    )
+
+
 def latest_by_key(df: DataFrame, key: str, value: str, order: Sequence[str]) -> DataFrame:
     """The value of each key's last record in ``order`` (a table restored from its changelog)."""
     return (

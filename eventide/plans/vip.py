@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.operators import filter_records, has_value, latest_records
+from eventide.operators import filter_records, has_value, latest_records, previous_value
 from eventide.schemas import CLIENT, struct_of
 from eventide.session import run_folder
 from eventide.sources import distinct_records, read_feed, read_topic, write_topic
@@ -47,6 +47,22 @@ def client_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest.where(has_value(value)).select(*VIP_COLUMNS)
 
 
+def vip_status_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Client records whose VIP flag differs from the client's previous known flag.
+
+    Arrival order is ``record_time``, then ``partition``, then ``offset``.  A
+    client's first record with a flag is a change (from unknown); records
+    without a flag (tombstones, missing field) neither change the flag nor
+    appear.  Columns: key, vip, previous_vip (null for a first flag),
+    partition, offset, record_time.
+    """
+    clients = read_feed(spark, data_dir, "client_feed").select("key", "vip", "partition", "offset", "record_time")
+    flagged = previous_value(distinct_records(clients.where(F.col("key").isNotNull())), "key", "vip",
+                             ["record_time", "partition", "offset"], "record_time", name="previous_vip")
+    changed = flagged.where(F.col("vip").isNotNull() & ~F.col("vip").eqNullSafe(F.col("previous_vip")))
+    return changed.select("key", "vip", "previous_vip", "partition", "offset", "record_time")
+
+
 # What vip_clients returns, in DuckDB SQL over the topic dumps (used by tests).
 VIP_CLIENTS_SQL = """
 SELECT DISTINCT key, name, age, vip, "partition", "offset"
@@ -62,3 +78,13 @@ FROM (SELECT key, arg_max({'name': name, 'age': age, 'vip': vip, 'partition': "p
       FROM client_feed WHERE key IS NOT NULL GROUP BY key)
 WHERE l.name IS NOT NULL OR l.age IS NOT NULL OR l.vip IS NOT NULL
 """
+
+# What vip_status_changes returns, in DuckDB SQL over the topic dump (used by tests).
+VIP_STATUS_CHANGES_SQL = """
+SELECT key, vip, previous_vip, "partition", "offset", record_time AT TIME ZONE 'UTC' AS record_time
+FROM (SELECT key, vip, "partition", "offset", record_time,
+             last_value(vip IGNORE NULLS) OVER (PARTITION BY key ORDER BY record_time, "partition", "offset"
+                                                ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS previous_vip
+      FROM (SELECT DISTINCT key, vip, "partition", "offset", record_time FROM client_feed WHERE key IS NOT NULL))
+WHERE vip IS NOT NULL AND vip IS DISTINCT FROM previous_vip
+"""

@@ -266,3 +266,28 @@ def test_interval_join_drops_repeated_deliveries_in_its_shuffle(spark):
     assert got == want
     signs = {str(r["rf"]) for r in interval_join(ldf, rdf, "lk", "rk", "lt", "rt", 100, 50, distinct=True).collect()}
     assert signs <= {"-0.0"}
+
+
+def test_previous_value_equals_a_sequential_scan(spark):
+    import random
+
+    from eventide.operators import previous_value
+
+    rnd = random.Random(4)
+    rows = [(rnd.choice(["hot"] * 6 + ["a", "b", None]), rnd.randrange(0, 40), i, rnd.choice([True, False, None]))
+            for i in range(1500)]
+    df = spark.createDataFrame(
+        [(k, dt.datetime(2026, 3, 2, tzinfo=UTC) + dt.timedelta(microseconds=t * 300_000), 0, i, v)
+         for k, t, i, v in rows],
+        "k STRING, record_time TIMESTAMP, partition INT, offset BIGINT, v BOOLEAN",
+    )
+    got = {r["offset"]: r["previous"] for r in
+           previous_value(df, "k", "v", ["record_time", "partition", "offset"], "record_time").collect()}
+    want, last = {}, {}
+    for k, t, i, v in sorted(rows, key=lambda r: (r[1], r[2])):
+        if k is None:
+            continue
+        want[i] = last.get(k)
+        if v is not None:
+            last[k] = v
+    assert got == want

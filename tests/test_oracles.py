@@ -15,6 +15,7 @@ from tests.conftest import assert_same_rows, data_root, duck
 CASES = [
     (vip.vip_clients, vip.VIP_CLIENTS_SQL),
     (vip.client_table, vip.CLIENT_TABLE_SQL),
+    (vip.vip_status_changes, vip.VIP_STATUS_CHANGES_SQL),
     (enrichment.enrich_sales, enrichment.ENRICHED_SALES_SQL),
     (enrichment.rejected_sales, enrichment.REJECTED_SALES_SQL),
     (enrichment.sales_per_city, enrichment.SALES_PER_CITY_SQL),
