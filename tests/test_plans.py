@@ -68,3 +68,9 @@ def test_no_python_outside_the_codec(spark):
     for df in frames:
         p = plan(df)
         assert not any(node in p for node in PYTHON_NODES), p
+
+
+def test_previous_value_never_sorts_a_whole_key(spark):
+    p = plan(vip.vip_status_changes(spark, data(spark)))
+    specs = re.findall(r"last\(vip#\d+, true\) windowspecdefinition\(([^)]*)\)", p)
+    assert specs and all("_bucket" in spec for spec in specs)
