@@ -26,6 +26,7 @@ JOBS = {
     "sales_per_city": enrichment.sales_per_city,
     "rejected_sales_per_store": enrichment.rejected_sales_per_store,
     "lookup_key_conflicts": enrichment.lookup_key_conflicts,
+    "store_sales_changelog": enrichment.store_sales_changelog,
     "discounted_purchases": coupons.discounted_purchases,
     "discounted_purchases_after_coupon": coupons.discounted_purchases_after_coupon,
     "purchases_without_coupon": coupons.purchases_without_coupon,

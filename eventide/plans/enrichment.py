@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.operators import count_by_key, enrich_or_reject, key_conflicts, map_values, prepare_lookup
+from eventide.operators import count_by_key, enrich_or_reject, key_conflicts, map_values, prepare_lookup, running_count
 from eventide.operators.joins import DEFAULT_MAX_BROADCAST_BYTES
 from eventide.schemas import struct_of
 from eventide.session import run_folder
@@ -106,6 +106,21 @@ def rejected_sales_per_store(spark: SparkSession, data_dir: str) -> DataFrame:
     return per_store.join(stores, "storeid", "left_anti").select("storeid", "count")
 
 
+def store_sales_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One ``(partition, offset, storeid, count)`` update per enriched sale: the store's
+    running number of sales in arrival order (``record_time``, ``partition``, ``offset``).
+
+    The count changelog of the song topic applied to stores; the two-level
+    running count keeps the hot stores from landing in one task.
+    """
+    stores = store_side(read_table(spark, data_dir, "store_lookup"))
+    sales = read_feed(spark, data_dir, "sale_feed").where(F.col("storeid").isNotNull()).select(
+        "storeid", "partition", "offset", "record_time")
+    known = sales.join(stores.select("storeid"), "storeid", "left_semi")
+    log = running_count(known, "storeid", ["record_time", "partition", "offset"], "record_time", distinct=True)
+    return log.select("partition", "offset", "storeid", "count")
+
+
 def lookup_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store ids that occur in two or more lookup rows; empty means the lookup is usable."""
     return key_conflicts(read_table(spark, data_dir, "store_lookup"), "storeid", "copies")
@@ -146,3 +161,10 @@ WHERE storeid IS NOT NULL
 GROUP BY storeid
 HAVING count(*) > 1
 """
+
+STORE_SALES_CHANGELOG_SQL = """
+SELECT "partition", "offset", storeid,
+       (row_number() OVER (PARTITION BY storeid ORDER BY record_time, "partition", "offset"))::BIGINT AS count
+FROM (SELECT DISTINCT storeid, "partition", "offset", record_time FROM sale_feed s
+      WHERE EXISTS (SELECT 1 FROM store_lookup l WHERE l.storeid = s.storeid))
+"""

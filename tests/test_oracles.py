@@ -21,6 +21,7 @@ CASES = [
     (enrichment.sales_per_city, enrichment.SALES_PER_CITY_SQL),
     (enrichment.rejected_sales_per_store, enrichment.REJECTED_SALES_PER_STORE_SQL),
     (enrichment.lookup_key_conflicts, enrichment.LOOKUP_KEY_CONFLICTS_SQL),
+    (enrichment.store_sales_changelog, enrichment.STORE_SALES_CHANGELOG_SQL),
     (coupons.discounted_purchases, coupons.DISCOUNTED_PURCHASES_SQL),
     (coupons.discounted_purchases_after_coupon, coupons.DISCOUNTED_PURCHASES_AFTER_COUPON_SQL),
     (coupons.purchases_without_coupon, coupons.PURCHASES_WITHOUT_COUPON_SQL),
