@@ -227,3 +227,22 @@ def test_table_changelog_retried_batch_is_a_no_op(spark, scratch):
     assert log == [(1, 1), (2, 2), (3, 1), (4, 3), (5, 2)]
     table = sorted(tuple(r) for r in streaming.read_latest_table(spark, counts, ["artist", "count"]).collect())
     assert table == [("Audioslave", 2), ("Nine Inch Nails", 3)]
+
+
+def test_changelog_over_several_micro_batches_in_one_run(spark, scratch):
+    data_dir = os.path.join(data_root(), "odd")
+    songs_df = read_feed(spark, data_dir, "song_feed")
+    bounds = songs_df.agg(F.min("record_time").alias("lo"), F.max("record_time").alias("hi")).first()
+    step = (bounds["hi"] - bounds["lo"]) / 3
+    cuts = [bounds["lo"] + step, bounds["lo"] + 2 * step]
+    src = f"{scratch}/src"
+    parts = [F.col("record_time") <= F.lit(cuts[0]),
+             (F.col("record_time") > F.lit(cuts[0])) & (F.col("record_time") <= F.lit(cuts[1])),
+             F.col("record_time") > F.lit(cuts[1])]
+    for cond in parts:  # one file per slice, written in arrival order
+        songs_df.where(cond).coalesce(1).write.mode("append").parquet(src)
+    stream = read_feed_stream(spark, src, TABLE_SCHEMAS["song_feed"], files_per_trigger=1)
+    query = _run(streaming.start_artist_count_changelog(stream, f"{scratch}/out", f"{scratch}/ck"))
+    assert sum(1 for p in query.recentProgress if p.numInputRows > 0) == 3
+    got = read_topic(spark, f"{scratch}/out", struct_of(songs.CHANGELOG_COLUMNS))
+    assert rows_of_spark(got) == rows_of_spark(songs.artist_changelog(songs_df))
