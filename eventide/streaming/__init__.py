@@ -29,6 +29,7 @@ from eventide.streaming.jobs import (
     start_sale_enrichment_topic,
     start_vip_clients,
     start_vip_clients_topic,
+    start_vip_status_changes,
 )
 
 __all__ = [
@@ -53,4 +54,5 @@ __all__ = [
     "start_sale_enrichment_topic",
     "start_vip_clients",
     "start_vip_clients_topic",
+    "start_vip_status_changes",
 ]

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import BooleanType, IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
 from eventide.functions import apply_discount, long_to_bytes, utf8_bytes
 from eventide.operators import (
@@ -416,6 +416,62 @@ def start_client_table(clients: DataFrame, target: str, checkpoint: str,
     return _start(records, "client_table", checkpoint, trigger).foreachBatch(merge).start()
 
 
+VIP_CHANGE_SCHEMA = StructType([
+    StructField("key", StringType()),
+    StructField("vip", BooleanType()),
+    StructField("previous_vip", BooleanType()),
+    StructField("partition", IntegerType()),
+    StructField("offset", LongType()),
+    StructField("record_time", TimestampType()),
+])
+FLAG_STATE = StructType([StructField("vip", BooleanType())])
+
+
+def _flag_changes(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Emit one client's records whose VIP flag differs from its previous known flag."""
+    last = state.get[0] if state.exists else None
+    rows = pd.concat(list(chunks), ignore_index=True)
+    rows = rows.sort_values(["record_time", "partition", "offset"], kind="mergesort").reset_index(drop=True)
+    flag = rows["vip"].astype("boolean")
+    previous = flag.ffill().shift(1)
+    if last is not None:
+        previous = previous.fillna(last)
+    changed = flag.notna() & (previous.isna() | (flag != previous)).fillna(True)
+    known = flag.dropna()
+    if len(known):
+        state.update((bool(known.iloc[-1]),))
+    mask = changed.to_numpy(dtype=bool)
+    out = rows[mask]
+    before = previous[mask]
+    yield pd.DataFrame({
+        "key": out["key"].to_numpy(dtype=object),
+        "vip": out["vip"].astype(bool).to_numpy(),
+        "previous_vip": before.astype(object).where(before.notna(), None).to_numpy(),
+        "partition": out["partition"].to_numpy(dtype="int32"),
+        "offset": out["offset"].to_numpy(dtype="int64"),
+        "record_time": out["record_time"].to_numpy(),
+    })
+
+
+def start_vip_status_changes(clients: DataFrame, out: str, checkpoint: str,
+                             trigger: dict[str, Any] | None = None,
+                             delay: str = DEFAULT_ARRIVAL_DELAY) -> StreamingQuery:
+    """Append the client records whose VIP flag differs from the client's previous known flag.
+
+    The state is one flag per client.  Within a micro-batch a client's records
+    are taken in arrival order after it, so the result equals the batch
+    ``vip_status_changes`` whatever the split, and a restart continues from
+    the stored flags.
+    """
+    records = distinct_arrivals(
+        clients.where(F.col("key").isNotNull()).select("key", "vip", "partition", "offset", "record_time"),
+        ["partition", "offset"], delay)
+    changes = records.groupBy("key").applyInPandasWithState(
+        _flag_changes, VIP_CHANGE_SCHEMA, FLAG_STATE, "append", GroupStateTimeout.NoTimeout
+    )
+    return _start(changes, "vip_status_changes", checkpoint, trigger).format("parquet").outputMode("append").start(out)
+
+
 # --- frame ingest ----------------------------------------------------------------
 
 def start_frame_router(frames: DataFrame, registry: dict[int, RegisteredSchema], out: str, checkpoint: str,

@@ -246,3 +246,12 @@ def test_changelog_over_several_micro_batches_in_one_run(spark, scratch):
     assert sum(1 for p in query.recentProgress if p.numInputRows > 0) == 3
     got = read_topic(spark, f"{scratch}/out", struct_of(songs.CHANGELOG_COLUMNS))
     assert rows_of_spark(got) == rows_of_spark(songs.artist_changelog(songs_df))
+
+
+def test_vip_status_changes_stream_equals_batch(spark, scratch):
+    data_dir = os.path.join(data_root(), "odd")
+    _replay(spark, "client_feed", data_dir, f"{scratch}/clients",
+            lambda s: streaming.start_vip_status_changes(s, f"{scratch}/out", f"{scratch}/ck"))
+    got = read_topic(spark, f"{scratch}/out")
+    assert rows_of_spark(got.select(*vip.vip_status_changes(spark, data_dir).columns)) == \
+        rows_of_spark(vip.vip_status_changes(spark, data_dir))
