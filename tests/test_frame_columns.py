@@ -221,3 +221,20 @@ def test_codec_handles_empty_null_and_sliced_batches():
     assert len(empty) == 0
     sliced = pa.array(["x", "yy", "zzz"]).slice(1, 2)
     assert encode_bodies([sliced], [("s", "string")], b"", np.array([True, True])).to_pylist() == [b"\x04yy", b"\x06zzz"]
+
+
+def test_frames_decode_with_their_own_schema_version():
+    # Two versions of a client schema, made up for the test.
+    v1 = ('{"type":"record","name":"Client","fields":[{"name":"name","type":"string"},'
+          '{"name":"age","type":"int"},{"name":"vip","type":"boolean"}]}')
+    v2 = ('{"type":"record","name":"Client","fields":[{"name":"name","type":"string"},'
+          '{"name":"age","type":"int"},{"name":"vip","type":"boolean"},{"name":"email","type":"string"}]}')
+    registry = {}
+    for schema_id, version, text in [(1, 1, v1), (7, 2, v2)]:
+        record, fields = parse_record_schema(text)
+        registry[schema_id] = RegisteredSchema(schema_id, "client-events-value", version, record, tuple(fields))
+    old = frame_header(1) + encode_body(["ann", 30, True], list(registry[1].fields))
+    new = frame_header(7) + encode_body(["bob", 41, False, "b@example.invalid"], list(registry[7].fields))
+    rows, _ = run_columns(registry, ["client-events"] * 3, [b"a", b"b", b"c"], [old, new, old[:-1]])
+    assert [(r["route"], r["name"], r["email"]) for r in rows] == [
+        ("Client", "ann", None), ("Client", "bob", "b@example.invalid"), ("quarantine", None, None)]
