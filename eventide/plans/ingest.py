@@ -328,14 +328,13 @@ def artist_counts_topic(spark: SparkSession, data_dir: str) -> DataFrame:
 def invalid_feed_records(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Records of the five typed dumps missing a required value field (or all of them),
     written to a quarantine folder."""
-    parts = []
-    for feed, value in FEEDS.items():
-        fields = value.fieldNames()
-        rows = invalid_records(read_feed(spark, data_dir, feed), fields, feed)
-        parts.append(distinct_records(rows, ("feed", "partition", "offset")))
-    invalid = parts[0]
+    parts = [invalid_records(read_feed(spark, data_dir, feed), value.fieldNames(), feed)
+             for feed, value in FEEDS.items()]
+    flagged = parts[0]
     for part in parts[1:]:
-        invalid = invalid.unionByName(part)
+        flagged = flagged.unionByName(part)
+    # One de-duplication over all five feeds: a single shuffle of the flagged rows.
+    invalid = distinct_records(flagged, ("feed", "partition", "offset"))
     out = out or run_folder(spark, "invalid-feed-records")
     write_topic(invalid, out)
     return read_topic(spark, out, struct_of(["feed", "partition", "offset", "reason"]))
