@@ -10,7 +10,11 @@ between partitions.
 
 Outputs are exactly-once: the file sink commits through its own log, and the
 ``foreachBatch`` sinks overwrite one folder per micro-batch id, so a retried
-micro-batch rewrites the same folder instead of adding to it.
+micro-batch rewrites the same folder instead of adding to it.  Keyed tables
+merged in ``foreachBatch`` (``merge_counts``, ``merge_latest``,
+``advance_changelog``) are kept as versions named by micro-batch id; version
+``n`` is computed from the newest complete version before ``n``, so it comes
+out the same however often micro-batch ``n`` runs.
 """
 
 from __future__ import annotations
