@@ -12,7 +12,7 @@ from .histogram import KEY_BITS, find_boundaries
 from .text import restore_row, row_key, saved, table, with_row, words
 
 #: Documents of one source that one task puts in order; more only mean more tasks.
-ROWS_PER_BLOCK = 50_000
+ROWS_PER_BLOCK = 10_000
 #: A finish time of 1 is where a source meets its target. Later ones than 4 are never taken.
 LATEST = 4
 
