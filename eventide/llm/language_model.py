@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from .text import row_key, saved, table
 
 #: Text that one task learns from or scores at once.
-CHUNK_BYTES = 24 << 20
+CHUNK_BYTES = 8 << 20
 #: The symbol that ends every text; it is also the context of the first word.
 END = 0
 SCORES = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
