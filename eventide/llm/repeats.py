@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from .text import row_key, table
 
 #: Text that one task searches at once.
-CHUNK_BYTES = 16 << 20
+CHUNK_BYTES = 6 << 20
 #: Groups of anchors for each chunk of text.
 PARTS_PER_CHUNK = 6
 ANCHOR = 32
