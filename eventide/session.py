@@ -50,3 +50,24 @@ def list_folders(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(hpath):
         return []
     return sorted(s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory())
+
+
+#: Marks a table version whose write has finished, whatever markers Hadoop is set to leave.
+COMPLETE = "_COMPLETE"
+
+
+def mark_complete(spark: SparkSession, path: str) -> None:
+    """Note that everything under ``path`` is written; readers of the folder skip the note."""
+    jvm = spark.sparkContext._jvm
+    note = jvm.org.apache.hadoop.fs.Path(f"{path}/{COMPLETE}")
+    note.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(note, True).close()
+
+
+def newest_version(spark: SparkSession, folder: str, before: int | None = None) -> str | None:
+    """The path of the newest complete ``<name>=<number>`` version in ``folder``, below ``before`` if given."""
+    numbered = {int(name.split("=", 1)[1]): name for name in list_folders(spark, folder) if "=" in name}
+    for number in sorted(numbered, reverse=True):
+        path = f"{folder}/{numbered[number]}"
+        if (before is None or number < before) and path_exists(spark, f"{path}/{COMPLETE}"):
+            return path
+    return None

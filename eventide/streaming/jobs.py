@@ -1,12 +1,12 @@
 """Streaming versions of the shop's jobs.
 
 Repeated deliveries are removed with streaming de-duplication on the record
-id plus ``record_time`` under a watermark on ``record_time``: copies of a
-record carry the same broker time, so their de-duplication state can be
-dropped once the watermark has passed it, and the state stays bounded by
-the lateness allowance instead of growing with the topic.  Records reach a
-stream in broker-time order, so the allowance only has to cover the skew
-between partitions.
+id.  By default every id is remembered, so no record is ever dropped, however
+far one partition lags behind another, as it does when a job reads a topic from
+its start.  The ids are a few bytes a record, spread over the executors' state
+stores; use RocksDB for them on large topics.  Where the partitions are known to
+advance together, a job can be given a ``delay``: ids older than that, by broker
+time, are forgotten, and records that lag further behind are discarded.
 
 Outputs are exactly-once: the file sink commits through its own log, and the
 ``foreachBatch`` sinks overwrite one folder per micro-batch id, so a retried
@@ -45,10 +45,10 @@ from eventide.operators import (
 from eventide.operators.frames import QUARANTINE, RegisteredSchema
 from eventide.plans import enrichment, songs, vip
 from eventide.schemas import struct_of
-from eventide.session import list_folders, path_exists
+from eventide.session import list_folders, mark_complete, newest_version
 
-# How far broker time may run backwards across partitions before a record counts as late.
-DEFAULT_ARRIVAL_DELAY = "1 hour"
+# How far broker time may run backwards across partitions before a record is discarded; None: never.
+DEFAULT_ARRIVAL_DELAY: str | None = None
 # Lateness allowance of the coupon join: how long join state is kept in event time.
 DEFAULT_JOIN_DELAY = "1 day"
 WINDOW_MS = 5 * 60 * 1000
@@ -61,8 +61,10 @@ def _start(stream: DataFrame, name: str, checkpoint: str, trigger: dict[str, Any
     return writer.trigger(**(trigger or {"availableNow": True}))
 
 
-def distinct_arrivals(stream: DataFrame, ids: list[str], delay: str = DEFAULT_ARRIVAL_DELAY) -> DataFrame:
-    """Drop repeated deliveries of a record, with state bounded by a ``record_time`` watermark."""
+def distinct_arrivals(stream: DataFrame, ids: list[str], delay: str | None = DEFAULT_ARRIVAL_DELAY) -> DataFrame:
+    """Drop repeated deliveries of a record; a ``delay`` bounds the state and discards later records."""
+    if delay is None:
+        return stream.dropDuplicates(ids)
     return stream.withWatermark("record_time", delay).dropDuplicates([*ids, "record_time"])
 
 
@@ -70,7 +72,7 @@ def distinct_arrivals(stream: DataFrame, ids: list[str], delay: str = DEFAULT_AR
 
 def start_vip_clients(clients: DataFrame, out: str, checkpoint: str,
                       trigger: dict[str, Any] | None = None,
-                      delay: str = DEFAULT_ARRIVAL_DELAY) -> StreamingQuery:
+                      delay: str | None = DEFAULT_ARRIVAL_DELAY) -> StreamingQuery:
     """Append the VIP client records of a client stream to ``out`` (Parquet, exactly once)."""
     kept = filter_records(clients, F.col("vip")).select(*vip.VIP_COLUMNS, "record_time")
     rows = distinct_arrivals(kept, ["partition", "offset"], delay).select(*vip.VIP_COLUMNS)
@@ -81,7 +83,7 @@ def start_vip_clients(clients: DataFrame, out: str, checkpoint: str,
 
 def start_sale_enrichment(sales: DataFrame, stores: DataFrame, out: str, checkpoint: str,
                           trigger: dict[str, Any] | None = None,
-                          delay: str = DEFAULT_ARRIVAL_DELAY) -> StreamingQuery:
+                          delay: str | None = DEFAULT_ARRIVAL_DELAY) -> StreamingQuery:
     """Route each sale record to the enriched or the error output, once.
 
     ``stores`` is a static lookup; it is validated (unique store ids) before
@@ -121,7 +123,7 @@ def read_batch_table(spark: SparkSession, out: str, columns: list[str]) -> DataF
 def _join_side(stream: DataFrame, prefix: str, columns: list[str], delay: str) -> DataFrame:
     keyed = select_key(stream.where(F.col("productid").isNotNull() & F.col("timestamp").isNotNull()),
                        F.col("productid"))
-    timed = assign_event_time(keyed, "timestamp").withWatermark("event_time", delay)
+    timed = assign_event_time(keyed, "timestamp").withWatermark("event_time", f"{delay} 1 millisecond")
     distinct = timed.dropDuplicates(["partition", "offset", "event_time"])
     return distinct.select(*[F.col(c).alias(f"{prefix}{c}") for c in ["key", "event_time", *columns]])
 
@@ -150,7 +152,9 @@ def start_discounted_purchases(coupons: DataFrame, purchases: DataFrame, out: st
 
     Event time is each payload's ``timestamp``.  Both sides carry a watermark
     of ``delay``; join state older than that is dropped, and records arriving
-    later than the allowance are discarded (see ``late_records``).
+    later than the allowance are discarded (see ``late_records``).  Spark also
+    discards times equal to the watermark, so it trails by one millisecond more
+    and a record exactly ``delay`` late still counts.
     """
     c = _join_side(coupons, "c_", ["timestamp", "discount"], delay)
     p = _join_side(purchases, "p_", ["timestamp", "productid", "productdescription", "amount"], delay)
@@ -183,14 +187,14 @@ def late_records(progress: list[dict]) -> dict[str, int]:
 
 # --- songs per artist ----------------------------------------------------------
 
-def _artist_records(songs_stream: DataFrame, delay: str) -> DataFrame:
+def _artist_records(songs_stream: DataFrame, delay: str | None) -> DataFrame:
     named = songs_stream.where(F.col("artist").isNotNull()).select("artist", "partition", "offset", "record_time")
     return distinct_arrivals(named, ["partition", "offset"], delay)
 
 
 def start_artist_counts_table(songs_stream: DataFrame, out: str, checkpoint: str,
                               trigger: dict[str, Any] | None = None,
-                              delay: str = DEFAULT_ARRIVAL_DELAY) -> StreamingQuery:
+                              delay: str | None = DEFAULT_ARRIVAL_DELAY) -> StreamingQuery:
     """Keep per-artist counts as state and write the whole table after every micro-batch.
 
     Table ``n`` lands in ``out/batch_id=<n>``; ``read_latest_table`` reads the newest.
@@ -199,13 +203,14 @@ def start_artist_counts_table(songs_stream: DataFrame, out: str, checkpoint: str
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{out}/{BATCH}={batch_id}")
+        mark_complete(batch.sparkSession, f"{out}/{BATCH}={batch_id}")
 
     return _start(table, "artist_counts_table", checkpoint, trigger).outputMode("complete").foreachBatch(write).start()
 
 
 def start_artist_count_updates(songs_stream: DataFrame, out: str, checkpoint: str,
                                trigger: dict[str, Any] | None = None,
-                               delay: str = DEFAULT_ARRIVAL_DELAY) -> StreamingQuery:
+                               delay: str | None = DEFAULT_ARRIVAL_DELAY) -> StreamingQuery:
     """Write, after every micro-batch, the artists whose count changed, with their new count.
 
     Updates within a micro-batch are merged (update mode): an artist with
@@ -216,17 +221,17 @@ def start_artist_count_updates(songs_stream: DataFrame, out: str, checkpoint: st
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{out}/{BATCH}={batch_id}")
+        mark_complete(batch.sparkSession, f"{out}/{BATCH}={batch_id}")
 
     return _start(table, "artist_count_updates", checkpoint, trigger).outputMode("update").foreachBatch(write).start()
 
 
 def read_latest_table(spark: SparkSession, out: str, columns: list[str]) -> DataFrame:
     """The newest complete table in a folder of per-micro-batch tables."""
-    done = [name for name in list_folders(spark, out) if path_exists(spark, f"{out}/{name}/_SUCCESS")]
-    if not done:
+    latest = newest_version(spark, out)
+    if latest is None:
         return spark.createDataFrame([], struct_of(columns))
-    latest = max(done, key=lambda name: int(name.split("=", 1)[1]))
-    return spark.read.schema(struct_of(columns)).parquet(f"{out}/{latest}")
+    return spark.read.schema(struct_of(columns)).parquet(latest)
 
 
 CHANGELOG_SCHEMA = struct_of(songs.CHANGELOG_COLUMNS)
@@ -248,14 +253,6 @@ def _advance_counts(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupStat
     })
 
 
-def _newest_before(spark: SparkSession, folder: str, batch_id: int) -> str | None:
-    earlier = [
-        name for name in list_folders(spark, folder)
-        if int(name.split("=", 1)[1]) < batch_id and path_exists(spark, f"{folder}/{name}/_SUCCESS")
-    ]
-    return max(earlier, key=lambda name: int(name.split("=", 1)[1])) if earlier else None
-
-
 def advance_changelog(batch: DataFrame, batch_id: int, out: str, counts: str) -> None:
     """Number one micro-batch's song records after the stored counts, then store the new counts.
 
@@ -268,12 +265,11 @@ def advance_changelog(batch: DataFrame, batch_id: int, out: str, counts: str) ->
     spark = batch.sparkSession
     batch = batch.persist()
     try:
-        previous_name = _newest_before(spark, counts, batch_id)
-        if previous_name is None:
+        previous = newest_version(spark, counts, batch_id)
+        if previous is None:
             base = spark.createDataFrame([], "artist STRING, _base BIGINT")
         else:
-            base = spark.read.schema(struct_of(["artist", "count"])).parquet(f"{counts}/{previous_name}") \
-                .withColumnRenamed("count", "_base")
+            base = spark.read.schema(struct_of(["artist", "count"])).parquet(previous).withColumnRenamed("count", "_base")
         ranked = running_count(batch, "artist", songs.ARRIVAL, "record_time")
         updates = ranked.join(base, "artist", "left").select(
             "partition", "offset", "artist",
@@ -287,7 +283,7 @@ def advance_changelog(batch: DataFrame, batch_id: int, out: str, counts: str) ->
 
 def start_artist_count_changelog(songs_stream: DataFrame, out: str, checkpoint: str,
                                  trigger: dict[str, Any] | None = None,
-                                 delay: str = DEFAULT_ARRIVAL_DELAY, state: str = "operator") -> StreamingQuery:
+                                 delay: str | None = DEFAULT_ARRIVAL_DELAY, state: str = "operator") -> StreamingQuery:
     """Append one ``(partition, offset, artist, count)`` update per song record.
 
     Updates are never merged, and a restart continues the counts.  Two ways
@@ -329,13 +325,9 @@ def merge_counts(batch: DataFrame, batch_id: int, target: str, key: str = "artis
     spark = batch.sparkSession
     columns = [key, "count"]
     delta = batch.groupBy(key).agg(F.count(F.lit(1)).alias("delta"))
-    earlier = [
-        name for name in list_folders(spark, target)
-        if int(name.split("=", 1)[1]) < batch_id and path_exists(spark, f"{target}/{name}/_SUCCESS")
-    ]
+    earlier = newest_version(spark, target, batch_id)
     if earlier:
-        previous_name = max(earlier, key=lambda name: int(name.split("=", 1)[1]))
-        previous = spark.read.schema(struct_of(columns)).parquet(f"{target}/{previous_name}")
+        previous = spark.read.schema(struct_of(columns)).parquet(earlier)
     else:
         previous = spark.createDataFrame([], struct_of(columns))
     merged = previous.join(delta, key, "full_outer").select(
@@ -343,11 +335,12 @@ def merge_counts(batch: DataFrame, batch_id: int, target: str, key: str = "artis
         (F.coalesce(F.col("count"), F.lit(0)) + F.coalesce(F.col("delta"), F.lit(0))).cast("long").alias("count"),
     )
     merged.write.mode("overwrite").parquet(f"{target}/{BATCH}={batch_id}")
+    mark_complete(spark, f"{target}/{BATCH}={batch_id}")
 
 
 def start_artist_counts_upsert(songs_stream: DataFrame, target: str, checkpoint: str,
                                trigger: dict[str, Any] | None = None,
-                               delay: str = DEFAULT_ARRIVAL_DELAY) -> StreamingQuery:
+                               delay: str | None = DEFAULT_ARRIVAL_DELAY) -> StreamingQuery:
     """Merge each micro-batch's per-artist counts into a keyed table (see ``merge_counts``).
 
     The table is kept as versions ``target/batch_id=<n>``; ``read_latest_table``
@@ -375,13 +368,9 @@ def merge_latest(batch: DataFrame, batch_id: int, target: str, key: str, order:
     stored = [key, *columns, "_deleted"]
     schema = StructType(list(struct_of([key, *columns]).fields) + [StructField("_deleted", BooleanType())])
     latest = latest_records(batch, key, order, columns).withColumn("_deleted", ~has_value(value_fields))
-    earlier = [
-        name for name in list_folders(spark, target)
-        if int(name.split("=", 1)[1]) < batch_id and path_exists(spark, f"{target}/{name}/_SUCCESS")
-    ]
+    earlier = newest_version(spark, target, batch_id)
     if earlier:
-        previous_name = max(earlier, key=lambda name: int(name.split("=", 1)[1]))
-        previous = spark.read.schema(schema).parquet(f"{target}/{previous_name}")
+        previous = spark.read.schema(schema).parquet(earlier)
     else:
         previous = spark.createDataFrame([], schema)
     # Both sides carry the ordering columns; the later record of a key wins.
@@ -390,21 +379,21 @@ def merge_latest(batch: DataFrame, batch_id: int, target: str, key: str, order:
     merged = both.groupBy(key).agg(F.max_by(F.struct(*[F.col(c) for c in stored if c != key]), rank).alias("_r"))
     # Deleted keys stay as markers, so an older record arriving later cannot revive them.
     merged.select(key, "_r.*").write.mode("overwrite").parquet(f"{target}/{BATCH}={batch_id}")
+    mark_complete(spark, f"{target}/{BATCH}={batch_id}")
 
 
 def read_keyed_table(spark: SparkSession, target: str, key: str, columns: list[str]) -> DataFrame:
     """The newest version of a table kept by ``merge_latest``, without deleted keys."""
     schema = StructType(list(struct_of([key, *columns]).fields) + [StructField("_deleted", BooleanType())])
-    done = [name for name in list_folders(spark, target) if path_exists(spark, f"{target}/{name}/_SUCCESS")]
-    if not done:
+    latest = newest_version(spark, target)
+    if latest is None:
         return spark.createDataFrame([], struct_of([key, *columns]))
-    latest = max(done, key=lambda name: int(name.split("=", 1)[1]))
-    return spark.read.schema(schema).parquet(f"{target}/{latest}").where(~F.col("_deleted")).select(key, *columns)
+    return spark.read.schema(schema).parquet(latest).where(~F.col("_deleted")).select(key, *columns)
 
 
 def start_client_table(clients: DataFrame, target: str, checkpoint: str,
                        trigger: dict[str, Any] | None = None,
-                       delay: str = DEFAULT_ARRIVAL_DELAY) -> StreamingQuery:
+                       delay: str | None = DEFAULT_ARRIVAL_DELAY) -> StreamingQuery:
     """Keep the client table (each client's latest record) current from the client stream.
 
     See ``merge_latest``; ``read_keyed_table`` reads the newest version.
@@ -459,7 +448,7 @@ def _flag_changes(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState)
 
 def start_vip_status_changes(clients: DataFrame, out: str, checkpoint: str,
                              trigger: dict[str, Any] | None = None,
-                             delay: str = DEFAULT_ARRIVAL_DELAY) -> StreamingQuery:
+                             delay: str | None = DEFAULT_ARRIVAL_DELAY) -> StreamingQuery:
     """Append the client records whose VIP flag differs from the client's previous known flag.
 
     The state is one flag per client.  Within a micro-batch a client's records
@@ -480,7 +469,7 @@ def start_vip_status_changes(clients: DataFrame, out: str, checkpoint: str,
 
 def start_frame_router(frames: DataFrame, registry: dict[int, RegisteredSchema], out: str, checkpoint: str,
                        trigger: dict[str, Any] | None = None,
-                       delay: str = DEFAULT_ARRIVAL_DELAY) -> StreamingQuery:
+                       delay: str | None = DEFAULT_ARRIVAL_DELAY) -> StreamingQuery:
     """Decode a stream of raw topic records and write every route per micro-batch.
 
     Rows land in ``out/batch_id=<n>/route=<record name|Count|quarantine>``,
@@ -498,7 +487,7 @@ def start_frame_router(frames: DataFrame, registry: dict[int, RegisteredSchema],
 # --- deployed forms: bytes in, bytes out ------------------------------------------
 
 def _decoded_topic(frames: DataFrame, registry: dict[int, RegisteredSchema], topic: str,
-                   delay: str) -> tuple[DataFrame, RegisteredSchema]:
+                   delay: str | None) -> tuple[DataFrame, RegisteredSchema]:
     entry = schema_for(registry, subject=f"{topic}-value")
     distinct = distinct_arrivals(frames.where(F.col("topic") == topic).withColumnRenamed("key", "raw_key")
                                  .withColumn("key", F.col("raw_key")),
@@ -516,7 +505,7 @@ def _write_outputs(out: str):
 
 def start_vip_clients_topic(frames: DataFrame, registry: dict[int, RegisteredSchema], out: str, checkpoint: str,
                             trigger: dict[str, Any] | None = None,
-                            delay: str = DEFAULT_ARRIVAL_DELAY) -> StreamingQuery:
+                            delay: str | None = DEFAULT_ARRIVAL_DELAY) -> StreamingQuery:
     """The VIP filter on topic bytes: VIP records re-encoded, undecodable records quarantined.
 
     Each micro-batch writes ``out/batch_id=<n>/output=<vip|quarantine>`` with
@@ -535,7 +524,7 @@ def start_vip_clients_topic(frames: DataFrame, registry: dict[int, RegisteredSch
 
 def start_sale_enrichment_topic(frames: DataFrame, registry: dict[int, RegisteredSchema], stores: DataFrame,
                                 out: str, checkpoint: str, trigger: dict[str, Any] | None = None,
-                                delay: str = DEFAULT_ARRIVAL_DELAY) -> StreamingQuery:
+                                delay: str | None = DEFAULT_ARRIVAL_DELAY) -> StreamingQuery:
     """The sale enrichment on topic bytes.
 
     Enriched sales are re-encoded as SaleAndStore records; sales from unknown
@@ -589,7 +578,7 @@ def start_discounted_purchases_topic(coupon_frames: DataFrame, purchase_frames:
 
 def start_artist_counts_topic(frames: DataFrame, registry: dict[int, RegisteredSchema], out: str,
                               checkpoint: str, trigger: dict[str, Any] | None = None,
-                              delay: str = DEFAULT_ARRIVAL_DELAY) -> StreamingQuery:
+                              delay: str | None = DEFAULT_ARRIVAL_DELAY) -> StreamingQuery:
     """The song count on topic bytes: one count-topic record (artist key, 8-byte count) per song.
 
     Undecodable records are not counted; ``start_frame_router`` quarantines them.

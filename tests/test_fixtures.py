@@ -20,7 +20,7 @@ from eventide.operators import (
 from eventide.plans import coupons, enrichment, songs, vip
 from eventide.schemas import TABLE_SCHEMAS, struct_of
 
-T = 1704067200000
+T = 1772409600000
 UTC = dt.timezone.utc
 
 
@@ -35,17 +35,17 @@ def feed(spark, name, rows):
 def test_vip_filter_keeps_vips_unchanged(spark):
     # Clients made up for the test.
     clients = feed(spark, "client_feed", [
-        ("a", "alberto", 39, True, 0, 1, ts(1)),
-        ("b", "fran", 35, False, 0, 2, ts(2)),
-        ("c", "maria", 37, True, 0, 3, ts(3)),
-        ("c", "maria", 37, True, 0, 3, ts(3)),   # repeated delivery
+        ("a", "ida", 52, True, 0, 1, ts(1)),
+        ("b", "olek", 28, False, 0, 2, ts(2)),
+        ("c", "noor", 61, True, 0, 3, ts(3)),
+        ("c", "noor", 61, True, 0, 3, ts(3)),   # repeated delivery
         (None, None, None, None, 0, 4, ts(4)),  # tombstone
         (None, " X ", 999, True, 1, 1, ts(5)),  # null key, odd values pass as stored
     ])
     got = sorted((tuple(r) for r in vip.keep_vip(clients).collect()), key=lambda r: (r[4], r[5]))
     assert got == [
-        ("a", "alberto", 39, True, 0, 1),
-        ("c", "maria", 37, True, 0, 3),
+        ("a", "ida", 52, True, 0, 1),
+        ("c", "noor", 61, True, 0, 3),
         (None, " X ", 999, True, 1, 1),
     ]
 
@@ -56,19 +56,19 @@ def _stores(spark, rows):
 
 def test_enrichment_routes_every_sale_once(spark):
     # Stores and sales made up for the test.
-    stores = enrichment.store_side(_stores(spark, [(1234, "C/ Narvaez, 78", "Madrid"), (5678, "C/ Pradillo, 33", "Madrid")]))
+    stores = enrichment.store_side(_stores(spark, [(17, "4 Quay Street", "Leeds"), (23, "9 Mill Lane", "Leeds")]))
     sales = feed(spark, "sale_feed", [
-        ("a", 1250.85, "Jurassic Park T-shirt", 1234, 0, 1, ts(1)),
-        ("a", 3434.85, "Hat", 6666, 0, 2, ts(2)),
+        ("a", 89.95, "Rain jacket", 17, 0, 1, ts(1)),
+        ("a", 42.5, "Scarf", 99, 0, 2, ts(2)),
         ("b", 1.0, "Cap", None, 0, 3, ts(3)),
         (None, None, None, None, 0, 4, ts(4)),
     ])
     routed = enrichment.route_sales(sales, stores)
     enriched = [tuple(r) for r in enrichment.enriched_rows(routed).collect()]
     rejected = sorted((tuple(r) for r in enrichment.rejected_rows(routed).collect()), key=lambda r: r[5])
-    assert enriched == [("a", pytest.approx(1250.85, rel=1e-7), "Jurassic Park T-shirt", "C/ Narvaez, 78", "Madrid", 0, 1)]
+    assert enriched == [("a", pytest.approx(89.95, rel=1e-7), "Rain jacket", "4 Quay Street", "Leeds", 0, 1)]
     assert [r[5] for r in rejected] == [2, 3, 4]
-    assert rejected[0][:4] == ("a", pytest.approx(3434.85, rel=1e-7), "Hat", 6666)
+    assert rejected[0][:4] == ("a", pytest.approx(42.5, rel=1e-7), "Scarf", 99)
 
 
 def test_enrichment_rejects_duplicate_lookup_keys(spark):
@@ -103,18 +103,18 @@ def _coupon(key, t, product, discount, offset):
     return (key, t, product, discount, 0, offset, ts(offset))
 
 
-def _purchase(key, t, product, amount, offset, description="Glass"):
+def _purchase(key, t, product, amount, offset, description="Mug"):
     return (key, t, product, description, amount, 0, offset, ts(offset))
 
 
 def test_coupon_join_hit_and_miss(spark):
-    c = feed(spark, "coupon_feed", [_coupon("c1", T, "1234", 10.0, 1), _coupon("c2", T, "5678", 10.0, 2)])
+    c = feed(spark, "coupon_feed", [_coupon("c1", T, "71", 10.0, 1), _coupon("c2", T, "72", 10.0, 2)])
     p = feed(spark, "purchase_feed", [
-        _purchase("p1", T + 180000, "1234", 25.0, 1, "Red Glass"),
-        _purchase("p2", T + 480000, "5678", 25.0, 2, "White Glass"),
+        _purchase("p1", T + 150000, "71", 40.0, 1, "Blue mug"),
+        _purchase("p2", T + 510000, "72", 40.0, 2, "Green mug"),
     ])
     got = [tuple(r) for r in coupons.discount_pairs(c, p).collect()]
-    assert got == [("1234", T + 180000, "1234", "Red Glass", 22.5)]
+    assert got == [("71", T + 150000, "71", "Blue mug", 36.0)]
 
 
 def test_coupon_window_edges_both_readings(spark):
@@ -172,26 +172,26 @@ def _songs(spark, rows):
 
 
 FIVE_SONGS = [
-    ("Closer", "Nine Inch Nails", 0, 1, 1),
-    ("Heresy", "Nine Inch Nails", 0, 2, 2),
-    ("Wide Awake", "Audioslave", 0, 3, 3),
-    ("Wish", "Nine Inch Nails", 0, 4, 4),
-    ("Until we fall", "Audioslave", 0, 5, 5),
+    ("Low Tide", "Tin Owls", 0, 1, 1),
+    ("Paper Moon", "Tin Owls", 0, 2, 2),
+    ("North Road", "Amber Harbour", 0, 3, 3),
+    ("Ember", "Tin Owls", 0, 4, 4),
+    ("Slow Rain", "Amber Harbour", 0, 5, 5),
 ]
 
 
 def test_five_songs_changelog_and_table(spark):
-    songs_df = _songs(spark, FIVE_SONGS + [("Wish", "Nine Inch Nails", 0, 4, 4)])  # one repeated delivery
+    songs_df = _songs(spark, FIVE_SONGS + [("Ember", "Tin Owls", 0, 4, 4)])  # one repeated delivery
     log = sorted((r["offset"], r["artist"], r["count"]) for r in songs.artist_changelog(songs_df).collect())
-    assert log == [(1, "Nine Inch Nails", 1), (2, "Nine Inch Nails", 2), (3, "Audioslave", 1),
-                   (4, "Nine Inch Nails", 3), (5, "Audioslave", 2)]
+    assert log == [(1, "Tin Owls", 1), (2, "Tin Owls", 2), (3, "Amber Harbour", 1),
+                   (4, "Tin Owls", 3), (5, "Amber Harbour", 2)]
     table = sorted(tuple(r) for r in songs.artist_counts(songs_df).collect())
-    assert table == [("Audioslave", 2), ("Nine Inch Nails", 3)]
+    assert table == [("Amber Harbour", 2), ("Tin Owls", 3)]
 
 
 def test_counts_skip_null_keys_and_keep_case(spark):
-    songs_df = _songs(spark, [("x", "Audioslave", 0, 1, 1), ("y", "audioslave", 0, 2, 2), ("z", None, 0, 3, 3)])
-    assert sorted(tuple(r) for r in songs.artist_counts(songs_df).collect()) == [("Audioslave", 1), ("audioslave", 1)]
+    songs_df = _songs(spark, [("x", "Amber Harbour", 0, 1, 1), ("y", "amber harbour", 0, 2, 2), ("z", None, 0, 3, 3)])
+    assert sorted(tuple(r) for r in songs.artist_counts(songs_df).collect()) == [("Amber Harbour", 1), ("amber harbour", 1)]
 
 
 def test_running_count_equals_row_number(spark):
@@ -232,9 +232,9 @@ def test_client_frame_bytes():
         '{"type":"record","name":"Client","fields":[{"name":"name","type":"string"},'
         '{"name":"age","type":"int"},{"name":"vip","type":"boolean"}]}'
     )
-    framed = frame_header(1) + encode_body(["fran", 35, False], fields)
-    assert framed.hex() == "00" + "00000001" + "08" + "6672616e" + "46" + "00"
-    assert decode_body(framed, 5, fields) == ["fran", 35, False]
+    framed = frame_header(1) + encode_body(["olek", 28, False], fields)
+    assert framed.hex() == "00" + "00000001" + "08" + "6f6c656b" + "38" + "00"
+    assert decode_body(framed, 5, fields) == ["olek", 28, False]
 
 
 def test_count_value_bytes(spark):

@@ -36,8 +36,8 @@ def test_changelog_continues_after_restart(spark, scratch):
         _append(_songs(spark, part), src)
         _run(streaming.start_artist_count_changelog(read_feed_stream(spark, src, schema), out, ck))
     log = sorted((r["offset"], r["artist"], r["count"]) for r in read_topic(spark, out).collect())
-    assert log == [(1, "Nine Inch Nails", 1), (2, "Nine Inch Nails", 2), (3, "Audioslave", 1),
-                   (4, "Nine Inch Nails", 3), (5, "Audioslave", 2)]
+    assert log == [(1, "Tin Owls", 1), (2, "Tin Owls", 2), (3, "Amber Harbour", 1),
+                   (4, "Tin Owls", 3), (5, "Amber Harbour", 2)]
 
 
 def _replay(spark, table, data_dir, folder, start, slices=3):
@@ -167,7 +167,7 @@ def test_update_mode_merges_updates_per_micro_batch(spark, scratch):
     for r in spark.read.parquet(out).collect():
         by_batch.setdefault(r["batch_id"], []).append((r["artist"], r["count"]))
     updates = [sorted(rows) for _, rows in sorted(by_batch.items()) if rows]
-    assert updates == [[("Audioslave", 1), ("Nine Inch Nails", 2)], [("Audioslave", 2), ("Nine Inch Nails", 3)]]
+    assert updates == [[("Amber Harbour", 1), ("Tin Owls", 2)], [("Amber Harbour", 2), ("Tin Owls", 3)]]
 
 
 def test_client_table_stream_equals_batch_and_retries_are_no_ops(spark, scratch):
@@ -212,8 +212,8 @@ def test_table_changelog_continues_after_restart_and_retry(spark, scratch):
         _run(streaming.start_artist_count_changelog(read_feed_stream(spark, src, schema), out, ck, state="table"))
     log = sorted((r["offset"], r["artist"], r["count"])
                  for r in streaming.read_batch_table(spark, f"{out}/updates", songs.CHANGELOG_COLUMNS).collect())
-    assert log == [(1, "Nine Inch Nails", 1), (2, "Nine Inch Nails", 2), (3, "Audioslave", 1),
-                   (4, "Nine Inch Nails", 3), (5, "Audioslave", 2)]
+    assert log == [(1, "Tin Owls", 1), (2, "Tin Owls", 2), (3, "Amber Harbour", 1),
+                   (4, "Tin Owls", 3), (5, "Amber Harbour", 2)]
 
 
 def test_table_changelog_retried_batch_is_a_no_op(spark, scratch):
@@ -226,7 +226,7 @@ def test_table_changelog_retried_batch_is_a_no_op(spark, scratch):
     log = sorted((r["offset"], r["count"]) for r in streaming.read_batch_table(spark, out, songs.CHANGELOG_COLUMNS).collect())
     assert log == [(1, 1), (2, 2), (3, 1), (4, 3), (5, 2)]
     table = sorted(tuple(r) for r in streaming.read_latest_table(spark, counts, ["artist", "count"]).collect())
-    assert table == [("Audioslave", 2), ("Nine Inch Nails", 3)]
+    assert table == [("Amber Harbour", 2), ("Tin Owls", 3)]
 
 
 def test_changelog_over_several_micro_batches_in_one_run(spark, scratch):
@@ -255,3 +255,41 @@ def test_vip_status_changes_stream_equals_batch(spark, scratch):
     got = read_topic(spark, f"{scratch}/out")
     assert rows_of_spark(got.select(*vip.vip_status_changes(spark, data_dir).columns)) == \
         rows_of_spark(vip.vip_status_changes(spark, data_dir))
+
+
+def test_a_lagging_partition_loses_no_record(spark, scratch):
+    src, out, ck = f"{scratch}/src", f"{scratch}/out", f"{scratch}/ck"
+    ahead = dt.datetime(2026, 3, 2, 12, tzinfo=UTC)
+    behind = ahead - dt.timedelta(hours=5)
+    # Clients made up for the test: partition 1 is read hours after partition 0, and one record comes twice.
+    for row in [("a", "ida", 52, True, 0, 1, ahead), ("b", "noor", 61, True, 1, 1, behind), ("b", "noor", 61, True, 1, 1, behind)]:
+        _append(feed(spark, "client_feed", [row]), src)
+        _run(streaming.start_vip_clients(read_feed_stream(spark, src, TABLE_SCHEMAS["client_feed"]), out, ck))
+    assert sorted(r["key"] for r in read_topic(spark, out, struct_of(vip.VIP_COLUMNS)).collect()) == ["a", "b"]
+
+
+def test_a_pair_exactly_one_day_late_is_joined(spark, scratch):
+    day = 86_400_000
+    folders = {t: f"{scratch}/{t}" for t in ("coupon_feed", "purchase_feed")}
+    steps = [(_coupon("on-time", T + day, "9", 10.0, 1), _purchase("on-time", T + day, "9", 10.0, 1)),
+             (_coupon("late", T, "71", 10.0, 2), _purchase("late", T, "71", 40.0, 2))]
+    for coupon, purchase in steps:
+        _append(feed(spark, "coupon_feed", [coupon]), folders["coupon_feed"])
+        _append(feed(spark, "purchase_feed", [purchase]), folders["purchase_feed"])
+        streams = [read_feed_stream(spark, f, TABLE_SCHEMAS[t]) for t, f in folders.items()]
+        _run(streaming.start_discounted_purchases(*streams, f"{scratch}/out", f"{scratch}/ck"))
+    rows = read_topic(spark, f"{scratch}/out", struct_of(coupons.PURCHASE_COLUMNS)).collect()
+    assert sorted(r["productid"] for r in rows) == ["71", "9"]
+
+
+def test_counts_continue_without_hadoop_success_markers(spark, scratch):
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    conf.set("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    try:
+        batch = spark.createDataFrame([("a",), ("a",), ("b",)], "artist STRING")
+        for batch_id in (0, 1, 1):  # the second micro-batch is retried
+            streaming.jobs.merge_counts(batch, batch_id, f"{scratch}/counts")
+        table = streaming.read_latest_table(spark, f"{scratch}/counts", ["artist", "count"])
+        assert sorted(tuple(r) for r in table.collect()) == [("a", 4), ("b", 2)]
+    finally:
+        conf.unset("mapreduce.fileoutputcommitter.marksuccessfuljobs")
