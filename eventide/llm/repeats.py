@@ -18,11 +18,11 @@ from pyspark.sql import functions as F
 from .text import row_key, table
 
 #: Text that one task searches at once.
-CHUNK_BYTES = 6 << 20
+CHUNK_BYTES = 4 << 20
 #: Groups of anchors for each chunk of text.
 PARTS_PER_CHUNK = 6
 ANCHOR = 32
-BLOCK = 1 << 20
+BLOCK = 1 << 18
 BYTE_HASHES = np.random.default_rng(11).integers(0, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 BASE = 0x9E3779B97F4A7C15
 MASK = (1 << 64) - 1
