@@ -9,6 +9,8 @@ bucket refinement as in the building of a suffix array.
 
 from __future__ import annotations
 
+import zlib
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -22,6 +24,10 @@ CHUNK_BYTES = 4 << 20
 #: Groups of anchors for each chunk of text.
 PARTS_PER_CHUNK = 6
 ANCHOR = 32
+#: An anchor in more chunks than this is common; its strings are dealt out by more of their text.
+COMMON_CHUNKS = 8
+#: Strings of a common anchor are handled in bands of so many starts.
+BAND = 23
 BLOCK = 1 << 18
 BYTE_HASHES = np.random.default_rng(11).integers(0, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 BASE = 0x9E3779B97F4A7C15
@@ -45,13 +51,13 @@ def gram_hashes(data: np.ndarray, width: int) -> np.ndarray:
         size *= 2
 
 
-def anchor_runs(data: np.ndarray, ends: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Runs of string starts with one anchor: (first start, last start, anchor hash).
+def anchor_runs(data: np.ndarray, ends: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Runs of string starts with one anchor: (first start, last start, anchor's place, its hash).
 
     ``data`` has texts end to end and ``ends`` where each one ends; strings don't
     reach over an end.
     """
-    firsts, lasts, hashes = [], [], []
+    firsts, lasts, places, hashes = [], [], [], []
     span = length - ANCHOR + 1
     for at in range(0, len(data) - length + 1, BLOCK):
         grams = gram_hashes(data[at : at + BLOCK + length - 1], ANCHOR)
@@ -72,10 +78,11 @@ def anchor_runs(data: np.ndarray, ends: np.ndarray, length: int) -> tuple[np.nda
             new = np.flatnonzero(np.r_[True, (place[1:] != place[:-1]) | (text[1:] != text[:-1])])
             firsts.append(start[new])
             lasts.append(start[np.append(new[1:], len(start)) - 1])
+            places.append(at + place[new])
             hashes.append(grams[place[new]])
     if not firsts:
-        return np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.uint64)
-    return np.concatenate(firsts), np.concatenate(lasts), np.concatenate(hashes)
+        return np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.uint64)
+    return np.concatenate(firsts), np.concatenate(lasts), np.concatenate(places), np.concatenate(hashes)
 
 
 def repeated_strings(data: np.ndarray, sizes: np.ndarray, length: int) -> np.ndarray:
@@ -124,7 +131,7 @@ def _list_anchors(parts: int, length: int):
     """Each chunk's distinct anchors by part, and which of them it has more than once."""
     def listed(docs: pa.Table) -> pa.Table:
         chunk = Chunk(docs)
-        hashes, counts = np.unique(anchor_runs(chunk.data, chunk.ends, length)[2], return_counts=True)
+        hashes, counts = np.unique(anchor_runs(chunk.data, chunk.ends, length)[3], return_counts=True)
         edges = _part_edges(hashes, parts)
         rows = [(p, a, b) for p, (a, b) in enumerate(zip(edges[:-1], edges[1:], strict=True)) if a < b]
         return pa.table({
@@ -138,16 +145,15 @@ def _list_anchors(parts: int, length: int):
 
 
 def _find_shared(rows: pa.Table) -> pa.Table:
-    """Tells each chunk which of its anchors occur more than once in the corpus."""
+    """Tells each chunk which of its anchors occur once (0), more often (1) or in many chunks (2)."""
     hashes = [np.ascontiguousarray(np.frombuffer(h, np.uint8).reshape(8, -1).T).view(np.uint64).ravel() for h in rows["hashes"].to_pylist()]
     often = [np.unpackbits(np.frombuffer(o, np.uint8), count=len(h)) for o, h in zip(rows["often"].to_pylist(), hashes, strict=True)]
     _, place, counts = np.unique(np.concatenate(hashes), return_inverse=True, return_counts=True)
-    shared = (counts[place] > 1) | (np.concatenate(often) > 0)
+    shared = ((counts[place] > 1) | (np.concatenate(often) > 0)).astype(np.uint8) + (counts[place] > COMMON_CHUNKS)
     answers = np.split(shared, np.cumsum([len(h) for h in hashes])[:-1])
     return pa.table({
         "chunk": rows["chunk"], "part": rows["part"],
-        "size": pa.array([len(a) for a in answers], pa.int32()),
-        "shared": pa.array([np.packbits(a).tobytes() for a in answers], pa.binary()),
+        "shared": pa.array([a.astype(np.uint8).tobytes() for a in answers], pa.binary()),
     })
 
 
@@ -162,21 +168,31 @@ def _cut_pieces(parts: int, length: int):
     """
     def cut(docs: pa.Table, answers: pa.Table) -> pa.Table:
         chunk = Chunk(docs)
-        first, last, hashes = anchor_runs(chunk.data, chunk.ends, length)
+        first, last, place, hashes = anchor_runs(chunk.data, chunk.ends, length)
         answers = answers.sort_by("part")
-        shared = [
-            np.unpackbits(np.frombuffer(s, np.uint8), count=n)
-            for s, n in zip(answers["shared"].to_pylist(), answers["size"].to_pylist(), strict=True)
-        ]
-        distinct, place = np.unique(hashes, return_inverse=True)
-        busy = np.flatnonzero(np.concatenate(shared)[place]) if shared else np.empty(0, np.int64)
-        owner = ((hashes[busy] >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
-        doc = np.searchsorted(chunk.ends, first[busy], side="right")
-        begins = first[busy] - (chunk.ends - chunk.sizes)[doc]
+        shared = np.frombuffer(b"".join(answers["shared"].to_pylist()), np.uint8)[np.unique(hashes, return_inverse=True)[1]]
+        owner = ((hashes >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
+        # A common anchor would gather too much in one part.  All strings that start in one band before it
+        # share the bytes from the band's end on, and those decide where they go.
+        common = shared == 2
+        low, high, to = [first[shared == 1]], [last[shared == 1]], [owner[shared == 1]]
+        for end in range(0, length - ANCHOR + 1, BAND):
+            core = place[common] - end
+            a, b = np.maximum(first[common], core - BAND + 1), np.minimum(last[common], core)
+            some = a <= b
+            size = length - BAND + 1
+            to.append(np.array([zlib.crc32(chunk.bytes[c : c + size]) * parts >> 32 for c in core[some].tolist()], np.int64))
+            low.append(a[some])
+            high.append(b[some])
+        first, last, owner = np.concatenate(low), np.concatenate(high), np.concatenate(to)
+        order = np.argsort(first, kind="stable")
+        first, last, owner = first[order], last[order], owner[order]
+        doc = np.searchsorted(chunk.ends, first, side="right")
+        begins = first - (chunk.ends - chunk.sizes)[doc]
         number = chunk.docs["chunk"][0].as_py()
         seen: set[bytes] = set()
         data, part = [], []
-        for low, high, to in zip(first[busy].tolist(), (last[busy] + length).tolist(), owner.tolist(), strict=True):
+        for low, high, to in zip(first.tolist(), (last + length).tolist(), owner.tolist(), strict=True):
             piece = chunk.bytes[low:high]
             new = piece not in seen
             seen.add(piece)
@@ -187,7 +203,7 @@ def _cut_pieces(parts: int, length: int):
             "doc_id": chunk.docs["doc_id"].take(pa.array(doc)).combine_chunks() if len(doc) else pa.array([], pa.int64()),
             "key": chunk.docs["key"].take(pa.array(doc)).combine_chunks() if len(doc) else pa.array([], pa.int64()),
             "doc": pa.array(doc, pa.int32()), "start": pa.array(begins, pa.int64()),
-            "size": pa.array(last[busy] - first[busy] + length, pa.int32()), "data": pa.array(data, pa.binary()),
+            "size": pa.array(last - first + length, pa.int32()), "data": pa.array(data, pa.binary()),
         })
 
     return cut
@@ -265,7 +281,7 @@ def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
     texts = docs.select("doc_id", "text", key.alias("key"), F.pmod(key, F.lit(chunks)).cast("int").alias("chunk"))
     shared = (
         texts.groupBy("chunk").applyInArrow(_list_anchors(parts, length), "part int, chunk int, hashes binary, often binary")
-        .groupBy("part").applyInArrow(_find_shared, "chunk int, part int, size int, shared binary")
+        .groupBy("part").applyInArrow(_find_shared, "chunk int, part int, shared binary")
     )
     ranges = (
         texts.groupBy("chunk").cogroup(shared.groupBy("chunk")).applyInArrow(_cut_pieces(parts, length), PIECES)
