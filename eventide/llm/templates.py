@@ -12,7 +12,8 @@ FIELD = "<*>"
 
 def _masked(line: Column) -> Column:
     """The words of a line, those with a digit replaced by a field."""
-    return F.transform(words(line), lambda word: F.when(word.rlike("[0-9]"), FIELD).otherwise(word))
+    masked = F.transform(words(line), lambda word: F.when(word.rlike("[0-9]"), FIELD).otherwise(word))
+    return F.when(line.rlike("[0-9]"), masked).otherwise(words(line))
 
 
 def line_templates(docs: DataFrame, min_docs: int, depth: int, min_constant: float) -> DataFrame:
