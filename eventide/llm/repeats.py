@@ -79,7 +79,8 @@ def anchor_runs(data: np.ndarray, ends: np.ndarray, length: int) -> tuple[np.nda
             firsts.append(start[new])
             lasts.append(start[np.append(new[1:], len(start)) - 1])
             places.append(at + place[new])
-            hashes.append(grams[place[new]])
+            # Least hashes are all small; mixed again, they fall evenly into ranges.
+            hashes.append(grams[place[new]] * np.uint64(BASE))
     if not firsts:
         return np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.uint64)
     return np.concatenate(firsts), np.concatenate(lasts), np.concatenate(places), np.concatenate(hashes)
