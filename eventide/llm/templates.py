@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .text import restore_row, row_key, saved, table, with_row, words
+from .text import WORD, restore_row, row_key, saved, table, with_row, words
 
 FIELD = "<*>"
 
@@ -20,7 +20,8 @@ def line_templates(docs: DataFrame, min_docs: int, depth: int, min_constant: flo
     """One row (doc, at, template, first_doc) for each line that follows a recurring template."""
     key = row_key(F.col("doc_id"), F.col("text"))
     lines = docs.select("doc_id", key.alias("doc"), F.posexplode(F.split("text", "\n", -1)).alias("at", "line"))
-    lines = lines.select("doc_id", "doc", "at", _masked(F.col("line")).alias("words")).where(F.size("words") > 0)
+    # A filter on the words themselves would split every line twice.
+    lines = lines.where(F.col("line").rlike(WORD)).select("doc_id", "doc", "at", _masked(F.col("line")).alias("words"))
     leaf = F.xxhash64(F.size("words"), F.slice("words", 1, depth))
     # From here on a line is the hash of its words, and equal lines are worked on once.
     hashed = lines.select("*", leaf.alias("leaf"), F.xxhash64("words").alias("line"))
