@@ -171,8 +171,9 @@ def _classifier(registry: dict[int, RegisteredSchema], count_topic: str, out_fie
                 if entry is None:
                     mark(rows, _UNKNOWN_SCHEMA)
                     continue
-                own = pc.fill_null(pc.equal(topic, entry.subject[: -len(SUBJECT_SUFFIX)]), False)
-                mark(rows & ~own.to_numpy(zero_copy_only=False), _WRONG_SCHEMA)
+                own = pc.fill_null(pc.equal(topic, entry.subject.removesuffix(SUBJECT_SUFFIX)), False)
+                of_values = entry.subject.endswith(SUBJECT_SUFFIX)
+                mark(rows & ~(own.to_numpy(zero_copy_only=False) & of_values), _WRONG_SCHEMA)
                 rows &= code == 0
                 if entry.fields is None:
                     mark(rows, _BAD_BODY)

@@ -103,8 +103,12 @@ def purchases_without_coupon(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def coupon_redemptions_per_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """Discounted purchase rows per product id; a purchase with two coupons counts twice."""
-    pairs = discount_pairs(read_feed(spark, data_dir, "coupon_feed"), read_feed(spark, data_dir, "purchase_feed"))
-    return pairs.groupBy("productid").agg(F.count(F.lit(1)).alias("count"))
+    # Only keys, times and record ids take part; descriptions and amounts are never read.
+    coupons = keyed_coupons(read_feed(spark, data_dir, "coupon_feed")).drop("c_discount")
+    purchases = keyed_purchases(read_feed(spark, data_dir, "purchase_feed")).select(
+        "p_key", "p_time", "p_partition", "p_offset")
+    pairs = interval_join(coupons, purchases, "c_key", "p_key", "c_time", "p_time", WINDOW_MS, WINDOW_MS, distinct=True)
+    return pairs.groupBy(F.col("p_key").alias("productid")).agg(F.count(F.lit(1)).alias("count"))
 
 
 # What the coupon jobs return, in DuckDB SQL over the topic dumps (used by tests).

@@ -183,8 +183,11 @@ def ingest_all(spark: SparkSession, data_dir: str, out: str | None = None) -> tu
 
 def bad_frames(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records that cannot be decoded as their topic's record type, with the reason."""
-    out, schema = ingest_all(spark, data_dir)
-    return decoded_rows(spark, out, schema, QUARANTINE).select("topic", "partition", "offset", "reason")
+    decoded = decode_frames(frames_of(spark, data_dir), registry_of(spark, data_dir))
+    columns = ["topic", "partition", "offset", "reason"]
+    out = run_folder(spark, "bad-frames")
+    write_topic(decoded.where(F.col("route") == QUARANTINE).select(*columns), out)
+    return read_topic(spark, out, struct_of(columns))
 
 
 def route_frames_by_schema(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,8 +9,9 @@ values carry a field called ``timestamp``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 RAW_COLUMNS = ["topic", "partition", "offset", "key", "value", "record_time"]
 
@@ -47,7 +48,23 @@ def read_kafka_stream(spark: SparkSession, servers: str, topics: list[str], star
     return _raw(reader.load())
 
 
-def write_kafka(records: DataFrame, servers: str, topic: str) -> None:
-    """Append ``key``/``value`` byte rows to a topic (at least once)."""
-    (records.select("key", "value").write.format("kafka")
-     .option("kafka.bootstrap.servers", servers).option("topic", topic).save())
+def topic_rows(records: DataFrame, topic: str | Column) -> DataFrame:
+    """``topic``, ``key`` and ``value`` rows, as Kafka's sink takes them.
+
+    ``topic`` is a name, or a column that picks the topic of each row, so that
+    one pass can feed several topics.
+    """
+    name = F.lit(topic) if isinstance(topic, str) else topic
+    return records.select(name.alias("topic"), F.col("key").cast("binary"), F.col("value").cast("binary"))
+
+
+def write_kafka(records: DataFrame, servers: str, topic: str | Column) -> None:
+    """Append ``key``/``value`` byte rows to one topic or several (at least once)."""
+    topic_rows(records, topic).write.format("kafka").option("kafka.bootstrap.servers", servers).save()
+
+
+def start_kafka_sink(records: DataFrame, servers: str, topic: str | Column, checkpoint: str,
+                     trigger: dict | None = None) -> StreamingQuery:
+    """Keep appending a stream of ``key``/``value`` byte rows to one topic or several (at least once)."""
+    writer = topic_rows(records, topic).writeStream.format("kafka").option("kafka.bootstrap.servers", servers)
+    return writer.option("checkpointLocation", checkpoint).trigger(**(trigger or {"availableNow": True})).start()

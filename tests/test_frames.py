@@ -33,6 +33,16 @@ def _client(name="fran", age=35, vip=False, schema_id=1):
     return frame_header(schema_id) + encode_body([name, age, vip], fields)
 
 
+def test_a_schema_of_keys_is_wrong_for_values(spark):
+    # The subject is as long as a value subject, but names the topic's keys; the frame is made up for the test.
+    rows = [(1, "client-events-value", 1, CLIENT_SCHEMA), (3, "client-events-idkey", 1, CLIENT_SCHEMA)]
+    registry = load_registry(spark.createDataFrame(rows, TABLE_SCHEMAS["schema_registry"]))
+    frames = spark.createDataFrame(
+        [("client-events", 0, i, None, _client(schema_id=i), WHEN) for i in (1, 3)], TABLE_SCHEMAS["raw_frames"]
+    )
+    assert {r.offset: r.reason for r in decode_frames(frames, registry).collect()} == {1: None, 3: "wrong_schema"}
+
+
 def test_reasons_follow_the_order_of_checks(spark):
     # Frames below are made up for the test and damaged on purpose.
     sale = frame_header(2) + encode_body([struct.pack("<f", 1.5), "hat", 7],
