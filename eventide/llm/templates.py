@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 from .text import WORD, restore_row, row_key, saved, table, with_row, words
 
 FIELD = "<*>"
+#: In a line's coarse shape a word stays constant from this share of what the line's other constants reach.
+STEADY = 0.5
+#: A coarse shape is a template if it covers this share of the lines that have its rarest constant.
+COVERED = 0.1
 
 
 def _masked(line: Column) -> Column:
@@ -16,8 +20,30 @@ def _masked(line: Column) -> Column:
     return F.when(line.rlike("[0-9]"), masked).otherwise(words(line))
 
 
+def _with_templates(shaped: DataFrame, min_constant: float, depth: int) -> DataFrame:
+    """One row (line, templates) for each line, from its ``leaf`` and its ``shape`` (place, word, n).
+
+    The first template keeps every constant.  The second, coarse one keeps those
+    that are about as frequent as the constants a template needs, so that frequent
+    values of a field don't split it; ``rarest`` is the count of its rarest constant.
+    """
+    leading = F.size(F.array_compact(F.slice("shape.n", 1, depth)))
+    # The words that lead to the leaf are in all of its lines, so they don't tell what is frequent.
+    needed = F.greatest(F.ceil(F.lit(min_constant) * F.size("shape")).cast("int"), leading + 1)
+    shaped = shaped.withColumn("least", STEADY * F.get(F.sort_array("shape.n", asc=False), needed - 1))
+    fine = F.transform("shape", lambda w: F.struct(w["place"].alias("place"), w["word"].alias("word")))
+    coarse = F.transform(
+        "shape", lambda w: F.struct(w["place"].alias("place"), F.when(w["n"] >= F.col("least"), w["word"]).alias("word"))
+    )
+    rarest = F.array_min(F.filter("shape.n", lambda n: n >= F.col("least")))
+    return shaped.select("line", F.array(
+        F.struct(F.xxhash64(F.lit("fine"), "leaf", fine).alias("template"), F.lit(0).cast("long").alias("rarest")),
+        F.struct(F.when(F.col("least").isNotNull(), F.xxhash64(F.lit("coarse"), "leaf", coarse)).alias("template"), rarest.alias("rarest")),
+    ).alias("templates"))
+
+
 def line_templates(docs: DataFrame, min_docs: int, depth: int, min_constant: float) -> DataFrame:
-    """One row (doc, at, template, first_doc) for each line that follows a recurring template."""
+    """One row (doc, at, template, first_doc) for each line and recurring template that it follows."""
     key = row_key(F.col("doc_id"), F.col("text"))
     lines = docs.select("doc_id", key.alias("doc"), F.posexplode(F.split("text", "\n", -1)).alias("at", "line"))
     # A filter on the words themselves would split every line twice.
@@ -38,23 +64,26 @@ def line_templates(docs: DataFrame, min_docs: int, depth: int, min_constant: flo
     )
     constant = (
         fields.where(F.col("word") != FIELD).groupBy("leaf", "place", "word").agg(F.sum("n_docs").alias("n"))
-        .where(F.col("n") >= min_docs).select("leaf", "place", "word", F.lit(True).alias("constant"))
+        .where(F.col("n") >= min_docs).select("leaf", "place", "word", "n")
     )
     shaped = (
         fields.join(constant, ["leaf", "place", "word"], "left")
         .groupBy("leaf", "line").agg(
-            F.array_sort(F.collect_list(F.struct("place", F.when(F.col("constant"), F.col("word")).alias("word")))).alias("shape"),
-            F.count("constant").alias("n_constant"),
+            F.array_sort(F.collect_list(F.struct("place", F.when(F.col("n").isNotNull(), F.col("word")).alias("word"), "n"))).alias("shape"),
+            F.count("n").alias("n_constant"),
         )
         .where(F.col("n_constant") >= min_constant * F.size("shape"))
-        .select("line", F.xxhash64("leaf", "shape").alias("template"))
     )
-    followed = saved(places.join(shaped, "line").select("doc_id", "doc", "at", "template"), "line-templates")
+    shaped = _with_templates(shaped, min_constant, depth)
+    followed = saved(places.join(shaped, "line").select("doc_id", "doc", "at", "templates"), "line-templates")
+    followed = followed.select("doc_id", "doc", "at", F.inline("templates")).where("template is not null")
     rank = F.struct(F.col("doc_id").isNull(), "doc_id", "doc")
     recurring = (
-        followed.groupBy("template", "doc").agg(F.min(rank).alias("rank"))
-        .groupBy("template").agg(F.count("*").alias("n"), F.min("rank")["doc"].alias("first_doc"))
-        .where(F.col("n") >= min_docs)
+        followed.groupBy("template", "doc").agg(F.min(rank).alias("rank"), F.count("*").alias("n_lines"), F.first("rarest").alias("rarest"))
+        .groupBy("template").agg(
+            F.count("*").alias("n"), F.min("rank")["doc"].alias("first_doc"), F.sum("n_lines").alias("n_lines"), F.first("rarest").alias("rarest")
+        )
+        .where((F.col("n") >= min_docs) & (F.col("n_lines") >= COVERED * F.col("rarest")))
     )
     return followed.join(recurring, "template").select("doc", "at", "template", "first_doc")
 
@@ -72,6 +101,11 @@ def drop_template_lines(docs: DataFrame, min_docs: int = 5, depth: int = 3, min_
     documents have it.  Its lines stay in the first of these documents, by id,
     and go from all others.
 
+    In a large corpus, frequent values of a field reach ``min_docs`` as well.  So
+    each line also has a coarse shape, whose constants are those about as frequent
+    as the words that the template can't do without.  It recurs under the same
+    conditions, if its constants also occur together rather than by chance.
+
     Lines end at ``\\n``; blank lines always stay.  Null texts stay null and have
     no lines.  Rows equal in id and text count as one document and keep the same
     lines; a null id comes last.  An empty table gives an empty result.  Input

@@ -195,6 +195,21 @@ def test_template_lines_stay_once(spark, docs, empty):
     assert templates.drop_template_lines(empty).count() == 0
 
 
+@pytest.mark.parametrize("n", [30, 300, 3000])
+def test_frequent_field_values_do_not_split_a_template(spark, n):
+    # Made-up footers with invented names and towns, between made-up sentences of frequent words.
+    rng = random.Random(n)
+    letters = "abcdefghijklmnopqrst"
+    values = [a + b for a in letters for b in "xy"]
+    rows = []
+    for i in range(n):
+        own = "We saw that " + " ".join(rng.choices(letters, [1 / (k + 1) for k in range(20)], k=9))
+        rows.append((i, f"{own}\nThis page was sent to {rng.choice(values)} in {rng.choice(values)} by our friendly shop team"))
+    cleaned = {r.doc_id: r for r in templates.drop_template_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert cleaned[0].text == rows[0][1]
+    assert all(cleaned[i].text == rows[i][1].split("\n")[0] for i in range(1, n))
+
+
 def test_crc_of_a_shard_row(spark, docs, scratch):
     docs.where("doc_id is not null").write.parquet(f"{scratch}/documents.parquet")
     texts = {r.doc_id: r.text for r in docs.where("doc_id is not null").collect()}
