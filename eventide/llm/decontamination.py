@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from .text import restore_row, row_key, saved, table, with_row, words
 
 #: 1: the word counts, 0: it may differ. Each mask hashes its own word positions.
-MASKS = ("110110111", "111011011")
-#: A test set with more hashed runs than this isn't broadcast but joined by a shuffle.
-BROADCAST_RUNS = 200_000
+#: Wherever two words of 13 differ, one of these masks fits one of the five windows.
+MASKS = ("110110111", "111011011", "111000111", "110101110")
+#: A test set with more hashed windows than this isn't broadcast but joined by a shuffle.
+BROADCAST_WINDOWS = 200_000
 
 
 def _seeds(word_hashes: Sequence[Column], masks: Sequence[str]) -> Column:
@@ -23,21 +24,20 @@ def _seeds(word_hashes: Sequence[Column], masks: Sequence[str]) -> Column:
     ))
 
 
-def _test_runs(tests: DataFrame, masks: Sequence[str], overlap: int) -> DataFrame:
-    """One row (seed, item_id, run, back) for each mask at either end of each run of ``overlap`` words.
+def _test_windows(tests: DataFrame, masks: Sequence[str], overlap: int) -> DataFrame:
+    """One row (seed, item_id, around, lead) for each mask at each window of the test items.
 
-    The hashed window starts ``back`` words after the run.
+    ``around`` has the words of every run of ``overlap`` words that holds the
+    window, which starts ``lead`` words after the first of them.
     """
     span = len(masks[0])
-    runs = tests.where(F.size("words") >= overlap).select("item_id", F.explode(F.transform(
-        F.sequence(F.lit(1), F.size("words") - overlap + 1), lambda start: F.slice("words", start, F.lit(overlap))
-    )).alias("run"))
-    ends = F.array(*(
-        F.struct(F.lit(back).alias("back"), _seeds([F.xxhash64(F.get("run", F.lit(back + k))) for k in range(span)], masks).alias("seeds"))
-        for back in (0, overlap - span)
-    ))
-    ends = runs.select("item_id", "run", F.explode(ends).alias("end"))
-    return ends.select("item_id", "run", "end.back", F.explode("end.seeds").alias("seed")).distinct()
+    slack = overlap - span
+    windows = tests.where(F.size("words") >= overlap).select(
+        "item_id", "words", F.explode(F.sequence(F.lit(0), F.size("words") - span)).alias("at")
+    ).withColumn("lead", F.least("at", F.lit(slack)))
+    around = F.slice("words", F.col("at") - F.col("lead") + 1, F.col("lead") + overlap)
+    seeds = _seeds([F.xxhash64(F.get("words", F.col("at") + k)) for k in range(span)], masks)
+    return windows.select("item_id", around.alias("around"), "lead", F.explode(seeds).alias("seed")).distinct()
 
 
 def _document_seeds(texts: DataFrame, masks: Sequence[str]) -> DataFrame:
@@ -58,9 +58,10 @@ def find_overlaps(
     """One row (doc_id, item_id, n_overlaps, first_word, last_word) for each document and the test item it repeats.
 
     An overlap is a run of ``overlap`` aligned words of document and item, of
-    which at most ``substitutions`` differ, that begins or ends with a window on
-    which one mask agrees.  Letter case is ignored.  Positions
-    count words from 0; ``last_word`` is the last one of the last overlap.
+    which at most ``substitutions`` differ, wherever they stand.  Letter case is
+    ignored.  Positions count words from 0; ``last_word`` is the last one of the
+    last overlap.  The default masks find every overlap of the default length and
+    substitutions; for other values, a mask has to agree on some window of it.
 
     ``docs`` has ``doc_id`` and ``text``, ``tests`` has ``item_id`` and ``text``.
     Texts with fewer words than ``overlap``, and null ones, overlap with nothing.
@@ -68,14 +69,18 @@ def find_overlaps(
     Empty tables give an empty result; further columns are not read.
     """
     split = words(F.lower("text"))
-    runs = saved(_test_runs(tests.select("item_id", split.alias("words")), masks, overlap), "test-runs")
-    if runs.count() <= BROADCAST_RUNS:
-        runs = F.broadcast(runs)
+    windows = saved(_test_windows(tests.select("item_id", split.alias("words")), masks, overlap), "test-windows")
+    if windows.count() <= BROADCAST_WINDOWS:
+        windows = F.broadcast(windows)
+    # The window may stand anywhere in a run, so it stands for one run for each number of words before it.
+    runs = F.transform(F.sequence(F.lit(0), F.least("at", "lead")), lambda back: F.struct(
+        (F.col("at") - back).alias("start"), "item_id", F.slice("around", F.col("lead") - back + 1, F.lit(overlap)).alias("run")
+    ))
     texts = docs.select("doc_id", "text", row_key(F.col("doc_id"), F.col("text")).alias("doc"))
     candidates = (
-        _document_seeds(texts.select("doc", split.alias("words")), masks).join(runs, "seed")
-        .select("doc", (F.col("at") - F.col("back")).alias("start"), "item_id", "run").where("start >= 0")
-        .groupBy("doc").agg(F.collect_set(F.struct("start", "item_id", "run")).alias("candidates"))
+        _document_seeds(texts.select("doc", split.alias("words")), masks).join(windows, "seed")
+        .select("doc", F.explode(runs).alias("candidate")).where(F.size("candidate.run") == overlap)
+        .groupBy("doc").agg(F.collect_set("candidate").alias("candidates"))
     )
 
     def holds(candidate: Column) -> Column:

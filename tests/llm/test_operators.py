@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import math
 import os
 import random
@@ -101,6 +102,21 @@ def test_passages_are_found_with_changed_words(spark, docs, rows, empty):
     assert decontamination.find_overlaps(docs, tests.limit(0)).count() == 0
 
 
+def test_two_changed_words_anywhere_in_a_short_passage(spark):
+    # Made-up passages of 13 words in other words, with every choice of one, two or three changed words.
+    passage = [f"p{i}" for i in range(13)]
+    changes = [c for n in (1, 2, 3) for c in itertools.combinations(range(13), n)]
+    texts = [" ".join(["before", *("changed" if i in c else w for i, w in enumerate(passage)), "after"]) for c in changes]
+    # Every fifth word of a long passage differs.
+    long = [f"l{i}" for i in range(60)]
+    texts.append(" ".join("changed" if i % 5 == 4 else w for i, w in enumerate(long)))
+    tests = spark.createDataFrame([(1, " ".join(passage)), (2, " ".join(long))], "item_id long, text string")
+    found = decontamination.find_overlaps(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), tests).collect()
+    expected = {(i, 1, 1, 13) for i, c in enumerate(changes) if len(c) < 3}
+    assert {(r.doc_id, r.item_id, r.first_word, r.last_word) for r in found if r.item_id == 1} == expected
+    assert [r.doc_id for r in found if r.item_id == 2] == [len(changes)]
+
+
 def test_token_counts_equal_the_library(docs, empty):
     import sentencepiece
 
