@@ -140,14 +140,20 @@ def judge_urls(
     )
 
 
+def document_of(url: Column) -> Column:
+    """The id of the document that a page shows: the number at the end of its path, or null."""
+    return F.regexp_extract(path_of(url), r"/([0-9]+)(?:\.html)?/?$", 1).try_cast("long")
+
+
 def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """The verdict on every page's url.
 
-    A page's label is that of the document with the same id; low quality and
-    toxic text both count as bad.
+    A page's label is that of the document that its url's path names; low quality
+    and toxic text both count as bad.
     """
     pages = table(spark, folder, "pages").select("page_id", "url")
     labels = table(spark, folder, "labels").select(
-        F.col("doc_id").alias("page_id"), ((F.col("quality") == 0) | (F.col("toxic") == 1)).alias("bad")
+        "doc_id", ((F.col("quality") == 0) | (F.col("toxic") == 1)).alias("bad")
     )
-    return judge_urls(pages, pages.join(labels, "page_id"), PAGE_RULES).select("page_id", "host", "path", "rule", "verdict", "bad_bound")
+    outcomes = pages.select("url", document_of(F.col("url")).alias("doc_id")).join(labels, "doc_id")
+    return judge_urls(pages, outcomes, PAGE_RULES).select("page_id", "host", "path", "rule", "verdict", "bad_bound")

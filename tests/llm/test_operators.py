@@ -201,6 +201,16 @@ def test_urls_follow_rules_then_reputation(spark):
     assert verdicts["http://WWW.Example.com/en/x?q"][:2] == ("www.example.com", "/en/x") and verdicts[None][:2] == ("", "")
 
 
+def test_pages_take_the_label_of_the_document_they_show(spark, scratch):
+    ends = ["", ".html", "/", "?page=2", "#top"]
+    pages = [(i, f"http://{'bad' if i < 60 else 'good'}.example.edu/en/{1000 - i}{ends[i % 5]}") for i in range(360)] + [(1000, "http://good.example.edu/"), (1001, None)]
+    spark.createDataFrame(pages, "page_id long, url string").write.parquet(f"{scratch}/pages.parquet")
+    labels = [(1000 - i, int(i >= 60), 0) for i in range(360)]
+    spark.createDataFrame(labels, "doc_id long, quality int, toxic int").write.parquet(f"{scratch}/labels.parquet")
+    verdicts = {r.page_id: r.verdict for r in reputation.page_verdicts(spark, scratch).collect()}
+    assert verdicts == {i: "block" if i < 60 else "allow" for i, _ in pages}
+
+
 def test_template_lines_stay_once(spark, docs, empty):
     # Made-up page footers with a number that varies.
     rows = [(i, f"own words {'abcdefgh'[i]} here\nshown to you {i} times by our shop") for i in range(8)] + [(99, None), (None, "")]
