@@ -42,12 +42,14 @@ def _with_templates(shaped: DataFrame, min_constant: float, depth: int) -> DataF
     ).alias("templates"))
 
 
-def line_templates(docs: DataFrame, min_docs: int, depth: int, min_constant: float) -> DataFrame:
+def line_templates(docs: DataFrame, min_docs: int, depth: int, min_constant: float, long: int) -> DataFrame:
     """One row (doc, at, template, first_doc) for each line and recurring template that it follows."""
     key = row_key(F.col("doc_id"), F.col("text"))
     lines = docs.select("doc_id", key.alias("doc"), F.posexplode(F.split("text", "\n", -1)).alias("at", "line"))
     # A filter on the words themselves would split every line twice.
-    lines = lines.where(F.col("line").rlike(WORD)).select("doc_id", "doc", "at", _masked(F.col("line")).alias("words"))
+    lines = lines.where(F.col("line").rlike(WORD)).select(
+        "doc_id", "doc", "at", _masked(F.col("line")).alias("words"), F.xxhash64(F.lit("whole"), F.btrim("line", F.lit(" \t\v\f\r"))).alias("whole")
+    ).withColumn("whole", F.when(F.size("words") > long, F.col("whole")))
     leaf = F.xxhash64(F.size("words"), F.slice("words", 1, depth))
     # From here on a line is the hash of its words, and equal lines are worked on once.
     hashed = lines.select("*", leaf.alias("leaf"), F.xxhash64("words").alias("line"))
@@ -76,19 +78,23 @@ def line_templates(docs: DataFrame, min_docs: int, depth: int, min_constant: flo
     )
     shaped = _with_templates(shaped, min_constant, depth)
     followed = saved(places.join(shaped, "line").select("doc_id", "doc", "at", "templates"), "line-templates")
-    followed = followed.select("doc_id", "doc", "at", F.inline("templates")).where("template is not null")
+    followed = followed.select("doc_id", "doc", "at", F.inline("templates")).where("template is not null").withColumn("needed", F.lit(min_docs))
+    # A long line that is the same in two documents is no coincidence.
+    followed = followed.union(places.where("whole is not null").select("doc_id", "doc", "at", "whole", F.lit(0).cast("long"), F.lit(2)))
     rank = F.struct(F.col("doc_id").isNull(), "doc_id", "doc")
     recurring = (
-        followed.groupBy("template", "doc").agg(F.min(rank).alias("rank"), F.count("*").alias("n_lines"), F.first("rarest").alias("rarest"))
-        .groupBy("template").agg(
+        followed.groupBy("template", "needed", "doc").agg(F.min(rank).alias("rank"), F.count("*").alias("n_lines"), F.first("rarest").alias("rarest"))
+        .groupBy("template", "needed").agg(
             F.count("*").alias("n"), F.min("rank")["doc"].alias("first_doc"), F.sum("n_lines").alias("n_lines"), F.first("rarest").alias("rarest")
         )
-        .where((F.col("n") >= min_docs) & (F.col("n_lines") >= COVERED * F.col("rarest")))
+        .where((F.col("n") >= F.col("needed")) & (F.col("n_lines") >= COVERED * F.col("rarest")))
     )
-    return followed.join(recurring, "template").select("doc", "at", "template", "first_doc")
+    return followed.join(recurring, ["template", "needed"]).select("doc", "at", "template", "first_doc")
 
 
-def drop_template_lines(docs: DataFrame, min_docs: int = 5, depth: int = 3, min_constant: float = 0.5) -> DataFrame:
+def drop_template_lines(
+    docs: DataFrame, min_docs: int = 5, depth: int = 3, min_constant: float = 0.5, long: int = 50
+) -> DataFrame:
     """``docs`` with repeated template lines taken out of ``text``, ``n_lines`` and ``n_dropped``.
 
     Lines go down a tree of fixed depth: by their number of words, then by each
@@ -106,12 +112,15 @@ def drop_template_lines(docs: DataFrame, min_docs: int = 5, depth: int = 3, min_
     as the words that the template can't do without.  It recurs under the same
     conditions, if its constants also occur together rather than by chance.
 
+    A line of more than ``long`` words recurs as soon as two documents have it
+    word for word.
+
     Lines end at ``\\n``; blank lines always stay.  Null texts stay null and have
     no lines.  Rows equal in id and text count as one document and keep the same
     lines; a null id comes last.  An empty table gives an empty result.  Input
     columns named like a new one are replaced.
     """
-    found = line_templates(docs.select("doc_id", "text"), min_docs, depth, min_constant)
+    found = line_templates(docs.select("doc_id", "text"), min_docs, depth, min_constant, long)
     dropped = found.where(F.col("doc") != F.col("first_doc")).groupBy("doc").agg(F.collect_set("at").alias("dropped"))
     packed = with_row(docs, doc=row_key(F.col("doc_id"), F.col("text"))).join(dropped, "doc", "left")
     packed = packed.withColumn("lines", F.split(F.col("row")["text"], "\n", -1))

@@ -221,6 +221,15 @@ def test_template_lines_stay_once(spark, docs, empty):
     assert templates.drop_template_lines(empty).count() == 0
 
 
+def test_long_lines_recur_from_two_documents_on(spark):
+    # Made-up passages of 60 words, one of them with a number, and a short line.
+    long, numbered = " ".join(f"{a}{b}" for a in "abcdef" for b in "ghijklmnop"), " ".join(["7"] + ["word"] * 59)
+    rows = [(i, f"own {'abc'[i]}\n{long}\nshort line of three\n{numbered.replace('7', '789'[i // 2])}") for i in range(3)]
+    cleaned = {r.doc_id: r.text for r in templates.drop_template_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    kept = [r[1].split("\n") for r in rows]
+    assert cleaned == {0: rows[0][1], 1: "\n".join(kept[1][::2]), 2: "\n".join(kept[2][::2] + kept[2][3:])}
+
+
 @pytest.mark.parametrize("n", [30, 300, 3000])
 def test_frequent_field_values_do_not_split_a_template(spark, n):
     # Made-up footers with invented names and towns, between made-up sentences of frequent words.
