@@ -58,6 +58,32 @@ def saved(frame: DataFrame, name: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(folder)
 
 
+class Scratch:
+    """Tables that one run of an operator writes to the shared checkpoint folder, and deletes once they are used up."""
+
+    def __init__(self, spark: SparkSession, name: str):
+        self.spark, self.folder = spark, run_folder(spark, name)
+        self.written: set[str] = set()
+
+    def saved(self, frame: DataFrame, name: str) -> DataFrame:
+        """Like the function ``saved``, under a name that no other table of this run has."""
+        if name in self.written:
+            raise ValueError(f"this run already has a table {name!r}")
+        self.written.add(name)
+        frame.write.parquet(f"{self.folder}/{name}")
+        return self.spark.read.schema(frame.schema).parquet(f"{self.folder}/{name}")
+
+    def discard(self, *names: str) -> None:
+        """Delete tables of this run that nothing reads any more."""
+        for name in names:
+            self.written.remove(name)
+            path = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.folder}/{name}")
+            path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
+
+    def discard_all_but(self, *names: str) -> None:
+        self.discard(*(self.written - set(names)))
+
+
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One table of the folder that holds the corpus tables."""
     return spark.read.parquet(f"{folder}/{name}.parquet")
