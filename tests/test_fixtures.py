@@ -1,8 +1,10 @@
-"""The worked examples of the four jobs and their edge cases, on rows built here."""
+"""The four jobs and their edge cases on rows built here, against plain loops over the same rows."""
 
 from __future__ import annotations
 
 import datetime as dt
+import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -32,43 +34,33 @@ def feed(spark, name, rows):
     return spark.createDataFrame(rows, TABLE_SCHEMAS[name])
 
 
-def test_vip_filter_keeps_vips_unchanged(spark):
-    # Clients made up for the test.
-    clients = feed(spark, "client_feed", [
-        ("a", "ida", 52, True, 0, 1, ts(1)),
-        ("b", "olek", 28, False, 0, 2, ts(2)),
-        ("c", "noor", 61, True, 0, 3, ts(3)),
-        ("c", "noor", 61, True, 0, 3, ts(3)),   # repeated delivery
-        (None, None, None, None, 0, 4, ts(4)),  # tombstone
-        (None, " X ", 999, True, 1, 1, ts(5)),  # null key, odd values pass as stored
-    ])
-    got = sorted((tuple(r) for r in vip.keep_vip(clients).collect()), key=lambda r: (r[4], r[5]))
-    assert got == [
-        ("a", "ida", 52, True, 0, 1),
-        ("c", "noor", 61, True, 0, 3),
-        (None, " X ", 999, True, 1, 1),
-    ]
+def test_vip_filter_equals_a_scan(spark):
+    # Client records drawn at random, a third of them delivered twice.
+    rng = random.Random(21)
+    rows = []
+    for offset in range(200):
+        flag = rng.choice([True, False, None])
+        rows.append((rng.choice([None, f"cl-{offset % 17}"]), rng.choice(["", " Ö ", None]), rng.choice([-1, 40, None]), flag,
+                     offset % 4, offset, ts(offset)))
+    got = vip.keep_vip(feed(spark, "client_feed", rows + rows[::3])).collect()
+    assert Counter(tuple(r) for r in got) == Counter(r[:6] for r in rows if r[3])
 
 
 def _stores(spark, rows):
     return spark.createDataFrame(rows, TABLE_SCHEMAS["store_lookup"])
 
 
-def test_enrichment_routes_every_sale_once(spark):
-    # Stores and sales made up for the test.
-    stores = enrichment.store_side(_stores(spark, [(17, "4 Quay Street", "Leeds"), (23, "9 Mill Lane", "Leeds")]))
-    sales = feed(spark, "sale_feed", [
-        ("a", 89.95, "Rain jacket", 17, 0, 1, ts(1)),
-        ("a", 42.5, "Scarf", 99, 0, 2, ts(2)),
-        ("b", 1.0, "Cap", None, 0, 3, ts(3)),
-        (None, None, None, None, 0, 4, ts(4)),
-    ])
-    routed = enrichment.route_sales(sales, stores)
-    enriched = [tuple(r) for r in enrichment.enriched_rows(routed).collect()]
-    rejected = sorted((tuple(r) for r in enrichment.rejected_rows(routed).collect()), key=lambda r: r[5])
-    assert enriched == [("a", pytest.approx(89.95, rel=1e-7), "Rain jacket", "4 Quay Street", "Leeds", 0, 1)]
-    assert [r[5] for r in rejected] == [2, 3, 4]
-    assert rejected[0][:4] == ("a", pytest.approx(42.5, rel=1e-7), "Scarf", 99)
+def test_every_sale_lands_in_one_output(spark):
+    # Sales drawn at random over stores 0 to 19, of which the lookup knows the even ones.
+    rng = random.Random(22)
+    address = {store: (f"Road {store}", f"Town {store % 3}") for store in range(0, 20, 2)}
+    sales = [(f"r{i % 50}", float(rng.randint(-5, 90)), f"thing {i}", rng.choice([None, *range(20)]), i % 3, i, ts(i)) for i in range(300)]
+    routed = enrichment.route_sales(
+        feed(spark, "sale_feed", sales + sales[:40]), enrichment.store_side(_stores(spark, [(k, *v) for k, v in address.items()])))
+    enriched = Counter(tuple(r) for r in enrichment.enriched_rows(routed).distinct().collect())
+    rejected = Counter(tuple(r) for r in enrichment.rejected_rows(routed).distinct().collect())
+    assert enriched == Counter((k, a, p, *address[s], part, off) for k, a, p, s, part, off, _ in sales if s in address)
+    assert rejected == Counter(r[:6] for r in sales if r[3] not in address)
 
 
 def test_enrichment_rejects_duplicate_lookup_keys(spark):
@@ -107,14 +99,20 @@ def _purchase(key, t, product, amount, offset, description="Mug"):
     return (key, t, product, description, amount, 0, offset, ts(offset))
 
 
-def test_coupon_join_hit_and_miss(spark):
-    c = feed(spark, "coupon_feed", [_coupon("c1", T, "71", 10.0, 1), _coupon("c2", T, "72", 10.0, 2)])
-    p = feed(spark, "purchase_feed", [
-        _purchase("p1", T + 150000, "71", 40.0, 1, "Blue mug"),
-        _purchase("p2", T + 510000, "72", 40.0, 2, "Green mug"),
-    ])
-    got = [tuple(r) for r in coupons.discount_pairs(c, p).collect()]
-    assert got == [("71", T + 150000, "71", "Blue mug", 36.0)]
+def test_discounts_equal_a_nested_loop(spark):
+    # Coupons and purchases drawn at random over an hour and three products.
+    rng = random.Random(23)
+    given = [(f"c{i}", T + rng.randrange(3_600_000), rng.choice("123"), float(rng.choice([0, 25, 50, 150]))) for i in range(40)]
+    bought = [(f"p{i}", T + rng.randrange(3_600_000), rng.choice("1234"), float(rng.randint(1, 64))) for i in range(120)]
+    pairs = coupons.discount_pairs(
+        feed(spark, "coupon_feed", [_coupon(*c, i) for i, c in enumerate(given)]),
+        feed(spark, "purchase_feed", [_purchase(*p, i, f"lot {i}") for i, p in enumerate(bought)]))
+    want = Counter(
+        (product, at, product, f"lot {i}", amount - discount * amount / 100)
+        for i, (_, at, product, amount) in enumerate(bought) for _, since, of, discount in given
+        if of == product and abs(at - since) <= 300_000
+    )
+    assert want and Counter(tuple(r) for r in pairs.collect()) == want
 
 
 def test_coupon_window_edges_both_readings(spark):
@@ -140,8 +138,6 @@ def test_coupon_join_matches_product_not_record_key(spark):
 
 
 def test_interval_join_equals_brute_force(spark):
-    import random
-
     rnd = random.Random(7)
     left = [(rnd.choice("abc"), rnd.randrange(0, 5_000), i) for i in range(300)]
     right = [(rnd.choice("abcd"), rnd.randrange(0, 5_000), i) for i in range(300)]
@@ -171,32 +167,27 @@ def _songs(spark, rows):
     return feed(spark, "song_feed", full)
 
 
-FIVE_SONGS = [
-    ("Low Tide", "Tin Owls", 0, 1, 1),
-    ("Paper Moon", "Tin Owls", 0, 2, 2),
-    ("North Road", "Amber Harbour", 0, 3, 3),
-    ("Ember", "Tin Owls", 0, 4, 4),
-    ("Slow Rain", "Amber Harbour", 0, 5, 5),
-]
-
-
-def test_five_songs_changelog_and_table(spark):
-    songs_df = _songs(spark, FIVE_SONGS + [("Ember", "Tin Owls", 0, 4, 4)])  # one repeated delivery
-    log = sorted((r["offset"], r["artist"], r["count"]) for r in songs.artist_changelog(songs_df).collect())
-    assert log == [(1, "Tin Owls", 1), (2, "Tin Owls", 2), (3, "Amber Harbour", 1),
-                   (4, "Tin Owls", 3), (5, "Amber Harbour", 2)]
-    table = sorted(tuple(r) for r in songs.artist_counts(songs_df).collect())
-    assert table == [("Amber Harbour", 2), ("Tin Owls", 3)]
+def test_song_changelog_equals_counting_in_order(spark):
+    # Songs of eight artists drawn at random; some arrive in the same second, some are delivered twice.
+    rng = random.Random(24)
+    played = [(f"take {i}", f"band {min(rng.randrange(20), 7)}", i % 2, i, rng.randrange(60)) for i in range(250)]
+    songs_df = _songs(spark, played + played[::7])
+    seen: Counter = Counter()
+    want = set()
+    for _, artist, partition, offset, _ in sorted(played, key=lambda r: (r[4], r[2], r[3])):
+        seen[artist] += 1
+        want.add((partition, offset, artist, seen[artist]))
+    log = songs.artist_changelog(songs_df).collect()
+    assert len(log) == len(played) and {tuple(r) for r in log} == want
+    assert {tuple(r) for r in songs.artist_counts(songs_df).collect()} == set(seen.items())
 
 
 def test_counts_skip_null_keys_and_keep_case(spark):
-    songs_df = _songs(spark, [("x", "Amber Harbour", 0, 1, 1), ("y", "amber harbour", 0, 2, 2), ("z", None, 0, 3, 3)])
-    assert sorted(tuple(r) for r in songs.artist_counts(songs_df).collect()) == [("Amber Harbour", 1), ("amber harbour", 1)]
+    songs_df = _songs(spark, [("x", "Élan", 0, 1, 1), ("y", "élan", 0, 2, 2), ("z", None, 0, 3, 3)])
+    assert sorted(tuple(r) for r in songs.artist_counts(songs_df).collect()) == [("Élan", 1), ("élan", 1)]
 
 
 def test_running_count_equals_row_number(spark):
-    import random
-
     rnd = random.Random(3)
     rows = [(rnd.choice(["hot"] * 6 + ["a", "b", None]), rnd.randrange(0, 50), i) for i in range(2000)]
     df = spark.createDataFrame(
@@ -232,9 +223,9 @@ def test_client_frame_bytes():
         '{"type":"record","name":"Client","fields":[{"name":"name","type":"string"},'
         '{"name":"age","type":"int"},{"name":"vip","type":"boolean"}]}'
     )
-    framed = frame_header(1) + encode_body(["olek", 28, False], fields)
-    assert framed.hex() == "00" + "00000001" + "08" + "6f6c656b" + "38" + "00"
-    assert decode_body(framed, 5, fields) == ["olek", 28, False]
+    framed = frame_header(258) + encode_body(["é", -65, True], fields)
+    assert framed.hex() == "00" + "00000102" + "04" + "c3a9" + "8101" + "01"
+    assert decode_body(framed, 5, fields) == ["é", -65, True]
 
 
 def test_count_value_bytes(spark):
@@ -254,8 +245,6 @@ def test_output_schemas_are_declared():
 
 
 def test_interval_join_drops_repeated_deliveries_in_its_shuffle(spark):
-    import random
-
     rnd = random.Random(9)
     left = [(rnd.choice("ab"), rnd.randrange(0, 2_000), i, 1.5) for i in range(150)]
     right = [(rnd.choice("abc"), rnd.randrange(0, 2_000), i, -0.0) for i in range(150)]
@@ -269,8 +258,6 @@ def test_interval_join_drops_repeated_deliveries_in_its_shuffle(spark):
 
 
 def test_previous_value_equals_a_sequential_scan(spark):
-    import random
-
     from eventide.operators import previous_value
 
     rnd = random.Random(4)
