@@ -119,6 +119,47 @@ def previous_value(
     )
 
 
+def top_places(df: DataFrame, group: str, score: str, places: int, name: str = "place") -> DataFrame:
+    """The rows of each ``group`` with the ``places`` highest scores, and their place.
+
+    A row's place is one more than the number of rows with a higher score, so
+    equal scores share a place and ties at the last place all stay.  Spark cuts
+    each task's rows down to the first places before it shuffles them.
+    """
+    order = Window.partitionBy(group).orderBy(F.desc(score))
+    return df.withColumn(name, F.rank().over(order)).where(F.col(name) <= places).withColumn(name, F.col(name).cast("long"))
+
+
+def differing_values(left: DataFrame, right: DataFrame, key: str, left_value: str, right_value: str) -> DataFrame:
+    """``(key, left_value, right_value)`` where two tables with one row a key disagree.
+
+    A key that only one table has counts as a difference; the other value is null.
+    """
+    both = left.select(key, left_value).join(right.select(key, right_value), key, "full_outer")
+    return both.where(~F.col(left_value).eqNullSafe(F.col(right_value))).select(key, left_value, right_value)
+
+
+def offset_coverage(df: DataFrame, group: Sequence[str], offset: str = "offset") -> DataFrame:
+    """For each group its first and last offset, its distinct ones, the missing ones between and the repeats.
+
+    Offsets are marked in bitmaps of 32,768, which merge within each task before
+    the shuffle, so the exact distinct count needs no shuffle of the records.
+    """
+    ranges = df.groupBy(*group, F.bitmap_bucket_number(offset).alias("_bitmap")).agg(
+        F.min(offset).alias("_first"), F.max(offset).alias("_last"), F.count(F.lit(1)).alias("_rows"),
+        F.bitmap_count(F.bitmap_construct_agg(F.bitmap_bit_position(offset))).alias("_distinct"),
+    )
+    totals = ranges.groupBy(*group).agg(
+        F.min("_first").alias("first_offset"), F.max("_last").alias("last_offset"),
+        F.sum("_distinct").alias("records"), F.sum("_rows").alias("_rows"),
+    )
+    return totals.select(
+        *group, "first_offset", "last_offset", "records",
+        (F.col("last_offset") - F.col("first_offset") + 1 - F.col("records")).alias("missing"),
+        (F.col("_rows") - F.col("records")).alias("repeats"),
+    )
+
+
 def latest_by_key(df: DataFrame, key: str, value: str, order: Sequence[str]) -> DataFrame:
     """The value of each key's last record in ``order`` (a table restored from its changelog)."""
     return (
@@ -141,3 +182,34 @@ def latest_records(df: DataFrame, key: str, order: Sequence[str], columns: Seque
 def count_as_of(df: DataFrame, key: str, time: str, as_of, name: str = "count") -> DataFrame:
     """The count table as it stood at ``as_of``: records with ``time <= as_of``."""
     return count_by_key(df.where(F.col(time) <= F.lit(as_of)), key, name)
+
+
+#: Bits of a whole number that are already decided after each pass of ``percentile_by_key``.
+_PASSES = (42, 21, 0)
+
+
+def percentile_by_key(df: DataFrame, key: str, value: str, percent: int, name: str = "percentile") -> DataFrame:
+    """``(key, name)``: each key's smallest ``value`` that at least ``percent`` % of its values don't exceed.
+
+    ``value`` holds whole numbers; null keys and values are left out.  The result is one of the
+    values, never an interpolation.  Instead of sorting the values, three passes
+    count them: first in wide ranges, then in narrow ones inside the range that
+    the wanted rank falls into, then one by one.  So no task gets more than some
+    two million counters of a key, however many records it has.
+    """
+    if not 0 < percent <= 100:
+        raise ValueError("percent must be above 0 and at most 100")
+    values = df.where(F.col(key).isNotNull() & F.col(value).isNotNull()).select(F.col(key).alias("_key"), F.col(value).cast("long").alias("_value"))
+    # The rank still to find inside the range chosen so far.
+    chosen = values.groupBy("_key").agg(F.expr(f"({percent} * count(1) + 99) div 100").alias("_rank")).withColumn("_range", F.lit(0))
+    known = None
+    for bits in _PASSES:
+        inside = values.join(chosen, "_key")
+        if known is not None:
+            inside = inside.where(F.shiftright("_value", known) == F.col("_range"))
+        counts = inside.groupBy("_key", "_rank", F.shiftright("_value", bits).alias("_range")).agg(F.count(F.lit(1)).alias("_n"))
+        up_to = F.sum("_n").over(Window.partitionBy("_key").orderBy("_range"))
+        chosen = counts.withColumn("_up_to", up_to).where((F.col("_up_to") >= F.col("_rank")) & (F.col("_up_to") - F.col("_n") < F.col("_rank")))
+        chosen = chosen.select("_key", (F.col("_rank") - F.col("_up_to") + F.col("_n")).alias("_rank"), "_range")
+        known = bits
+    return chosen.select(F.col("_key").alias(key), F.col("_range").alias(name))

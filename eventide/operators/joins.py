@@ -8,11 +8,12 @@ key so that one hot product does not become one giant join group.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, StringType
+from pyspark.sql.types import BinaryType, DoubleType, FloatType, StringType
 
 from eventide.sources.topics import distinct_records
 
@@ -171,6 +172,28 @@ def interval_unmatched(left: DataFrame, right: DataFrame, left_key: str, right_k
                      before, after, bucket, "left_anti", right_driven=True, distinct=distinct)
 
 
+def interval_totals(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
+                    left_time: str, right_time: str, before: int, after: int,
+                    totals: Mapping[str, Column], bucket: int | None = None) -> DataFrame:
+    """Each left record once, with ``totals`` over the right records that ``interval_join`` pairs it with.
+
+    ``totals`` are aggregates that skip nulls.  Left records without a partner are
+    kept, those with a null key or time among them; their right columns are null.
+    One such row is added for every left record rather than looking for the
+    unpaired ones: a record may sit in two time buckets and have partners in only
+    one.  The rows of a record are totalled within each task before the shuffle.
+    Repeated deliveries count once.
+    """
+    left, right = distinct_records(left, ()), distinct_records(right, ())
+    pairs = interval_join(left, right, left_key, right_key, left_time, right_time, before, after, bucket)
+    rows = pairs.unionByName(left, allowMissingColumns=True)
+    floats = {f.name for f in left.schema.fields if isinstance(f.dataType, (FloatType, DoubleType))}
+    grouped = rows.groupBy(*[c for c in left.columns if c not in floats])
+    # Floats are carried along, so that their bits stay as stored.
+    kept = [F.any_value(c).alias(c) for c in left.columns if c in floats]
+    return grouped.agg(*kept, *[total.alias(name) for name, total in totals.items()]).select(*left.columns, *totals)
+
+
 def interval_condition(left_key: Column, right_key: Column, left_time: Column, right_time: Column,
                        before_ms: int, after_ms: int) -> Column:
     """Join condition of the interval join on event-time TIMESTAMP columns, for streams.

@@ -6,7 +6,7 @@ generation; they work unchanged on batch and streaming DataFrames.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -64,6 +64,24 @@ def assign_event_time(df: DataFrame, millis: Column | str, column: str = "event_
     return df.withColumn(column, event_time_from_millis(millis))
 
 
+def assign_event_time_by_topic(df: DataFrame, rules: Mapping[str, Column | str], topic: str = "topic",
+                               column: str = "event_time") -> DataFrame:
+    """Stamp records of several topics with the event time that their own topic's rule takes from them.
+
+    ``rules`` names, for each topic, the column or expression with the epoch
+    milliseconds.  A record of any other topic fails the job: a guessed time
+    would put it into the wrong window for good.
+    """
+    if not rules:
+        raise ValueError("no topic has an event-time rule")
+    millis = None
+    for name, rule in rules.items():
+        value = F.col(rule) if isinstance(rule, str) else rule
+        millis = F.when(F.col(topic) == name, value) if millis is None else millis.when(F.col(topic) == name, value)
+    unknown = F.raise_error(F.concat(F.lit("no event-time rule for topic "), F.coalesce(F.col(topic), F.lit("null"))))
+    return assign_event_time(df, millis.otherwise(unknown.cast("long")), column)
+
+
 def has_value(value_fields: Sequence[str]) -> Column:
     """True when at least one value field is set."""
     return reduce(lambda a, b: a | b, [F.col(c).isNotNull() for c in value_fields])

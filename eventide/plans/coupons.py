@@ -14,12 +14,12 @@ its buckets instead of forming one group of all its coupons and purchases.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.functions import apply_discount
-from eventide.operators import interval_join, interval_unmatched, select_key
-from eventide.schemas import struct_of
+from eventide.operators import has_value, interval_join, interval_totals, interval_unmatched, select_key
+from eventide.schemas import PURCHASE, struct_of
 from eventide.session import run_folder
 from eventide.sources import read_feed, read_topic, write_topic
 
@@ -111,6 +111,40 @@ def coupon_redemptions_per_product(spark: SparkSession, data_dir: str) -> DataFr
     return pairs.groupBy(F.col("p_key").alias("productid")).agg(F.count(F.lit(1)).alias("count"))
 
 
+def coupon_campaign_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each coupon achieved: the purchases it discounted, with their full and discounted value.
+
+    Coupons that nobody used are listed with zeros.  A purchase that two
+    coupons cover counts for both.
+    """
+    coupons = read_feed(spark, data_dir, "coupon_feed").where(F.col("productid").isNotNull() & F.col("timestamp").isNotNull())
+    purchases = keyed_purchases(read_feed(spark, data_dir, "purchase_feed")).select(
+        "p_key", "p_time", "p_amount", "p_partition", "p_offset")
+    columns = ["partition", "offset", "key", "productid", "timestamp", "discount"]
+
+    def value(amount: Column) -> Column:
+        return F.coalesce(F.sum(amount.cast("double")), F.lit(0.0))
+
+    return interval_totals(
+        coupons.select(*columns), purchases, "productid", "p_key", "timestamp", "p_time", WINDOW_MS, WINDOW_MS, {
+            "purchases": F.count("p_offset"),
+            "full_amount": value(F.col("p_amount")),
+            "discounted_amount": value(apply_discount("p_amount", "discount")),
+        })
+
+
+def purchase_charges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What every purchase costs: the lowest price that one of its coupons gives, or its own amount without one."""
+    purchases = read_feed(spark, data_dir, "purchase_feed").where(has_value(PURCHASE.fieldNames()))
+    coupons = keyed_coupons(read_feed(spark, data_dir, "coupon_feed"))
+    charged = interval_totals(
+        purchases.select("partition", "offset", "key", "productid", "amount", "timestamp"), coupons,
+        "productid", "c_key", "timestamp", "c_time", WINDOW_MS, WINDOW_MS,
+        {"coupons": F.count("c_offset"), "lowest": F.min(apply_discount("amount", "c_discount"))})
+    return charged.select("partition", "offset", "key", "productid", "amount", "coupons",
+                          F.coalesce("lowest", "amount").alias("charged"))
+
+
 # What the coupon jobs return, in DuckDB SQL over the topic dumps (used by tests).
 _DISTINCT_COUPONS = 'SELECT DISTINCT "timestamp", productid, discount, "partition", "offset" FROM coupon_feed'
 _DISTINCT_PURCHASES = (
@@ -142,3 +176,25 @@ WHERE p.productid IS NOT NULL AND p."timestamp" IS NOT NULL
 COUPON_REDEMPTIONS_PER_PRODUCT_SQL = f"""
 SELECT productid, count(*)::BIGINT AS count FROM ({DISCOUNTED_PURCHASES_SQL}) GROUP BY productid
 """
+
+_DISCOUNT = "CAST(p.amount - CAST(CAST(c.discount * p.amount AS FLOAT) / CAST(100 AS FLOAT) AS FLOAT) AS FLOAT)"
+
+COUPON_CAMPAIGN_RESULTS_SQL = f"""
+SELECT c."partition", c."offset", c.key, c.productid, c."timestamp", c.discount, count(p."offset")::BIGINT AS purchases,
+       coalesce(sum(p.amount::DOUBLE), 0) AS full_amount, coalesce(sum({_DISCOUNT}::DOUBLE), 0) AS discounted_amount
+FROM (SELECT DISTINCT "partition", "offset", key, productid, "timestamp", discount FROM coupon_feed) c
+LEFT JOIN ({_DISTINCT_PURCHASES}) p
+  ON c.productid = p.productid AND p."timestamp" BETWEEN c."timestamp" - 300000 AND c."timestamp" + 300000
+WHERE c.productid IS NOT NULL AND c."timestamp" IS NOT NULL
+GROUP BY ALL
+"""
+
+PURCHASE_CHARGES_SQL = f"""
+SELECT p."partition", p."offset", p.key, p.productid, p.amount, count(c."offset")::BIGINT AS coupons,
+       coalesce(min({_DISCOUNT}), p.amount) AS charged
+FROM ({_DISTINCT_PURCHASES}) p
+LEFT JOIN ({_DISTINCT_COUPONS}) c
+  ON c.productid = p.productid AND p."timestamp" BETWEEN c."timestamp" - 300000 AND c."timestamp" + 300000
+WHERE coalesce(p."timestamp"::VARCHAR, p.productid, p.productdescription, p.amount::VARCHAR) IS NOT NULL
+GROUP BY p."partition", p."offset", p.key, p.productid, p.amount
+"""

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.functions import long_to_bytes, utf8_bytes
-from eventide.operators import count_as_of, count_by_key, has_value, map_records, running_count
+from eventide.operators import count_as_of, count_by_key, has_value, map_records, running_count, top_places
 from eventide.schemas import SONG, struct_of
 from eventide.session import run_folder
 from eventide.sources import distinct_records, read_feed, read_topic, write_topic
@@ -97,6 +97,15 @@ def artist_song_counts_as_of(spark: SparkSession, data_dir: str, as_of: datetime
     return count_as_of(song_records(songs, "artist", "record_time"), "artist", "record_time", as_of)
 
 
+def daily_artist_chart(spark: SparkSession, data_dir: str, places: int = 10) -> DataFrame:
+    """The artists with the most songs of each UTC day of broker time; ties share a place and all stay."""
+    songs = read_feed(spark, data_dir, "song_feed").where(F.col("artist").isNotNull())
+    # Whole days since the epoch, whatever the session's time zone.
+    day = F.date_from_unix_date(F.floor(F.unix_micros("record_time") / F.lit(86_400_000_000)).cast("int")).alias("day")
+    counts = song_records(songs, "artist", "record_time").groupBy(day, "artist").agg(F.count(F.lit(1)).alias("songs"))
+    return top_places(counts, "day", "songs", places).select("day", "place", "artist", "songs")
+
+
 # What the song jobs return, in DuckDB SQL over the topic dumps (used by tests).
 ARTIST_SONG_COUNTS_SQL = """
 SELECT artist, count(*)::BIGINT AS count
@@ -136,3 +145,12 @@ FROM (SELECT DISTINCT artist, "partition", "offset" FROM song_feed
       WHERE artist IS NOT NULL AND record_time <= TIMESTAMPTZ '2026-03-05 00:00:00+00')
 GROUP BY artist
 """
+
+DAILY_ARTIST_CHART_SQL = """
+SELECT day, place, artist, songs
+FROM (SELECT day, artist, songs, rank() OVER (PARTITION BY day ORDER BY songs DESC) AS place
+      FROM (SELECT CAST(record_time AT TIME ZONE 'UTC' AS DATE) AS day, artist, count(*)::BIGINT AS songs
+            FROM (SELECT DISTINCT artist, "partition", "offset", record_time FROM song_feed WHERE artist IS NOT NULL)
+            GROUP BY ALL))
+WHERE place <= 10
+"""

@@ -9,7 +9,7 @@ import os
 
 import pytest
 
-from eventide.plans import coupons, enrichment, ingest, songs, vip
+from eventide.plans import coupons, enrichment, ingest, monitoring, songs, vip
 from tests.conftest import assert_same_rows, data_root, duck
 
 CASES = [
@@ -26,6 +26,11 @@ CASES = [
     (coupons.discounted_purchases_after_coupon, coupons.DISCOUNTED_PURCHASES_AFTER_COUPON_SQL),
     (coupons.purchases_without_coupon, coupons.PURCHASES_WITHOUT_COUPON_SQL),
     (coupons.coupon_redemptions_per_product, coupons.COUPON_REDEMPTIONS_PER_PRODUCT_SQL),
+    (coupons.coupon_campaign_results, coupons.COUPON_CAMPAIGN_RESULTS_SQL),
+    (coupons.purchase_charges, coupons.PURCHASE_CHARGES_SQL),
+    (songs.daily_artist_chart, songs.DAILY_ARTIST_CHART_SQL),
+    (monitoring.feed_offset_coverage, monitoring.FEED_OFFSET_COVERAGE_SQL),
+    (monitoring.resent_records, monitoring.RESENT_RECORDS_SQL),
     (songs.artist_song_counts, songs.ARTIST_SONG_COUNTS_SQL),
     (songs.artist_count_changelog, songs.ARTIST_COUNT_CHANGELOG_SQL),
     (songs.encode_artist_count_changelog, songs.ENCODED_ARTIST_COUNT_CHANGELOG_SQL),
