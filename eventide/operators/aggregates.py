@@ -2,20 +2,20 @@
 
 All counts aggregate partially before the shuffle, so a hot key costs one
 partial count per task rather than one giant group.  The changelog, which
-needs every record's running position, is computed in two levels (per time
-bucket, then within a bucket) so that no single task has to sort all records
-of a hot key.
+needs every record's running position, adds up a tree of time buckets (seconds
+within hours within the key) so that no single task has to sort all records of
+a hot key, or all its seconds.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Width of the time buckets of the two-level running count, in microseconds.
-DEFAULT_CHANGELOG_BUCKET_US = 1_000_000
+#: Widths of the time buckets of a running count in microseconds, each a multiple of the one before: a second, an hour.
+BUCKETS_US = (1_000_000, 3_600_000_000)
 
 
 def count_by_key(df: DataFrame, key: str | Column, name: str = "count", alias: str | None = None) -> DataFrame:
@@ -34,13 +34,39 @@ def count_by_key(df: DataFrame, key: str | Column, name: str = "count", alias: s
     )
 
 
+def _from_earlier(buckets: DataFrame, value: str, widths: Sequence[int], over: Callable[[Column], Column],
+                  total: Callable[[Column, Column], Column], combine: Callable[[Column, Column], Column]) -> DataFrame:
+    """``(_key, _bucket, _before)``: what each bucket takes over from the earlier ones of its key.
+
+    ``buckets`` has one row ``(_key, _bucket, value)`` for each bucket of the
+    first of ``widths``.  Within a bucket of the next width, a window looks back.
+    What lies before that wider bucket comes from the same step on the wider buckets' totals.
+    """
+    look_back = lambda *by: Window.partitionBy(*by).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    if len(widths) == 1:
+        return buckets.select("_key", "_bucket", over(F.col(value)).over(look_back("_key")).alias("_before"))
+    wide = buckets.withColumn("_wide", F.floor(F.col("_bucket") / (widths[1] // widths[0])))
+    totals = wide.groupBy("_key", F.col("_wide").alias("_bucket")).agg(total(F.col(value), wide["_bucket"]).alias(value))
+    upper = _from_earlier(totals, value, widths[1:], over, total, combine).select(
+        "_key", F.col("_bucket").alias("_wide"), F.col("_before").alias("_upper"))
+    own = wide.withColumn("_own", over(F.col(value)).over(look_back("_key", "_wide")))
+    return own.join(upper, ["_key", "_wide"]).select("_key", "_bucket", combine(F.col("_own"), F.col("_upper")).alias("_before"))
+
+
+def _bucketed(df: DataFrame, key: str, time: str, widths: Sequence[int]) -> DataFrame:
+    if any(b % a for a, b in zip(widths, widths[1:])):
+        raise ValueError("each bucket width must be a multiple of the one before")
+    bucket = F.coalesce(F.floor(F.unix_micros(F.col(time)) / F.lit(widths[0])), F.lit(-1))
+    return df.where(F.col(key).isNotNull()).withColumn("_bucket", bucket).repartition(key, "_bucket")
+
+
 def running_count(
     df: DataFrame,
     key: str,
     order: Sequence[str],
     time: str,
     name: str = "count",
-    bucket_us: int = DEFAULT_CHANGELOG_BUCKET_US,
+    widths: Sequence[int] = BUCKETS_US,
     distinct: bool = False,
 ) -> DataFrame:
     """Append to each record the number of records of its key up to and including it.
@@ -50,15 +76,13 @@ def running_count(
     ``distinct=True``, identical rows (repeated deliveries) count once; they
     are removed inside the same shuffle.
 
-    The records are shuffled once, by (key, time bucket).  Within a bucket
-    they are numbered in order, and each bucket learns its size.  The first
-    record of every bucket then carries the size to a per-key running sum
-    over the buckets, which gives each bucket its starting position; a key
-    has at most one row per bucket there, however many records it holds.
-    The largest sort any task performs is one key's records of one bucket.
+    The records are shuffled once, by (key, second), and numbered within each.
+    Every second's size then goes up a tree of wider buckets (``widths``), and
+    comes back as the number of records before it.  The largest sort of any task
+    is one key's records of one second, its seconds of one hour, or its hours;
+    more widths make the last one smaller still.
     """
-    bucket = F.coalesce(F.floor(F.unix_micros(F.col(time)) / F.lit(bucket_us)), F.lit(-1))
-    keyed = df.where(F.col(key).isNotNull()).withColumn("_bucket", bucket).repartition(key, "_bucket")
+    keyed = _bucketed(df, key, time, widths)
     if distinct:
         keyed = keyed.distinct()
     in_bucket = Window.partitionBy(key, "_bucket")
@@ -67,16 +91,14 @@ def running_count(
         F.row_number().over(in_bucket.orderBy(*[F.col(c) for c in order])).alias("_rank"),
         F.count(F.lit(1)).over(in_bucket).alias("_size"),
     )
-    earlier = Window.partitionBy(key).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    starts = ranked.where(F.col("_rank") == 1).select(
-        F.col(key).alias("_key"), F.col("_bucket").alias("_b"),
-        F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_start"),
-    )
-    cond = (F.col(key) == F.col("_key")) & (F.col("_bucket") == F.col("_b"))
+    sizes = ranked.where(F.col("_rank") == 1).select(F.col(key).alias("_key"), "_bucket", "_size")
+    zero = lambda c: F.coalesce(c, F.lit(0))
+    starts = _from_earlier(sizes, "_size", widths, F.sum, lambda size, _: F.sum(size), lambda own, upper: zero(own) + zero(upper))
+    starts = starts.withColumnRenamed("_bucket", "_b")
     return (
-        ranked.join(starts, cond, "inner")
-        .withColumn(name, (F.col("_start") + F.col("_rank")).cast("long"))
-        .drop("_bucket", "_start", "_rank", "_size", "_key", "_b")
+        ranked.join(starts, (F.col(key) == F.col("_key")) & (F.col("_bucket") == F.col("_b")), "inner")
+        .withColumn(name, (zero(F.col("_before")) + F.col("_rank")).cast("long"))
+        .drop("_bucket", "_before", "_rank", "_size", "_key", "_b")
     )
 
 
@@ -87,33 +109,28 @@ def previous_value(
     order: Sequence[str],
     time: str,
     name: str = "previous",
-    bucket_us: int = DEFAULT_CHANGELOG_BUCKET_US,
+    widths: Sequence[int] = BUCKETS_US,
 ) -> DataFrame:
     """Append to each record the last non-null ``value`` of an earlier record of its key.
 
-    Null when no earlier record of the key carries one.  Like
-    ``running_count`` this works in two levels, so that no task sorts all
-    records of a hot key: within (key, time bucket) a window looks back over
-    the bucket; for a bucket's first records, the last value of the key's
-    earlier buckets comes from a per-key table with one row per bucket.
+    Null when no earlier record of the key carries one.  Like ``running_count``
+    this goes up a tree of time buckets, so that no task sorts all records of a
+    hot key: within (key, second) a window looks back; for a second's first
+    records, the last value comes from earlier seconds of the hour or earlier hours.
     """
-    bucket = F.coalesce(F.floor(F.unix_micros(F.col(time)) / F.lit(bucket_us)), F.lit(-1))
-    keyed = df.where(F.col(key).isNotNull()).withColumn("_bucket", bucket).repartition(key, "_bucket")
+    keyed = _bucketed(df, key, time, widths)
     within = Window.partitionBy(key, "_bucket").orderBy(*[F.col(c) for c in order]).rowsBetween(
         Window.unboundedPreceding, -1)
     ranked = keyed.withColumn("_in_bucket", F.last(F.col(value), ignorenulls=True).over(within))
     # The latest non-null value of every bucket (null when the bucket has none);
     # rows with a null value get a null ordering, which max_by skips.
     ordering = F.when(F.col(value).isNotNull(), F.struct(*[F.col(c) for c in order]))
-    per_bucket = keyed.groupBy(key, "_bucket").agg(F.max_by(F.col(value), ordering).alias("_last"))
-    earlier = Window.partitionBy(key).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    carried = per_bucket.select(
-        F.col(key).alias("_key"), F.col("_bucket").alias("_b"),
-        F.last("_last", ignorenulls=True).over(earlier).alias("_before"),
-    )
-    cond = (F.col(key) == F.col("_key")) & (F.col("_bucket") == F.col("_b"))
+    per_bucket = keyed.groupBy(F.col(key).alias("_key"), "_bucket").agg(F.max_by(F.col(value), ordering).alias("_last"))
+    carried = _from_earlier(
+        per_bucket, "_last", widths, lambda last: F.last(last, ignorenulls=True),
+        lambda last, bucket: F.max_by(last, F.when(last.isNotNull(), bucket)), F.coalesce).withColumnRenamed("_bucket", "_b")
     return (
-        ranked.join(carried, cond, "inner")
+        ranked.join(carried, (F.col(key) == F.col("_key")) & (F.col("_bucket") == F.col("_b")), "inner")
         .withColumn(name, F.coalesce(F.col("_in_bucket"), F.col("_before")))
         .drop("_bucket", "_in_bucket", "_key", "_b", "_before")
     )

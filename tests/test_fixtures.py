@@ -19,6 +19,7 @@ from eventide.operators import (
     running_count,
     split,
 )
+from eventide.operators.aggregates import BUCKETS_US
 from eventide.plans import coupons, enrichment, songs, vip
 from eventide.schemas import TABLE_SCHEMAS, struct_of
 
@@ -187,7 +188,8 @@ def test_counts_skip_null_keys_and_keep_case(spark):
     assert sorted(tuple(r) for r in songs.artist_counts(songs_df).collect()) == [("Élan", 1), ("élan", 1)]
 
 
-def test_running_count_equals_row_number(spark):
+@pytest.mark.parametrize("widths", [(1_000_000,), (250_000, 1_000_000, 4_000_000), BUCKETS_US])
+def test_running_count_equals_row_number(spark, widths):
     rnd = random.Random(3)
     rows = [(rnd.choice(["hot"] * 6 + ["a", "b", None]), rnd.randrange(0, 50), i) for i in range(2000)]
     df = spark.createDataFrame(
@@ -195,7 +197,7 @@ def test_running_count_equals_row_number(spark):
         "k STRING, record_time TIMESTAMP, partition INT, offset BIGINT",
     )
     got = {r["offset"]: r["count"] for r in running_count(df, "k", ["record_time", "partition", "offset"], "record_time",
-                                                          bucket_us=1_000_000).collect()}
+                                                          widths=widths).collect()}
     want = {}
     seen: dict[str, int] = {}
     for k, t, i in sorted(rows, key=lambda r: (r[1], r[2])):
@@ -206,6 +208,19 @@ def test_running_count_equals_row_number(spark):
     assert got == want
 
 
+def test_a_dominant_key_over_many_days_counts_on(spark):
+    # One key with a record every few minutes for forty days, and a rare one.
+    times = [dt.timedelta(minutes=7 * i, microseconds=i) for i in range(8000)]
+    rows = [("rare" if i % 997 == 5 else "hot", dt.datetime(2026, 1, 1, tzinfo=UTC) + t, i) for i, t in enumerate(times)]
+    counted = running_count(spark.createDataFrame(rows, "k STRING, at TIMESTAMP, i INT"), "k", ["at", "i"], "at")
+    seen: Counter = Counter()
+    want = {}
+    for k, _, i in rows:
+        seen[k] += 1
+        want[i] = seen[k]
+    assert {r.i: r["count"] for r in counted.collect()} == want
+
+
 def test_split_first_match_wins_and_unmatched_dropped(spark):
     df = spark.createDataFrame([(1,), (5,), (-1,)], "x INT")
     parts = split(df, [("big", F.col("x") > 0), ("odd", F.col("x") % 2 == 1)])

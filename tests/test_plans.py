@@ -53,6 +53,9 @@ def test_changelog_never_sorts_a_whole_artist(spark):
     p = plan(songs.artist_changelog(read_feed(spark, data(spark), "song_feed")))
     specs = re.findall(r"row_number\(\) windowspecdefinition\(([^)]*)\)", p)
     assert specs and all("_bucket" in spec for spec in specs)
+    # Seconds are added up within their hour, and only hours over all of the artist's time.
+    sums = re.findall(r"sum\(_size#\d+L\) windowspecdefinition\(([^)]*)\)", p)
+    assert any("_wide" in spec for spec in sums)
 
 
 def test_no_python_outside_the_codec(spark):
