@@ -10,6 +10,8 @@ typed rows become UTF-8 key bytes and framed values.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -20,8 +22,10 @@ from eventide.operators import (
     decode_frames,
     encode_values,
     invalid_records,
+    is_tombstone,
     latest_by_key,
     load_registry,
+    missing_field,
     schema_for,
 )
 from eventide.operators.frames import COUNT_ROUTE, QUARANTINE, RegisteredSchema
@@ -274,6 +278,37 @@ def encode_discounted_purchases(spark: SparkSession, data_dir: str) -> DataFrame
     return _export(spark, encoded.select("key", "value"), "discounted-purchase-records", ["key", "value"])
 
 
+#: The input topic that each typed dump was taken from.
+FEED_TOPICS = {
+    "client_feed": CLIENT_TOPIC, "sale_feed": SALE_TOPIC, "coupon_feed": COUPON_TOPIC, "purchase_feed": PURCHASE_TOPIC,
+    "song_feed": SONG_TOPIC,
+}
+
+
+def restore_topics(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """The five input topics rebuilt from their typed dumps, one folder each, ready to load into an empty cluster.
+
+    Tombstones keep a null value.  Records that lack a required field can't be
+    encoded; their ids go to ``topic=quarantine``.
+    """
+    registry = registry_of(spark, data_dir)
+    columns = ["topic", *RECORD_COLUMNS, "record_time"]
+    restored = []
+    for feed, topic in FEED_TOPICS.items():
+        names = FEEDS[feed].fieldNames()
+        broken = missing_field(names) & ~is_tombstone(names)
+        records = distinct_records(read_feed(spark, data_dir, feed)).select(
+            "*", F.when(broken, QUARANTINE).otherwise(topic).alias("topic"), (~missing_field(names)).alias("_whole"),
+            F.lit(None).cast("binary").alias("_nothing")).withColumn("key", utf8_bytes("key"))
+        restored.append(encode_values(
+            records, schema_for(registry, subject=SUBJECT.format(topic)), keep=["topic", "key", "partition", "offset", "record_time"],
+            when="_whole", otherwise="_nothing").select(*columns))
+    out = out or run_folder(spark, "restored-topics")
+    write_routes(reduce(DataFrame.union, restored), out, "topic")
+    return read_topic(spark, out, struct_of(columns, binary_key=True)).where(F.col("topic") != QUARANTINE).select(
+        "topic", "partition", "offset", "key", "value", "record_time")
+
+
 def vip_clients_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """The VIP filter as deployed: client records in as bytes, VIP records out as bytes."""
     clients = decode_client_frames(spark, data_dir)

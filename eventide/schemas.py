@@ -137,6 +137,7 @@ def _column_types() -> dict[str, StructField]:
     for field in ENVELOPE:
         catalogue[field.name] = field
     catalogue["count"] = StructField("count", LongType())
+    catalogue["previous_vip"] = StructField("previous_vip", BooleanType())
     catalogue["copies"] = StructField("copies", LongType())
     for name in ("topic", "route", "reason", "feed", "output", "storecity", "genre"):
         catalogue.setdefault(name, StructField(name, StringType()))

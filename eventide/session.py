@@ -34,40 +34,42 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{shared_root(spark)}/eventide/{job}/{uuid.uuid4().hex}"
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists on its (possibly remote) file system."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
-
-
 def list_folders(spark: SparkSession, path: str) -> list[str]:
     """Names of the sub-folders of ``path`` (empty when it does not exist)."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hpath):
+    place, files = _on_file_system(spark, path)
+    if not files.exists(place):
         return []
-    return sorted(s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory())
+    return sorted(s.getPath().getName() for s in files.listStatus(place) if s.isDirectory())
+
+
+def _on_file_system(spark: SparkSession, path: str):
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return place, place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
-#: Marks a table version whose write has finished, whatever markers Hadoop is set to leave.
-COMPLETE = "_COMPLETE"
+def read_text(spark: SparkSession, path: str) -> str | None:
+    """A small text file of a possibly remote file system, or None if there is none."""
+    place, files = _on_file_system(spark, path)
+    if not files.exists(place):
+        return None
+    stream = files.open(place)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
 
 
-def mark_complete(spark: SparkSession, path: str) -> None:
-    """Note that everything under ``path`` is written; readers of the folder skip the note."""
-    jvm = spark.sparkContext._jvm
-    note = jvm.org.apache.hadoop.fs.Path(f"{path}/{COMPLETE}")
-    note.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(note, True).close()
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file to a possibly remote file system, over one of the same name."""
+    place, files = _on_file_system(spark, path)
+    stream = files.create(place, True)
+    try:
+        stream.write(bytearray(text.encode()))
+    finally:
+        stream.close()
 
 
-def newest_version(spark: SparkSession, folder: str, before: int | None = None) -> str | None:
-    """The path of the newest complete ``<name>=<number>`` version in ``folder``, below ``before`` if given."""
-    numbered = {int(name.split("=", 1)[1]): name for name in list_folders(spark, folder) if "=" in name}
-    for number in sorted(numbered, reverse=True):
-        path = f"{folder}/{numbered[number]}"
-        if (before is None or number < before) and path_exists(spark, f"{path}/{COMPLETE}"):
-            return path
-    return None
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the calling job itself made in this run."""
+    place, files = _on_file_system(spark, path)
+    files.delete(place, True)

@@ -9,6 +9,8 @@ values carry a field called ``timestamp``.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -63,6 +65,11 @@ def write_kafka(records: DataFrame, servers: str, topic: str | Column) -> None:
     topic_rows(records, topic).write.format("kafka").option("kafka.bootstrap.servers", servers).save()
 
 
+def sender(servers: str) -> Callable[[DataFrame], None]:
+    """Sends rows with ``topic``, ``key`` and ``value`` to the topics they name, for jobs that publish each micro-batch."""
+    return lambda records: write_kafka(records, servers, F.col("topic"))
+
+
 def start_kafka_sink(records: DataFrame, servers: str, topic: str | Column, checkpoint: str,
                      trigger: dict | None = None) -> StreamingQuery:
     """Keep appending a stream of ``key``/``value`` byte rows to one topic or several (at least once)."""

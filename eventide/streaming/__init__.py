@@ -8,51 +8,51 @@ without losing or repeating output; ``read_*`` functions read the outputs.
 """
 
 from eventide.streaming.jobs import (
-    advance_changelog,
+    client_table,
+    copied_offsets,
+    count_table,
     late_records,
+    latest_table,
     merge_counts,
     merge_latest,
-    read_batch_routes,
-    read_batch_table,
-    read_keyed_table,
-    read_latest_table,
+    number_records,
+    read_batches,
     start_artist_count_changelog,
-    start_artist_count_updates,
-    start_artist_counts_table,
-    start_artist_counts_topic,
-    start_artist_counts_upsert,
+    start_artist_counts,
+    start_batches,
     start_client_table,
     start_discounted_purchases,
-    start_discounted_purchases_topic,
     start_frame_router,
     start_sale_enrichment,
-    start_sale_enrichment_topic,
+    start_topic_mirror,
     start_vip_clients,
-    start_vip_clients_topic,
     start_vip_status_changes,
 )
+from eventide.streaming.publisher import read_published, start_publisher
+from eventide.streaming.tables import HandledRecords, KeyedTable
 
 __all__ = [
-    "advance_changelog",
+    "HandledRecords",
+    "KeyedTable",
+    "client_table",
+    "copied_offsets",
+    "count_table",
     "late_records",
+    "latest_table",
     "merge_counts",
     "merge_latest",
-    "read_batch_routes",
-    "read_batch_table",
-    "read_keyed_table",
-    "read_latest_table",
+    "number_records",
+    "read_batches",
+    "read_published",
     "start_artist_count_changelog",
-    "start_artist_count_updates",
-    "start_artist_counts_table",
-    "start_artist_counts_topic",
-    "start_artist_counts_upsert",
+    "start_artist_counts",
+    "start_batches",
     "start_client_table",
     "start_discounted_purchases",
-    "start_discounted_purchases_topic",
     "start_frame_router",
+    "start_publisher",
     "start_sale_enrichment",
-    "start_sale_enrichment_topic",
+    "start_topic_mirror",
     "start_vip_clients",
-    "start_vip_clients_topic",
     "start_vip_status_changes",
 ]

@@ -1,121 +1,112 @@
 """Streaming versions of the shop's jobs.
 
-Repeated deliveries are removed with streaming de-duplication on the record
-id.  By default every id is remembered, so no record is ever dropped, however
-far one partition lags behind another, as it does when a job reads a topic from
-its start.  The ids are a few bytes a record, spread over the executors' state
-stores; use RocksDB for them on large topics.  Where the partitions are known to
-advance together, a job can be given a ``delay``: ids older than that, by broker
-time, are forgotten, and records that lag further behind are discarded.
-
-Outputs are exactly-once: the file sink commits through its own log, and the
-``foreachBatch`` sinks overwrite one folder per micro-batch id, so a retried
-micro-batch rewrites the same folder instead of adding to it.  Keyed tables
-merged in ``foreachBatch`` (``merge_counts``, ``merge_latest``,
-``advance_changelog``) are kept as versions named by micro-batch id; version
-``n`` is computed from the newest complete version before ``n``, so it comes
-out the same however often micro-batch ``n`` runs.
+Jobs run once for each micro-batch and write its results to a folder named by
+its number, so a micro-batch that is retried writes the same folder again
+instead of adding to it.  What they remember (counts, latest records, which
+records have been handled) is kept in tables beside the output, see
+``eventide.streaming.tables``.  A record that is delivered again, at any later
+time, changes nothing, and no record is lost because its partition lags behind.
+
+The coupon join of two endless streams is Spark's own stream-stream join.  It
+forgets records that are older than its lateness allowance.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable
 from typing import Any
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import BooleanType, IntegerType, LongType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
-from eventide.functions import apply_discount, long_to_bytes, utf8_bytes
+from eventide.functions import apply_discount
 from eventide.operators import (
     assign_event_time,
-    running_count,
     decode_frames,
-    encode_values,
     filter_records,
     has_value,
     interval_condition,
     latest_records,
-    schema_for,
+    previous_value,
+    running_count,
     select_key,
 )
-from eventide.operators.frames import QUARANTINE, RegisteredSchema
+from eventide.operators.frames import RegisteredSchema
 from eventide.plans import enrichment, songs, vip
 from eventide.schemas import struct_of
-from eventide.session import list_folders, mark_complete, newest_version
+from eventide.session import list_folders
+from eventide.streaming.tables import HandledRecords, KeyedTable
 
-# How far broker time may run backwards across partitions before a record is discarded; None: never.
-DEFAULT_ARRIVAL_DELAY: str | None = None
 # Lateness allowance of the coupon join: how long join state is kept in event time.
 DEFAULT_JOIN_DELAY = "1 day"
 WINDOW_MS = 5 * 60 * 1000
 
 BATCH = "batch_id"
+Trigger = dict[str, Any] | None
 
 
-def _start(stream: DataFrame, name: str, checkpoint: str, trigger: dict[str, Any] | None):
+def _start(stream: DataFrame, name: str, checkpoint: str, trigger: Trigger):
     writer = stream.writeStream.queryName(name).option("checkpointLocation", checkpoint)
     return writer.trigger(**(trigger or {"availableNow": True}))
 
 
-def distinct_arrivals(stream: DataFrame, ids: list[str], delay: str | None = DEFAULT_ARRIVAL_DELAY) -> DataFrame:
-    """Drop repeated deliveries of a record; a ``delay`` bounds the state and discards later records."""
-    if delay is None:
-        return stream.dropDuplicates(ids)
-    return stream.withWatermark("record_time", delay).dropDuplicates([*ids, "record_time"])
+def start_batches(stream: DataFrame, name: str, out: str, checkpoint: str, choose: Callable[[DataFrame], DataFrame],
+                  step: Callable[[DataFrame, int], None], trigger: Trigger = None) -> StreamingQuery:
+    """Give every record of a topic stream to ``step(records, batch_id)`` exactly once.
+
+    ``choose`` filters a micro-batch and picks its columns, the record id among
+    them, before repeated deliveries are removed.  ``step`` has to write the same
+    when it runs again for the same ``batch_id``.  Which records have been handled
+    is kept as runs of offsets in ``out/_handled``.
+    """
+    handled = HandledRecords(f"{out}/_handled")
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        step(handled.unseen(choose(batch), batch_id), batch_id)
+        handled.add(batch, batch_id)
+
+    return _start(stream, name, checkpoint, trigger).foreachBatch(run).start()
+
+
+def write_batch(rows: DataFrame, out: str, batch_id: int, *by: str) -> None:
+    """Write the rows of a micro-batch to its own folder, in one folder for each value of ``by``."""
+    rows.write.mode("overwrite").partitionBy(*by).parquet(f"{out}/{BATCH}={batch_id}")
+
+
+def read_batches(spark: SparkSession, out: str, columns: list[str], binary_key: bool = False) -> DataFrame:
+    """All rows that a job wrote to the folders of its micro-batches."""
+    schema = struct_of(columns, binary_key)
+    if not any(name.startswith(BATCH) for name in list_folders(spark, out)):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(StructType([*schema.fields, StructField(BATCH, LongType())])).parquet(out).select(*columns)
 
 
 # --- VIP clients: filter, append to a folder ----------------------------------
 
-def start_vip_clients(clients: DataFrame, out: str, checkpoint: str,
-                      trigger: dict[str, Any] | None = None,
-                      delay: str | None = DEFAULT_ARRIVAL_DELAY) -> StreamingQuery:
-    """Append the VIP client records of a client stream to ``out`` (Parquet, exactly once)."""
-    kept = filter_records(clients, F.col("vip")).select(*vip.VIP_COLUMNS, "record_time")
-    rows = distinct_arrivals(kept, ["partition", "offset"], delay).select(*vip.VIP_COLUMNS)
-    return _start(rows, "vip_clients", checkpoint, trigger).format("parquet").outputMode("append").start(out)
+def start_vip_clients(clients: DataFrame, out: str, checkpoint: str, trigger: Trigger = None) -> StreamingQuery:
+    """Append the VIP client records of a client stream to ``out``; ``read_batches`` reads them."""
+    return start_batches(
+        clients, "vip_clients", out, checkpoint, lambda batch: filter_records(batch, F.col("vip")).select(*vip.VIP_COLUMNS),
+        lambda kept, batch_id: write_batch(kept, out, batch_id), trigger)
 
 
 # --- sale enrichment: two outputs per micro-batch -----------------------------
 
 def start_sale_enrichment(sales: DataFrame, stores: DataFrame, out: str, checkpoint: str,
-                          trigger: dict[str, Any] | None = None,
-                          delay: str | None = DEFAULT_ARRIVAL_DELAY) -> StreamingQuery:
+                          trigger: Trigger = None) -> StreamingQuery:
     """Route each sale record to the enriched or the error output, once.
 
     ``stores`` is a static lookup; it is validated (unique store ids) before
     the query starts, so a bad lookup fails the job before anything is
     written.  Each micro-batch writes both outputs in one pass to
-    ``out/batch_id=<n>/output=<enriched|error>``, overwriting that batch's
-    folder if the micro-batch is retried.
+    ``out/batch_id=<n>/output=<enriched|error>``.
     """
     side = enrichment.store_side(stores)
-    records = distinct_arrivals(sales.select(*enrichment.SALE_COLUMNS, "record_time"), ["partition", "offset"], delay)
-    routed = enrichment.route_sales(records, side)
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").partitionBy("output").parquet(f"{out}/{BATCH}={batch_id}")
-
-    return _start(routed, "sale_enrichment", checkpoint, trigger).foreachBatch(write).start()
-
-
-def read_batch_routes(spark: SparkSession, out: str, route: str, value: str, columns: list[str]) -> DataFrame:
-    """One route of a per-micro-batch output folder (``out/batch_id=<n>/<route>=<value>``)."""
-    schema = StructType(list(struct_of(columns).fields) + [
-        StructField(BATCH, LongType()), StructField(route, StringType())])
-    if not list_folders(spark, out):
-        return spark.createDataFrame([], struct_of(columns))
-    return spark.read.schema(schema).parquet(out).where(F.col(route) == value).select(*columns)
-
-
-def read_batch_table(spark: SparkSession, out: str, columns: list[str]) -> DataFrame:
-    """All rows of a per-micro-batch output folder (partition columns may be among ``columns``)."""
-    if not list_folders(spark, out):
-        return spark.createDataFrame([], struct_of(columns))
-    return spark.read.parquet(out).select(*columns)
+    return start_batches(
+        sales, "sale_enrichment", out, checkpoint, lambda batch: batch.select(*enrichment.SALE_COLUMNS),
+        lambda records, batch_id: write_batch(enrichment.route_sales(records, side), out, batch_id, "output"), trigger)
 
 
 # --- coupon join: stream-stream interval join ---------------------------------
@@ -187,408 +178,160 @@ def late_records(progress: list[dict]) -> dict[str, int]:
 
 # --- songs per artist ----------------------------------------------------------
 
-def _artist_records(songs_stream: DataFrame, delay: str | None) -> DataFrame:
-    named = songs_stream.where(F.col("artist").isNotNull()).select("artist", "partition", "offset", "record_time")
-    return distinct_arrivals(named, ["partition", "offset"], delay)
+def _artist_records(batch: DataFrame) -> DataFrame:
+    return batch.where(F.col("artist").isNotNull()).select("artist", *songs.ARRIVAL)
 
 
-def start_artist_counts_table(songs_stream: DataFrame, out: str, checkpoint: str,
-                              trigger: dict[str, Any] | None = None,
-                              delay: str | None = DEFAULT_ARRIVAL_DELAY) -> StreamingQuery:
-    """Keep per-artist counts as state and write the whole table after every micro-batch.
+def count_table(folder: str, key: str = "artist") -> KeyedTable:
+    """The count table that a job keeps in ``folder``: ``(key, count)``."""
+    return KeyedTable(folder, struct_of([key, "count"]), [key])
 
-    Table ``n`` lands in ``out/batch_id=<n>``; ``read_latest_table`` reads the newest.
-    """
-    table = _artist_records(songs_stream, delay).groupBy("artist").agg(F.count(F.lit(1)).alias("count"))
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out}/{BATCH}={batch_id}")
-        mark_complete(batch.sparkSession, f"{out}/{BATCH}={batch_id}")
 
-    return _start(table, "artist_counts_table", checkpoint, trigger).outputMode("complete").foreachBatch(write).start()
+def merge_counts(records: DataFrame, batch_id: int, table: KeyedTable) -> None:
+    """Add the number of each key's records to a table of ``count_table``."""
+    key = table.key[0]
+    delta = records.groupBy(key).agg(F.count(F.lit(1)).alias("_more"))
+    table.update(batch_id, delta, lambda old, more: old.join(more, key, "full_outer").select(
+        key, (F.coalesce("count", F.lit(0)) + F.coalesce("_more", F.lit(0))).cast("long").alias("count")))
 
 
-def start_artist_count_updates(songs_stream: DataFrame, out: str, checkpoint: str,
-                               trigger: dict[str, Any] | None = None,
-                               delay: str | None = DEFAULT_ARRIVAL_DELAY) -> StreamingQuery:
-    """Write, after every micro-batch, the artists whose count changed, with their new count.
+def start_artist_counts(songs_stream: DataFrame, out: str, checkpoint: str, trigger: Trigger = None,
+                        updates: str | None = None) -> StreamingQuery:
+    """Keep the number of songs of every artist current in the table ``count_table(out)``.
 
-    Updates within a micro-batch are merged (update mode): an artist with
-    three new songs gives one row.  Rows of micro-batch ``n`` land in
-    ``out/batch_id=<n>``; the last row per artist equals its count in the table.
+    With ``updates``, each micro-batch also writes the artists that it changed,
+    with their new count, to a folder of its own there: an artist with three new
+    songs gives one row.
     """
-    table = _artist_records(songs_stream, delay).groupBy("artist").agg(F.count(F.lit(1)).alias("count"))
+    table = count_table(out)
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out}/{BATCH}={batch_id}")
-        mark_complete(batch.sparkSession, f"{out}/{BATCH}={batch_id}")
+    def step(records: DataFrame, batch_id: int) -> None:
+        merge_counts(records, batch_id, table)
+        if updates:
+            changed = records.select("artist").distinct()
+            write_batch(table.read_near(changed, batch_id + 1).join(changed, "artist", "left_semi"), updates, batch_id)
 
-    return _start(table, "artist_count_updates", checkpoint, trigger).outputMode("update").foreachBatch(write).start()
+    return start_batches(songs_stream, "artist_counts", out, checkpoint, _artist_records, step, trigger)
 
 
-def read_latest_table(spark: SparkSession, out: str, columns: list[str]) -> DataFrame:
-    """The newest complete table in a folder of per-micro-batch tables."""
-    latest = newest_version(spark, out)
-    if latest is None:
-        return spark.createDataFrame([], struct_of(columns))
-    return spark.read.schema(struct_of(columns)).parquet(latest)
+def number_records(records: DataFrame, batch_id: int, table: KeyedTable) -> DataFrame:
+    """Song records with their artist's running ``count``, continued from the table's version before ``batch_id``."""
+    base = table.read_near(records, batch_id).withColumnRenamed("count", "_base")
+    ranked = running_count(records, "artist", songs.ARRIVAL, "record_time")
+    return ranked.join(base, "artist", "left").withColumn(
+        "count", (F.col("count") + F.coalesce(F.col("_base"), F.lit(0))).cast("long")).drop("_base")
 
 
-CHANGELOG_SCHEMA = struct_of(songs.CHANGELOG_COLUMNS)
-COUNT_STATE = StructType([StructField("count", LongType())])
+def start_artist_count_changelog(songs_stream: DataFrame, out: str, checkpoint: str, trigger: Trigger = None) -> StreamingQuery:
+    """Append one ``(partition, offset, artist, count)`` update for every song record to ``out``.
 
+    Updates are never merged, and a restart continues the counts, which are kept
+    in ``out/_counts``.  No task sorts all records of a hot artist, see ``running_count``.
+    """
+    table = count_table(f"{out}/_counts")
 
-def _advance_counts(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Number one artist's records of a micro-batch after its stored count, in arrival order."""
-    seen = state.get[0] if state.exists else 0
-    rows = pd.concat(list(chunks), ignore_index=True)
-    rows = rows.sort_values(["record_time", "partition", "offset"], kind="mergesort")
-    counts = seen + pd.RangeIndex(1, len(rows) + 1).to_numpy(dtype="int64")
-    state.update((int(seen + len(rows)),))
-    yield pd.DataFrame({
-        "partition": rows["partition"].to_numpy(dtype="int32"),
-        "offset": rows["offset"].to_numpy(dtype="int64"),
-        "artist": rows["artist"].to_numpy(dtype=object),
-        "count": counts,
-    })
+    def step(records: DataFrame, batch_id: int) -> None:
+        records = records.persist()
+        try:
+            write_batch(number_records(records, batch_id, table).select(*songs.CHANGELOG_COLUMNS), out, batch_id)
+            merge_counts(records, batch_id, table)
+        finally:
+            records.unpersist()
 
+    return start_batches(songs_stream, "artist_count_changelog", out, checkpoint, _artist_records, step, trigger)
 
-def advance_changelog(batch: DataFrame, batch_id: int, out: str, counts: str) -> None:
-    """Number one micro-batch's song records after the stored counts, then store the new counts.
 
-    The batch is numbered with the two-level ``running_count`` (no task sorts
-    all of a hot artist's records), offset by each artist's count in the
-    newest stored version before ``batch_id``.  Updates go to
-    ``out/batch_id=<n>`` and the counts to version ``n`` of ``counts``; both
-    are rewritten identically if the micro-batch is retried.
-    """
-    spark = batch.sparkSession
-    batch = batch.persist()
-    try:
-        previous = newest_version(spark, counts, batch_id)
-        if previous is None:
-            base = spark.createDataFrame([], "artist STRING, _base BIGINT")
-        else:
-            base = spark.read.schema(struct_of(["artist", "count"])).parquet(previous).withColumnRenamed("count", "_base")
-        ranked = running_count(batch, "artist", songs.ARRIVAL, "record_time")
-        updates = ranked.join(base, "artist", "left").select(
-            "partition", "offset", "artist",
-            (F.col("count") + F.coalesce(F.col("_base"), F.lit(0))).cast("long").alias("count"),
-        )
-        updates.write.mode("overwrite").parquet(f"{out}/{BATCH}={batch_id}")
-        merge_counts(batch, batch_id, counts)
-    finally:
-        batch.unpersist()
-
-
-def start_artist_count_changelog(songs_stream: DataFrame, out: str, checkpoint: str,
-                                 trigger: dict[str, Any] | None = None,
-                                 delay: str | None = DEFAULT_ARRIVAL_DELAY, state: str = "operator") -> StreamingQuery:
-    """Append one ``(partition, offset, artist, count)`` update per song record.
-
-    Updates are never merged, and a restart continues the counts.  Two ways
-    to keep the running counts:
-
-    * ``state="operator"`` (default): one count per artist in the query's
-      state store (``applyInPandasWithState``); within a micro-batch an
-      artist's records are numbered in arrival order after it, in one task
-      per artist, so a micro-batch's share of a hot artist must fit a task.
-      Output: a Parquet folder ``out``.
-    * ``state="table"``: each micro-batch is numbered in Spark with the
-      two-level running count, and the counts are kept as versions of a
-      table next to the output (see ``advance_changelog``); no task sorts a
-      whole artist.  Output: ``out/updates/batch_id=<n>``, read with
-      ``read_batch_table``.
-    """
-    records = _artist_records(songs_stream, delay)
-    if state == "table":
-        def step(batch: DataFrame, batch_id: int) -> None:
-            advance_changelog(batch, batch_id, f"{out}/updates", f"{out}/counts")
-
-        return _start(records, "artist_count_changelog", checkpoint, trigger).foreachBatch(step).start()
-    if state != "operator":
-        raise ValueError(f"state must be 'operator' or 'table', not {state!r}")
-    log = records.groupBy("artist").applyInPandasWithState(
-        _advance_counts, CHANGELOG_SCHEMA, COUNT_STATE, "append", GroupStateTimeout.NoTimeout
-    )
-    return _start(log, "artist_count_changelog", checkpoint, trigger).format("parquet").outputMode("append").start(out)
+# --- the latest of each client --------------------------------------------------
 
+CLIENT_VALUE = ["name", "age", "vip"]
+CLIENT_ORDER = ["record_time", "partition", "offset"]
 
-def merge_counts(batch: DataFrame, batch_id: int, target: str, key: str = "artist") -> None:
-    """Merge one micro-batch's records into the keyed count table kept as versions under ``target``.
 
-    Version ``batch_id`` is the newest complete version before it plus the
-    batch's counts per key: new keys inserted, known keys updated, no key
-    twice.  Running it again for the same ``batch_id`` rewrites the same
-    version from the same predecessor, so a retried micro-batch is a no-op.
-    """
-    spark = batch.sparkSession
-    columns = [key, "count"]
-    delta = batch.groupBy(key).agg(F.count(F.lit(1)).alias("delta"))
-    earlier = newest_version(spark, target, batch_id)
-    if earlier:
-        previous = spark.read.schema(struct_of(columns)).parquet(earlier)
-    else:
-        previous = spark.createDataFrame([], struct_of(columns))
-    merged = previous.join(delta, key, "full_outer").select(
-        key,
-        (F.coalesce(F.col("count"), F.lit(0)) + F.coalesce(F.col("delta"), F.lit(0))).cast("long").alias("count"),
-    )
-    merged.write.mode("overwrite").parquet(f"{target}/{BATCH}={batch_id}")
-    mark_complete(spark, f"{target}/{BATCH}={batch_id}")
+def latest_table(folder: str, key: str, columns: list[str]) -> KeyedTable:
+    """A table with each key's latest record; ``_deleted`` marks keys whose latest record is a tombstone."""
+    return KeyedTable(folder, StructType([*struct_of([key, *columns]).fields, StructField("_deleted", BooleanType())]), [key])
 
 
-def start_artist_counts_upsert(songs_stream: DataFrame, target: str, checkpoint: str,
-                               trigger: dict[str, Any] | None = None,
-                               delay: str | None = DEFAULT_ARRIVAL_DELAY) -> StreamingQuery:
-    """Merge each micro-batch's per-artist counts into a keyed table (see ``merge_counts``).
+def merge_latest(records: DataFrame, batch_id: int, table: KeyedTable, order: list[str], value_fields: list[str]) -> None:
+    """Let each key's latest record in ``order`` replace the stored one, if that is older.
 
-    The table is kept as versions ``target/batch_id=<n>``; ``read_latest_table``
-    reads the newest.
+    Deleted keys stay as markers, so that an older record arriving later can't revive them.
     """
-    records = _artist_records(songs_stream, delay)
+    key, *columns = table.schema.fieldNames()[:-1]
+    latest = latest_records(records, key, order, columns).withColumn("_deleted", ~has_value(value_fields))
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_counts(batch, batch_id, target)
+    def merge(old: DataFrame, new: DataFrame) -> DataFrame:
+        record = F.max_by(F.struct(*columns, "_deleted"), F.struct(*order)).alias("_latest")
+        return old.unionByName(new).groupBy(key).agg(record).select(key, "_latest.*")
 
-    return _start(records, "artist_counts_upsert", checkpoint, trigger).foreachBatch(merge).start()
+    table.update(batch_id, latest, merge)
 
 
-def merge_latest(batch: DataFrame, batch_id: int, target: str, key: str, order: list[str],
-                 columns: list[str], value_fields: list[str]) -> None:
-    """Merge one micro-batch into a keyed table holding each key's latest record.
+def client_table(folder: str) -> KeyedTable:
+    """The table that ``start_client_table`` keeps in ``folder``."""
+    return latest_table(folder, "key", [*CLIENT_VALUE, *CLIENT_ORDER])
 
-    The batch's latest record per key replaces the stored one when it comes
-    later in ``order``; a tombstone (all ``value_fields`` null) as the latest
-    record deletes the key.  Versions live in ``target/batch_id=<n>``, each
-    computed from the newest complete version before it, so a retried
-    micro-batch rewrites the same version.
-    """
-    spark = batch.sparkSession
-    stored = [key, *columns, "_deleted"]
-    schema = StructType(list(struct_of([key, *columns]).fields) + [StructField("_deleted", BooleanType())])
-    latest = latest_records(batch, key, order, columns).withColumn("_deleted", ~has_value(value_fields))
-    earlier = newest_version(spark, target, batch_id)
-    if earlier:
-        previous = spark.read.schema(schema).parquet(earlier)
-    else:
-        previous = spark.createDataFrame([], schema)
-    # Both sides carry the ordering columns; the later record of a key wins.
-    rank = F.struct(*[F.col(c) for c in order])
-    both = previous.select(*stored).unionByName(latest.select(*stored))
-    merged = both.groupBy(key).agg(F.max_by(F.struct(*[F.col(c) for c in stored if c != key]), rank).alias("_r"))
-    # Deleted keys stay as markers, so an older record arriving later cannot revive them.
-    merged.select(key, "_r.*").write.mode("overwrite").parquet(f"{target}/{BATCH}={batch_id}")
-    mark_complete(spark, f"{target}/{BATCH}={batch_id}")
-
-
-def read_keyed_table(spark: SparkSession, target: str, key: str, columns: list[str]) -> DataFrame:
-    """The newest version of a table kept by ``merge_latest``, without deleted keys."""
-    schema = StructType(list(struct_of([key, *columns]).fields) + [StructField("_deleted", BooleanType())])
-    latest = newest_version(spark, target)
-    if latest is None:
-        return spark.createDataFrame([], struct_of([key, *columns]))
-    return spark.read.schema(schema).parquet(latest).where(~F.col("_deleted")).select(key, *columns)
-
-
-def start_client_table(clients: DataFrame, target: str, checkpoint: str,
-                       trigger: dict[str, Any] | None = None,
-                       delay: str | None = DEFAULT_ARRIVAL_DELAY) -> StreamingQuery:
-    """Keep the client table (each client's latest record) current from the client stream.
-
-    See ``merge_latest``; ``read_keyed_table`` reads the newest version.
-    """
-    columns = ["name", "age", "vip", "partition", "offset", "record_time"]
-    records = distinct_arrivals(clients.where(F.col("key").isNotNull()).select("key", *columns),
-                                ["partition", "offset"], delay)
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_latest(batch, batch_id, target, "key", ["record_time", "partition", "offset"], columns,
-                     ["name", "age", "vip"])
-
-    return _start(records, "client_table", checkpoint, trigger).foreachBatch(merge).start()
-
-
-VIP_CHANGE_SCHEMA = StructType([
-    StructField("key", StringType()),
-    StructField("vip", BooleanType()),
-    StructField("previous_vip", BooleanType()),
-    StructField("partition", IntegerType()),
-    StructField("offset", LongType()),
-    StructField("record_time", TimestampType()),
-])
-FLAG_STATE = StructType([StructField("vip", BooleanType())])
-
-
-def _flag_changes(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Emit one client's records whose VIP flag differs from its previous known flag."""
-    last = state.get[0] if state.exists else None
-    rows = pd.concat(list(chunks), ignore_index=True)
-    rows = rows.sort_values(["record_time", "partition", "offset"], kind="mergesort").reset_index(drop=True)
-    flag = rows["vip"].astype("boolean")
-    previous = flag.ffill().shift(1)
-    if last is not None:
-        previous = previous.fillna(last)
-    changed = flag.notna() & (previous.isna() | (flag != previous)).fillna(True)
-    known = flag.dropna()
-    if len(known):
-        state.update((bool(known.iloc[-1]),))
-    mask = changed.to_numpy(dtype=bool)
-    out = rows[mask]
-    before = previous[mask]
-    yield pd.DataFrame({
-        "key": out["key"].to_numpy(dtype=object),
-        "vip": out["vip"].astype(bool).to_numpy(),
-        "previous_vip": before.astype(object).where(before.notna(), None).to_numpy(),
-        "partition": out["partition"].to_numpy(dtype="int32"),
-        "offset": out["offset"].to_numpy(dtype="int64"),
-        "record_time": out["record_time"].to_numpy(),
-    })
-
-
-def start_vip_status_changes(clients: DataFrame, out: str, checkpoint: str,
-                             trigger: dict[str, Any] | None = None,
-                             delay: str | None = DEFAULT_ARRIVAL_DELAY) -> StreamingQuery:
-    """Append the client records whose VIP flag differs from the client's previous known flag.
-
-    The state is one flag per client.  Within a micro-batch a client's records
-    are taken in arrival order after it, so the result equals the batch
-    ``vip_status_changes`` whatever the split, and a restart continues from
-    the stored flags.
-    """
-    records = distinct_arrivals(
-        clients.where(F.col("key").isNotNull()).select("key", "vip", "partition", "offset", "record_time"),
-        ["partition", "offset"], delay)
-    changes = records.groupBy("key").applyInPandasWithState(
-        _flag_changes, VIP_CHANGE_SCHEMA, FLAG_STATE, "append", GroupStateTimeout.NoTimeout
-    )
-    return _start(changes, "vip_status_changes", checkpoint, trigger).format("parquet").outputMode("append").start(out)
 
+def start_client_table(clients: DataFrame, out: str, checkpoint: str, trigger: Trigger = None) -> StreamingQuery:
+    """Keep each client's latest record current from the client stream, in the table ``client_table(out)``."""
+    table = client_table(out)
+    return start_batches(
+        clients, "client_table", out, checkpoint,
+        lambda batch: batch.where(F.col("key").isNotNull()).select("key", *CLIENT_VALUE, *CLIENT_ORDER),
+        lambda records, batch_id: merge_latest(records, batch_id, table, CLIENT_ORDER, CLIENT_VALUE), trigger)
 
-# --- frame ingest ----------------------------------------------------------------
 
-def start_frame_router(frames: DataFrame, registry: dict[int, RegisteredSchema], out: str, checkpoint: str,
-                       trigger: dict[str, Any] | None = None,
-                       delay: str | None = DEFAULT_ARRIVAL_DELAY) -> StreamingQuery:
-    """Decode a stream of raw topic records and write every route per micro-batch.
+VIP_CHANGE_COLUMNS = ["key", "vip", "previous_vip", "partition", "offset", "record_time"]
 
-    Rows land in ``out/batch_id=<n>/route=<record name|Count|quarantine>``,
-    overwritten if the micro-batch is retried.
-    """
-    distinct = distinct_arrivals(frames, ["topic", "partition", "offset"], delay)
-    decoded = decode_frames(distinct, registry)
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").partitionBy("route").parquet(f"{out}/{BATCH}={batch_id}")
+def start_vip_status_changes(clients: DataFrame, out: str, checkpoint: str, trigger: Trigger = None) -> StreamingQuery:
+    """Append the client records whose VIP flag differs from the client's previous known flag.
 
-    return _start(decoded, "frame_router", checkpoint, trigger).foreachBatch(write).start()
+    Each client's last known flag is kept in ``out/_flags``.  The result equals the
+    batch job's whatever the split into micro-batches.
+    """
+    flags = KeyedTable(f"{out}/_flags", struct_of(["key", "vip"]), ["key"])
 
+    def step(records: DataFrame, batch_id: int) -> None:
+        records = records.persist()
+        try:
+            known = flags.read_near(records, batch_id).withColumnRenamed("vip", "_stored")
+            timed = previous_value(records, "key", "vip", CLIENT_ORDER, "record_time", "previous_vip").join(known, "key", "left")
+            timed = timed.withColumn("previous_vip", F.coalesce("previous_vip", "_stored"))
+            changed = F.col("vip").isNotNull() & ~F.col("vip").eqNullSafe(F.col("previous_vip"))
+            write_batch(timed.where(changed).select(*VIP_CHANGE_COLUMNS), out, batch_id)
+            latest = records.where(F.col("vip").isNotNull()).groupBy("key").agg(F.max_by("vip", F.struct(*CLIENT_ORDER)).alias("_new"))
+            flags.update(batch_id, latest, lambda old, new: old.join(new, "key", "full_outer").select(
+                "key", F.coalesce("_new", "vip").alias("vip")))
+        finally:
+            records.unpersist()
 
-# --- deployed forms: bytes in, bytes out ------------------------------------------
+    return start_batches(
+        clients, "vip_status_changes", out, checkpoint,
+        lambda batch: batch.where(F.col("key").isNotNull()).select("key", "vip", *CLIENT_ORDER), step, trigger)
 
-def _decoded_topic(frames: DataFrame, registry: dict[int, RegisteredSchema], topic: str,
-                   delay: str | None) -> tuple[DataFrame, RegisteredSchema]:
-    entry = schema_for(registry, subject=f"{topic}-value")
-    distinct = distinct_arrivals(frames.where(F.col("topic") == topic).withColumnRenamed("key", "raw_key")
-                                 .withColumn("key", F.col("raw_key")),
-                                 ["topic", "partition", "offset"], delay)
-    decoded = decode_frames(distinct, registry, fields=list(entry.fields), keep=["raw_key", "value"])
-    return decoded, entry
 
+# --- raw topic records ------------------------------------------------------------
 
-def _write_outputs(out: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").partitionBy("output").parquet(f"{out}/{BATCH}={batch_id}")
+def start_frame_router(frames: DataFrame, registry: dict[int, RegisteredSchema], out: str, checkpoint: str,
+                       trigger: Trigger = None) -> StreamingQuery:
+    """Decode a stream of raw topic records and write every route per micro-batch.
 
-    return write
+    Rows land in ``out/batch_id=<n>/route=<record name|Count|quarantine>``.
+    """
+    return start_batches(frames, "frame_router", out, checkpoint, lambda batch: batch,
+                         lambda fresh, batch_id: write_batch(decode_frames(fresh, registry), out, batch_id, "route"), trigger)
 
 
-def start_vip_clients_topic(frames: DataFrame, registry: dict[int, RegisteredSchema], out: str, checkpoint: str,
-                            trigger: dict[str, Any] | None = None,
-                            delay: str | None = DEFAULT_ARRIVAL_DELAY) -> StreamingQuery:
-    """The VIP filter on topic bytes: VIP records re-encoded, undecodable records quarantined.
+def start_topic_mirror(frames: DataFrame, out: str, checkpoint: str, trigger: Trigger = None) -> StreamingQuery:
+    """Copy every record of a log of raw topic records to ``out`` once, tombstones and undecodable ones included.
 
-    Each micro-batch writes ``out/batch_id=<n>/output=<vip|quarantine>`` with
-    ``key``, ``value`` (bytes), ``partition``, ``offset`` and ``reason``.
-    """
-    decoded, entry = _decoded_topic(frames, registry, "client-events", delay)
-    kept = decoded.where((F.col("route") == QUARANTINE) | ((F.col("route") == entry.record) & F.coalesce(F.col("vip"), F.lit(False))))
-    tagged = kept.select(
-        "*",
-        F.when(F.col("route") == QUARANTINE, F.lit(QUARANTINE)).otherwise(F.lit("vip")).alias("output"),
-    ).withColumn("encode", F.col("output") == "vip").withColumn("key", F.col("raw_key"))
-    encoded = encode_values(tagged, entry, keep=["output", "key", "partition", "offset", "reason"],
-                            when="encode", otherwise="value")
-    return _start(encoded, "vip_clients_topic", checkpoint, trigger).foreachBatch(_write_outputs(out)).start()
-
-
-def start_sale_enrichment_topic(frames: DataFrame, registry: dict[int, RegisteredSchema], stores: DataFrame,
-                                out: str, checkpoint: str, trigger: dict[str, Any] | None = None,
-                                delay: str | None = DEFAULT_ARRIVAL_DELAY) -> StreamingQuery:
-    """The sale enrichment on topic bytes.
-
-    Enriched sales are re-encoded as SaleAndStore records; sales from unknown
-    stores keep their input bytes; undecodable records are quarantined.  Each
-    micro-batch writes ``out/batch_id=<n>/output=<enriched|error|quarantine>``.
-    """
-    side = enrichment.store_side(stores)
-    target = schema_for(registry, subject="enriched-sale-events-value")
-    decoded, entry = _decoded_topic(frames, registry, "sale-events", delay)
-    joined = decoded.join(side.withColumn("known", F.lit(True)), "storeid", "left")
-    tagged = joined.select(
-        "*",
-        F.when(F.col("route") == QUARANTINE, F.lit(QUARANTINE))
-        .when(F.coalesce(F.col("known"), F.lit(False)), F.lit(enrichment.ENRICHED))
-        .otherwise(F.lit(enrichment.ERROR)).alias("output"),
-    ).withColumn("encode", F.col("output") == enrichment.ENRICHED).withColumn("key", F.col("raw_key"))
-    encoded = encode_values(tagged, target, keep=["output", "key", "partition", "offset", "reason"],
-                            when="encode", otherwise="value")
-    return _start(encoded, "sale_enrichment_topic", checkpoint, trigger).foreachBatch(_write_outputs(out)).start()
-
-
-def start_discounted_purchases_topic(coupon_frames: DataFrame, purchase_frames: DataFrame,
-                                     registry: dict[int, RegisteredSchema], out: str, checkpoint: str,
-                                     delay: str = DEFAULT_JOIN_DELAY,
-                                     trigger: dict[str, Any] | None = None) -> StreamingQuery:
-    """The coupon join on topic bytes: discounted purchases out as Purchase records keyed by product.
-
-    Undecodable records do not take part; ``start_frame_router`` quarantines them.
+    ``copied_offsets`` lists what has been copied.
     """
-    purchase_schema = schema_for(registry, record="Purchase")
-
-    def decoded(frames: DataFrame, topic: str) -> DataFrame:
-        entry = schema_for(registry, subject=f"{topic}-value")
-        rows = decode_frames(frames.where(F.col("topic") == topic), registry, fields=list(entry.fields))
-        return rows.where(F.col("route") == entry.record)
-
-    c = _join_side(decoded(coupon_frames, "coupon-events"), "c_", ["timestamp", "discount"], delay)
-    p = _join_side(decoded(purchase_frames, "purchase-events"), "p_",
-                   ["timestamp", "productid", "productdescription", "amount"], delay)
-    joined = _bucketed_pairs(c, p, WINDOW_MS, WINDOW_MS).select(
-        utf8_bytes("p_productid").alias("key"),
-        F.col("p_timestamp").alias("timestamp"),
-        F.col("p_productid").alias("productid"),
-        F.col("p_productdescription").alias("productdescription"),
-        apply_discount("p_amount", "c_discount").alias("amount"),
-    )
-    encoded = encode_values(joined, purchase_schema, keep=["key"])
-    return (_start(encoded, "discounted_purchases_topic", checkpoint, trigger)
-            .format("parquet").outputMode("append").start(out))
+    return start_batches(frames, "topic_mirror", out, checkpoint, lambda batch: batch,
+                         lambda fresh, batch_id: write_batch(fresh, out, batch_id), trigger)
 
 
-def start_artist_counts_topic(frames: DataFrame, registry: dict[int, RegisteredSchema], out: str,
-                              checkpoint: str, trigger: dict[str, Any] | None = None,
-                              delay: str | None = DEFAULT_ARRIVAL_DELAY) -> StreamingQuery:
-    """The song count on topic bytes: one count-topic record (artist key, 8-byte count) per song.
-
-    Undecodable records are not counted; ``start_frame_router`` quarantines them.
-    """
-    decoded, entry = _decoded_topic(frames, registry, "song-events", delay)
-    songs_rows = decoded.where((F.col("route") == entry.record) & F.col("artist").isNotNull()).select(
-        "artist", "partition", "offset", "record_time")
-    log = songs_rows.groupBy("artist").applyInPandasWithState(
-        _advance_counts, CHANGELOG_SCHEMA, COUNT_STATE, "append", GroupStateTimeout.NoTimeout
-    )
-    records = log.select(utf8_bytes("artist").alias("key"), long_to_bytes("count").alias("value"),
-                         "partition", "offset")
-    return _start(records, "artist_counts_topic", checkpoint, trigger).format("parquet").outputMode("append").start(out)
+def copied_offsets(spark: SparkSession, out: str) -> DataFrame:
+    """The records that a job with output folder ``out`` has handled, as unbroken runs of offsets."""
+    return HandledRecords(f"{out}/_handled").runs(spark)

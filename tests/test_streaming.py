@@ -6,19 +6,30 @@ from __future__ import annotations
 import datetime as dt
 import json
 import os
+import random
+from collections import Counter
 
+import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from eventide import streaming
-from eventide.plans import coupons, enrichment, songs, vip
+from eventide.operators import load_registry
+from eventide.plans import coupons, enrichment, ingest, songs, vip
 from eventide.schemas import TABLE_SCHEMAS, struct_of
-from eventide.sources import read_feed, read_feed_stream, read_topic
+from eventide.session import list_folders
+from eventide.sources import distinct_records, read_feed, read_feed_stream, read_table, read_topic
 from tests.conftest import data_root, rows_of_spark
-from tests.test_fixtures import FIVE_SONGS, T, _coupon, _purchase, _songs, feed
+from tests.test_fixtures import T, _coupon, _purchase, feed
 
 UTC = dt.timezone.utc
 
 
+@pytest.fixture
+def odd():
+    return os.path.join(data_root(), "odd")
+
+
 def _append(df, folder):
     df.write.mode("append").parquet(folder)
 
@@ -28,68 +39,196 @@ def _run(query):
     return query
 
 
-def test_changelog_continues_after_restart(spark, scratch):
-    src, out, ck = f"{scratch}/src", f"{scratch}/out", f"{scratch}/ck"
-    schema = TABLE_SCHEMAS["song_feed"]
-    parts = [FIVE_SONGS[:3], FIVE_SONGS[3:] + [FIVE_SONGS[3]]]  # the last is a repeated delivery
-    for part in parts:
-        _append(_songs(spark, part), src)
-        _run(streaming.start_artist_count_changelog(read_feed_stream(spark, src, schema), out, ck))
-    log = sorted((r["offset"], r["artist"], r["count"]) for r in read_topic(spark, out).collect())
-    assert log == [(1, "Tin Owls", 1), (2, "Tin Owls", 2), (3, "Amber Harbour", 1),
-                   (4, "Tin Owls", 3), (5, "Amber Harbour", 2)]
+def _replay(spark, table, data_dir, folder, start, slices=3, ordered=True):
+    """Feed ``table`` in ``slices`` parts and restart the job after each.
 
-
-def _replay(spark, table, data_dir, folder, start, slices=3):
-    """Feed ``table`` in broker-time order in ``slices`` parts, restarting the job after each."""
+    In broker-time order, or else with records dealt out at random and every
+    third one delivered again with the last part.
+    """
     df = read_feed(spark, data_dir, table)
-    bounds = df.agg(F.min("record_time").alias("lo"), F.max("record_time").alias("hi")).first()
-    step = (bounds["hi"] - bounds["lo"]) / slices
-    edges = [bounds["lo"] + step * i for i in range(1, slices)]
-    lo = None
-    for hi in edges + [None]:
-        part = df
-        if lo is not None:
-            part = part.where(F.col("record_time") > F.lit(lo))
-        if hi is not None:
-            part = part.where(F.col("record_time") <= F.lit(hi))
-        _append(part, folder)
+    if ordered:
+        place = F.percent_rank().over(Window.orderBy("record_time"))
+        cut = df.withColumn("_slice", F.least(F.floor(place * slices), F.lit(slices - 1)))
+    else:
+        cut = df.withColumn("_slice", F.pmod(F.xxhash64("partition", "offset"), F.lit(slices)))
+        cut = cut.union(cut.where("offset % 3 = 0").withColumn("_slice", F.lit(slices - 1).cast("long")))
+    for number in range(slices):
+        _append(cut.where(F.col("_slice") == number).drop("_slice"), folder)
         _run(start(read_feed_stream(spark, folder, TABLE_SCHEMAS[table])))
-        lo = hi
-
 
-def test_stream_jobs_equal_batch_jobs(spark, scratch):
-    data_dir = os.path.join(data_root(), "odd")
 
-    _replay(spark, "client_feed", data_dir, f"{scratch}/clients",
-            lambda s: streaming.start_vip_clients(s, f"{scratch}/vip", f"{scratch}/ck-vip"))
-    got = read_topic(spark, f"{scratch}/vip", struct_of(vip.VIP_COLUMNS))
-    assert rows_of_spark(got) == rows_of_spark(vip.keep_vip(read_feed(spark, data_dir, "client_feed")))
-
-    stores = read_feed(spark, data_dir, "store_lookup")
-    _replay(spark, "sale_feed", data_dir, f"{scratch}/sales",
-            lambda s: streaming.start_sale_enrichment(s, stores, f"{scratch}/enrich", f"{scratch}/ck-enrich"))
-    routed = enrichment.route_sales(read_feed(spark, data_dir, "sale_feed").dropDuplicates(["partition", "offset"]),
-                                    enrichment.store_side(stores))
-    enriched = streaming.read_batch_routes(spark, f"{scratch}/enrich", "output", "enriched", enrichment.ENRICHED_COLUMNS)
-    rejected = streaming.read_batch_routes(spark, f"{scratch}/enrich", "output", "error", enrichment.SALE_COLUMNS)
-    assert rows_of_spark(enriched) == rows_of_spark(enrichment.enriched_rows(routed))
-    assert rows_of_spark(rejected) == rows_of_spark(enrichment.rejected_rows(routed))
-
-    _replay(spark, "song_feed", data_dir, f"{scratch}/songs",
-            lambda s: streaming.start_artist_counts_table(s, f"{scratch}/table", f"{scratch}/ck-table"))
-    _replay(spark, "song_feed", data_dir, f"{scratch}/songs2",
-            lambda s: streaming.start_artist_counts_upsert(s, f"{scratch}/upsert", f"{scratch}/ck-upsert"))
-    _replay(spark, "song_feed", data_dir, f"{scratch}/songs3",
+# --- state kept as tables ---------------------------------------------------------
+
+@pytest.mark.parametrize("few", [0, 1000])
+def test_handled_records_equal_a_set_of_ids(spark, scratch, few, monkeypatch):
+    monkeypatch.setattr(streaming.tables, "FEW_RUNS", few)
+    rng = random.Random(41)
+    handled = streaming.HandledRecords(scratch)
+    seen: set = set()
+    # Offsets around the edge of two stretches, in any order, with repeats and a partition that lags.
+    for batch_id in range(6):
+        ids = [(rng.choice("ab"), rng.randrange(2), rng.randrange(1_000, 1_080)) for _ in range(90)]
+        ids += [("b", 7, o) for o in range(200_000 * batch_id, 200_000 * batch_id + 3)]
+        batch = spark.createDataFrame(ids, "topic STRING, partition INT, offset BIGINT")
+        for _ in range(2 if batch_id % 2 else 1):  # every other micro-batch is retried
+            fresh = handled.unseen(batch, batch_id)
+            assert Counter(tuple(r) for r in fresh.collect()) == Counter(set(ids) - seen)
+            handled.add(batch, batch_id)
+        seen |= set(ids)
+    want = {(t, p, o) for t, p, o in seen if (t, p, o - 1) not in seen}
+    runs = handled.runs(spark).collect()
+    assert {(r.topic, r.partition, r.first_offset) for r in runs} == want and len(runs) == len(want)
+    assert sum(r.last_offset - r.first_offset + 1 for r in runs) == len(seen)
+
+
+def test_a_log_without_gaps_is_one_run_however_long(spark, scratch):
+    handled = streaming.HandledRecords(scratch)
+    for batch_id in range(3):
+        handled.add(spark.range(batch_id * 300_000, (batch_id + 1) * 300_000).select(F.lit(0).alias("partition"), F.col("id").alias("offset")), batch_id)
+    assert [tuple(r) for r in handled.runs(spark).collect()] == [("", 0, 0, 899_999)]
+
+
+def test_a_version_rewrites_only_the_parts_it_touches(spark, scratch):
+    table = streaming.count_table(scratch)
+    artists = lambda names: spark.createDataFrame([(n,) for n in names], "artist STRING")
+    streaming.merge_counts(artists([f"a{i}" for i in range(500)]), 0, table)
+    for batch_id in range(1, 6):
+        for _ in range(2):  # each micro-batch is retried
+            streaming.merge_counts(artists(["a7", "new", "a7"]), batch_id, table)
+    counts = {r.artist: r["count"] for r in table.read(spark).collect()}
+    assert counts == {f"a{i}": 1 for i in range(500)} | {"a7": 11, "new": 5}
+    assert {r.artist: r["count"] for r in table.read(spark, 5).collect()}["a7"] == 9
+    folders = {v: list_folders(spark, f"{scratch}/{v}") for v in list_folders(spark, scratch)}
+    # The first version still holds what never changed; versions between it and the last two are gone.
+    assert set(folders) == {"version=0", "version=4", "version=5"}
+    assert len(folders["version=5"]) <= 2 and 14 <= len(folders["version=0"]) <= 16
+    # A table opened anew goes on from there and deletes nothing that it didn't write.
+    again = streaming.count_table(scratch)
+    streaming.merge_counts(artists(["a7"]), 6, again)
+    assert {r.artist: r["count"] for r in again.read(spark).collect()}["a7"] == 12
+    assert set(list_folders(spark, scratch)) == {*folders, "version=6"}
+
+
+def test_a_tombstone_stays_deleted(spark, scratch):
+    start = dt.datetime(2026, 3, 2, tzinfo=UTC)
+    rows = [("k", "first", 30, True, 0, 1, start), ("k", None, None, None, 0, 2, start + dt.timedelta(days=1)), ("j", "other", 40, False, 0, 3, start)]
+    clients, table = feed(spark, "client_feed", rows), streaming.client_table(scratch)
+    # The tombstone comes before the record that it deletes.
+    for batch_id, offset in enumerate([2, 1, 3, 3]):
+        streaming.merge_latest(clients.where(F.col("offset") == offset), batch_id, table, streaming.jobs.CLIENT_ORDER, streaming.jobs.CLIENT_VALUE)
+    assert [r.key for r in table.read(spark).where("not _deleted").collect()] == ["j"]
+
+
+# --- jobs against their batch versions ------------------------------------------------
+
+def test_record_jobs_take_any_order_and_repeats(spark, scratch, odd):
+    _replay(spark, "client_feed", odd, f"{scratch}/clients",
+            lambda s: streaming.start_vip_clients(s, f"{scratch}/vip", f"{scratch}/ck-vip"), ordered=False)
+    got = streaming.read_batches(spark, f"{scratch}/vip", vip.VIP_COLUMNS)
+    assert rows_of_spark(got) == rows_of_spark(vip.keep_vip(read_feed(spark, odd, "client_feed")))
+
+    stores = read_feed(spark, odd, "store_lookup")
+    _replay(spark, "sale_feed", odd, f"{scratch}/sales",
+            lambda s: streaming.start_sale_enrichment(s, stores, f"{scratch}/enrich", f"{scratch}/ck-enrich"), ordered=False)
+    routed = enrichment.route_sales(distinct_records(read_feed(spark, odd, "sale_feed")), enrichment.store_side(stores))
+    columns = ["output", *enrichment.ENRICHED_COLUMNS, "storeid"]
+    got = streaming.read_batches(spark, f"{scratch}/enrich", columns)
+    assert rows_of_spark(got) == rows_of_spark(routed.select(*columns))
+
+    _replay(spark, "song_feed", odd, f"{scratch}/songs",
+            lambda s: streaming.start_artist_counts(s, f"{scratch}/table", f"{scratch}/ck-table", updates=f"{scratch}/updates"), ordered=False)
+    counts = rows_of_spark(songs.artist_counts(read_feed(spark, odd, "song_feed")))
+    assert rows_of_spark(streaming.count_table(f"{scratch}/table").read(spark)) == counts
+    # The last update of each artist is its count in the table.
+    updates = spark.read.parquet(f"{scratch}/updates").groupBy("artist").agg(F.max_by("count", "batch_id"))
+    assert rows_of_spark(updates) == counts
+
+    _replay(spark, "client_feed", odd, f"{scratch}/clients2",
+            lambda s: streaming.start_client_table(s, f"{scratch}/latest", f"{scratch}/ck-latest"), ordered=False)
+    latest = streaming.client_table(f"{scratch}/latest").read(spark).where("not _deleted").select(*vip.VIP_COLUMNS)
+    assert rows_of_spark(latest) == rows_of_spark(vip.client_table(spark, odd))
+
+
+def test_changelogs_continue_after_restarts(spark, scratch, odd):
+    _replay(spark, "song_feed", odd, f"{scratch}/songs",
             lambda s: streaming.start_artist_count_changelog(s, f"{scratch}/log", f"{scratch}/ck-log"))
-    want = rows_of_spark(songs.artist_counts(read_feed(spark, data_dir, "song_feed")))
-    assert rows_of_spark(streaming.read_latest_table(spark, f"{scratch}/table", ["artist", "count"])) == want
-    assert rows_of_spark(streaming.read_latest_table(spark, f"{scratch}/upsert", ["artist", "count"])) == want
-    log = read_topic(spark, f"{scratch}/log", struct_of(songs.CHANGELOG_COLUMNS))
-    want_log = songs.artist_changelog(read_feed(spark, data_dir, "song_feed"))
-    assert rows_of_spark(log) == rows_of_spark(want_log)
+    log = streaming.read_batches(spark, f"{scratch}/log", songs.CHANGELOG_COLUMNS)
+    assert rows_of_spark(log) == rows_of_spark(songs.artist_changelog(read_feed(spark, odd, "song_feed")))
+
+    _replay(spark, "client_feed", odd, f"{scratch}/clients",
+            lambda s: streaming.start_vip_status_changes(s, f"{scratch}/flags", f"{scratch}/ck-flags"))
+    changes = streaming.read_batches(spark, f"{scratch}/flags", streaming.jobs.VIP_CHANGE_COLUMNS)
+    assert rows_of_spark(changes) == rows_of_spark(vip.vip_status_changes(spark, odd))
 
 
+def test_changelog_over_several_micro_batches_in_one_run(spark, scratch, odd):
+    songs_df = read_feed(spark, odd, "song_feed")
+    half = songs_df.agg(F.percentile_approx("record_time", 0.5)).first()[0]
+    for part in (F.col("record_time") <= half, F.col("record_time") > half):  # one file each, in arrival order
+        _append(songs_df.where(part).coalesce(1), f"{scratch}/src")
+    stream = read_feed_stream(spark, f"{scratch}/src", TABLE_SCHEMAS["song_feed"], files_per_trigger=1)
+    query = _run(streaming.start_artist_count_changelog(stream, f"{scratch}/out", f"{scratch}/ck"))
+    assert sum(1 for p in query.recentProgress if p.numInputRows > 0) == 2
+    got = streaming.read_batches(spark, f"{scratch}/out", songs.CHANGELOG_COLUMNS)
+    assert rows_of_spark(got) == rows_of_spark(songs.artist_changelog(songs_df))
+
+
+def test_a_stream_without_rows_has_an_empty_result(spark, scratch):
+    empty = spark.createDataFrame([], TABLE_SCHEMAS["client_feed"])
+    _append(empty, f"{scratch}/src")
+    _run(streaming.start_vip_clients(read_feed_stream(spark, f"{scratch}/src", empty.schema), f"{scratch}/out", f"{scratch}/ck"))
+    assert streaming.read_batches(spark, f"{scratch}/out", vip.VIP_COLUMNS).count() == 0
+
+
+def test_mirror_copies_each_record_once(spark, scratch, odd):
+    _replay(spark, "raw_frames", odd, f"{scratch}/src",
+            lambda s: streaming.start_topic_mirror(s, f"{scratch}/out", f"{scratch}/ck"), ordered=False)
+    frames = distinct_records(read_table(spark, odd, "raw_frames"))
+    copy = streaming.read_batches(spark, f"{scratch}/out", frames.columns, binary_key=True)
+    assert rows_of_spark(copy) == rows_of_spark(frames)
+    ids = {tuple(r) for r in frames.select("topic", "partition", "offset").collect()}
+    runs = {tuple(r) for r in streaming.copied_offsets(spark, f"{scratch}/out").collect()}
+    assert {r[:3] for r in runs} == {(t, p, o) for t, p, o in ids if (t, p, o - 1) not in ids}
+    assert sum(last - first + 1 for _, _, first, last in runs) == len(ids)
+
+
+def test_published_records_equal_the_four_batch_jobs(spark, scratch, odd):
+    # A log made of the dumps' records, which pair far more often than the sample's raw ones, and of those.
+    data_dir = f"{scratch}/tables"
+    raw = read_table(spark, odd, "raw_frames")
+    restored = ingest.restore_topics(spark, odd).withColumn("partition", F.col("partition") + 1000)
+    raw.unionByName(restored).write.parquet(f"{data_dir}/raw_frames.parquet")
+    for name in ("schema_registry", "store_lookup"):
+        read_table(spark, odd, name).write.parquet(f"{data_dir}/{name}.parquet")
+    registry, stores = load_registry(read_table(spark, data_dir, "schema_registry")), read_table(spark, data_dir, "store_lookup")
+    sent = []
+    _replay(spark, "raw_frames", data_dir, f"{scratch}/src", lambda s: streaming.start_publisher(
+        s, registry, stores, f"{scratch}/out", f"{scratch}/ck", send=lambda rows: sent.extend(map(tuple, rows.collect()))))
+    published = streaming.read_published(spark, f"{scratch}/out")
+    sales = ingest.enrich_sales_topic(spark, data_dir)
+    want = [
+        ("vip-client-events", ingest.vip_clients_topic(spark, data_dir)), ("artist-counts", ingest.artist_counts_topic(spark, data_dir)),
+        ("enriched-sale-events", sales.where("output = 'enriched'")), ("rejected-sale-events", sales.where("output = 'error'")),
+        ("discounted-purchase-events", ingest.discounted_purchases_topic(spark, data_dir)),
+    ]
+    everything = Counter()
+    for topic, rows in want:
+        expected = rows_of_spark(rows.select(F.lit(topic), "key", "value"))
+        assert expected and rows_of_spark(published.where(F.col("topic") == topic).select("topic", "key", "value")) == expected
+        everything += expected
+    assert Counter((t, k and bytes(k), v and bytes(v)) for t, k, v in sent) == everything
+    bad = ingest.bad_frames(spark, data_dir).where("topic not in ('artist-counts', 'enriched-sale-events')").select("partition", "offset", "reason")
+    assert rows_of_spark(published.where("topic = 'quarantine'").select("partition", "offset", "reason")) == rows_of_spark(bad)
+
+
+def test_publisher_refuses_a_lookup_that_repeats_a_store(spark, scratch):
+    stores = spark.createDataFrame([(1, "a", "b"), (1, "c", "d")], TABLE_SCHEMAS["store_lookup"])
+    with pytest.raises(enrichment.LookupKeyConflict):
+        streaming.start_publisher(spark.range(0), {}, stores, f"{scratch}/out", f"{scratch}/ck")
+
+
+# --- the stream-stream coupon join ------------------------------------------------------
+
 def test_coupon_stream_pairs_across_batches_and_drops_late(spark, scratch):
     csrc, psrc = f"{scratch}/c", f"{scratch}/p"
     cs, ps = TABLE_SCHEMAS["coupon_feed"], TABLE_SCHEMAS["purchase_feed"]
@@ -145,129 +284,6 @@ def test_coupon_stream_is_sub_multiset_of_batch(spark, scratch):
     assert rows_of_spark(got) == rows_of_spark(want)
 
 
-def test_retried_merge_is_a_no_op(spark, scratch):
-    target = f"{scratch}/table"
-    first = spark.createDataFrame([("a",), ("b",), ("a",)], "artist STRING")
-    second = spark.createDataFrame([("a",), ("c",)], "artist STRING")
-    streaming.merge_counts(first, 0, target)
-    streaming.merge_counts(second, 1, target)
-    once = sorted(tuple(r) for r in streaming.read_latest_table(spark, target, ["artist", "count"]).collect())
-    streaming.merge_counts(second, 1, target)  # the micro-batch is retried
-    again = sorted(tuple(r) for r in streaming.read_latest_table(spark, target, ["artist", "count"]).collect())
-    assert once == again == [("a", 3), ("b", 1), ("c", 1)]
-
-
-def test_update_mode_merges_updates_per_micro_batch(spark, scratch):
-    src, out, ck = f"{scratch}/src", f"{scratch}/out", f"{scratch}/ck"
-    schema = TABLE_SCHEMAS["song_feed"]
-    for part in [FIVE_SONGS[:3], FIVE_SONGS[3:]]:
-        _append(_songs(spark, part), src)
-        _run(streaming.start_artist_count_updates(read_feed_stream(spark, src, schema), out, ck))
-    by_batch: dict[int, list] = {}
-    for r in spark.read.parquet(out).collect():
-        by_batch.setdefault(r["batch_id"], []).append((r["artist"], r["count"]))
-    updates = [sorted(rows) for _, rows in sorted(by_batch.items()) if rows]
-    assert updates == [[("Amber Harbour", 1), ("Tin Owls", 2)], [("Amber Harbour", 2), ("Tin Owls", 3)]]
-
-
-def test_client_table_stream_equals_batch_and_retries_are_no_ops(spark, scratch):
-    data_dir = os.path.join(data_root(), "odd")
-    target = f"{scratch}/table"
-    _replay(spark, "client_feed", data_dir, f"{scratch}/clients",
-            lambda s: streaming.start_client_table(s, target, f"{scratch}/ck"))
-    columns = ["name", "age", "vip", "partition", "offset"]
-    got = streaming.read_keyed_table(spark, target, "key", columns)
-    want = vip.client_table(spark, data_dir)
-    assert rows_of_spark(got) == rows_of_spark(want)
-    # A tombstone deletes a key; replaying an older batch id changes nothing newer.
-    clients = feed(spark, "client_feed", [
-        ("k", "ann", 30, True, 0, 1, dt.datetime(2026, 3, 2, tzinfo=UTC)),
-        ("k", None, None, None, 0, 2, dt.datetime(2026, 3, 3, tzinfo=UTC)),
-        ("j", "bob", 40, False, 0, 3, dt.datetime(2026, 3, 3, tzinfo=UTC)),
-    ])
-    small = f"{scratch}/small"
-    streaming.merge_latest(clients.where(F.col("offset") == 1), 0, small, "key",
-                           ["record_time", "partition", "offset"], [*columns, "record_time"], ["name", "age", "vip"])
-    for _ in range(2):
-        streaming.merge_latest(clients.where(F.col("offset") > 1), 1, small, "key",
-                               ["record_time", "partition", "offset"], [*columns, "record_time"], ["name", "age", "vip"])
-    table = [tuple(r) for r in streaming.read_keyed_table(spark, small, "key", columns).collect()]
-    assert table == [("j", "bob", 40, False, 0, 3)]
-
-
-def test_changelog_kept_in_a_table_equals_the_operator(spark, scratch):
-    data_dir = os.path.join(data_root(), "odd")
-    _replay(spark, "song_feed", data_dir, f"{scratch}/songs",
-            lambda s: streaming.start_artist_count_changelog(s, f"{scratch}/log", f"{scratch}/ck", state="table"))
-    got = streaming.read_batch_table(spark, f"{scratch}/log/updates", songs.CHANGELOG_COLUMNS)
-    want = songs.artist_changelog(read_feed(spark, data_dir, "song_feed"))
-    assert rows_of_spark(got) == rows_of_spark(want)
-
-
-def test_table_changelog_continues_after_restart_and_retry(spark, scratch):
-    src, out, ck = f"{scratch}/src", f"{scratch}/out", f"{scratch}/ck"
-    schema = TABLE_SCHEMAS["song_feed"]
-    for part in [FIVE_SONGS[:3], FIVE_SONGS[3:]]:
-        _append(_songs(spark, part), src)
-        _run(streaming.start_artist_count_changelog(read_feed_stream(spark, src, schema), out, ck, state="table"))
-    log = sorted((r["offset"], r["artist"], r["count"])
-                 for r in streaming.read_batch_table(spark, f"{out}/updates", songs.CHANGELOG_COLUMNS).collect())
-    assert log == [(1, "Tin Owls", 1), (2, "Tin Owls", 2), (3, "Amber Harbour", 1),
-                   (4, "Tin Owls", 3), (5, "Amber Harbour", 2)]
-
-
-def test_table_changelog_retried_batch_is_a_no_op(spark, scratch):
-    out, counts = f"{scratch}/updates", f"{scratch}/counts"
-    first = _songs(spark, FIVE_SONGS[:3]).select("artist", "partition", "offset", "record_time")
-    second = _songs(spark, FIVE_SONGS[3:]).select("artist", "partition", "offset", "record_time")
-    streaming.advance_changelog(first, 0, out, counts)
-    for _ in range(2):
-        streaming.advance_changelog(second, 1, out, counts)
-    log = sorted((r["offset"], r["count"]) for r in streaming.read_batch_table(spark, out, songs.CHANGELOG_COLUMNS).collect())
-    assert log == [(1, 1), (2, 2), (3, 1), (4, 3), (5, 2)]
-    table = sorted(tuple(r) for r in streaming.read_latest_table(spark, counts, ["artist", "count"]).collect())
-    assert table == [("Amber Harbour", 2), ("Tin Owls", 3)]
-
-
-def test_changelog_over_several_micro_batches_in_one_run(spark, scratch):
-    data_dir = os.path.join(data_root(), "odd")
-    songs_df = read_feed(spark, data_dir, "song_feed")
-    bounds = songs_df.agg(F.min("record_time").alias("lo"), F.max("record_time").alias("hi")).first()
-    step = (bounds["hi"] - bounds["lo"]) / 3
-    cuts = [bounds["lo"] + step, bounds["lo"] + 2 * step]
-    src = f"{scratch}/src"
-    parts = [F.col("record_time") <= F.lit(cuts[0]),
-             (F.col("record_time") > F.lit(cuts[0])) & (F.col("record_time") <= F.lit(cuts[1])),
-             F.col("record_time") > F.lit(cuts[1])]
-    for cond in parts:  # one file per slice, written in arrival order
-        songs_df.where(cond).coalesce(1).write.mode("append").parquet(src)
-    stream = read_feed_stream(spark, src, TABLE_SCHEMAS["song_feed"], files_per_trigger=1)
-    query = _run(streaming.start_artist_count_changelog(stream, f"{scratch}/out", f"{scratch}/ck"))
-    assert sum(1 for p in query.recentProgress if p.numInputRows > 0) == 3
-    got = read_topic(spark, f"{scratch}/out", struct_of(songs.CHANGELOG_COLUMNS))
-    assert rows_of_spark(got) == rows_of_spark(songs.artist_changelog(songs_df))
-
-
-def test_vip_status_changes_stream_equals_batch(spark, scratch):
-    data_dir = os.path.join(data_root(), "odd")
-    _replay(spark, "client_feed", data_dir, f"{scratch}/clients",
-            lambda s: streaming.start_vip_status_changes(s, f"{scratch}/out", f"{scratch}/ck"))
-    got = read_topic(spark, f"{scratch}/out")
-    assert rows_of_spark(got.select(*vip.vip_status_changes(spark, data_dir).columns)) == \
-        rows_of_spark(vip.vip_status_changes(spark, data_dir))
-
-
-def test_a_lagging_partition_loses_no_record(spark, scratch):
-    src, out, ck = f"{scratch}/src", f"{scratch}/out", f"{scratch}/ck"
-    ahead = dt.datetime(2026, 3, 2, 12, tzinfo=UTC)
-    behind = ahead - dt.timedelta(hours=5)
-    # Clients made up for the test: partition 1 is read hours after partition 0, and one record comes twice.
-    for row in [("a", "ida", 52, True, 0, 1, ahead), ("b", "noor", 61, True, 1, 1, behind), ("b", "noor", 61, True, 1, 1, behind)]:
-        _append(feed(spark, "client_feed", [row]), src)
-        _run(streaming.start_vip_clients(read_feed_stream(spark, src, TABLE_SCHEMAS["client_feed"]), out, ck))
-    assert sorted(r["key"] for r in read_topic(spark, out, struct_of(vip.VIP_COLUMNS)).collect()) == ["a", "b"]
-
-
 def test_a_pair_exactly_one_day_late_is_joined(spark, scratch):
     day = 86_400_000
     folders = {t: f"{scratch}/{t}" for t in ("coupon_feed", "purchase_feed")}
@@ -280,16 +296,3 @@ def test_a_pair_exactly_one_day_late_is_joined(spark, scratch):
         _run(streaming.start_discounted_purchases(*streams, f"{scratch}/out", f"{scratch}/ck"))
     rows = read_topic(spark, f"{scratch}/out", struct_of(coupons.PURCHASE_COLUMNS)).collect()
     assert sorted(r["productid"] for r in rows) == ["71", "9"]
-
-
-def test_counts_continue_without_hadoop_success_markers(spark, scratch):
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    conf.set("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
-    try:
-        batch = spark.createDataFrame([("a",), ("a",), ("b",)], "artist STRING")
-        for batch_id in (0, 1, 1):  # the second micro-batch is retried
-            streaming.jobs.merge_counts(batch, batch_id, f"{scratch}/counts")
-        table = streaming.read_latest_table(spark, f"{scratch}/counts", ["artist", "count"])
-        assert sorted(tuple(r) for r in table.collect()) == [("a", 4), ("b", 2)]
-    finally:
-        conf.unset("mapreduce.fileoutputcommitter.marksuccessfuljobs")
