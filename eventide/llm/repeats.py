@@ -93,9 +93,11 @@ def repeated_strings(data: np.ndarray, sizes: np.ndarray, length: int) -> np.nda
     their piece.  Positions first fall into buckets by a quarter of the length.
     Sorting on the bucket of the position a quarter further on refines them to
     half the length, and once more, with the refined buckets half the length
-    further on, to all of it.
+    further on, to all of it.  Halves and quarters are rounded up and overlap, so
+    that they cover every byte of any length.
     """
-    quarter, half = length // 4, length // 2
+    half = -(-length // 2)
+    quarter = -(-half // 2)
     left = np.repeat(np.cumsum(sizes), sizes) - np.arange(len(data))  # bytes up to the piece's end
     repeated = np.zeros(len(data), bool)
     grams = gram_hashes(data, quarter)

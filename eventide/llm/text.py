@@ -58,6 +58,15 @@ def saved(frame: DataFrame, name: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(folder)
 
 
+#: A table is copied to every executor up to this size, and joined by a shuffle beyond it.
+BROADCAST_BYTES = 64 << 20
+
+
+def copied_if_small(frame: DataFrame, row_bytes: int) -> DataFrame:
+    """A saved table, marked for broadcast if its counted rows of ``row_bytes`` each stay below ``BROADCAST_BYTES``."""
+    return F.broadcast(frame) if frame.count() * row_bytes <= BROADCAST_BYTES else frame
+
+
 class Scratch:
     """Tables that one run of an operator writes to the shared checkpoint folder, and deletes once they are used up."""
 

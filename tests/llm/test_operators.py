@@ -146,6 +146,20 @@ def test_repeated_strings_equal_a_scan(docs, rows, empty):
     assert repeats.remove_repeats(empty).count() == 0
 
 
+@pytest.mark.parametrize("length", [33, 100, 101, 102, 103, 130])
+def test_strings_that_differ_in_one_byte_are_told_apart(length):
+    import numpy as np
+
+    rng = random.Random(length)
+    string = [rng.randrange(256) for _ in range(length)]
+    for place in range(length):
+        other = string.copy()
+        other[place] ^= 1
+        data = np.array(string + other + string, np.uint8)
+        starts = np.flatnonzero(repeats.repeated_strings(data, np.array([length] * 3), length)).tolist()
+        assert starts == [2 * length]
+
+
 def test_shards_are_even_and_gapless(docs, empty):
     placed = sharding.shard_by_bytes(docs.where("length(text) < 9000 or text is null"), shards=4).collect()
     sizes, slots = Counter(), {}
