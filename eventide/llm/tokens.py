@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from heapq import heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +15,8 @@ from .text import restore_row, table, with_row
 
 #: How the tokenizer writes a space.
 SPACE = "▁"
+#: Words with more characters are merged one by one, in time that hardly grows faster than their length.
+LONG_WORD = 400
 #: Words merged together in one set of arrays; this bounds memory, not input.
 CHARS_PER_BATCH = 1 << 20
 
@@ -44,6 +47,7 @@ class MergeTable:
         self.pairs = np.array(sorted(merges), dtype=np.int64)
         self.ranks = np.array([merges[p][0] for p in self.pairs.tolist()], dtype=np.int64)
         self.merged = np.array([merges[p][1] for p in self.pairs.tolist()], dtype=np.int64)
+        self.by_pair: dict[int, tuple[int, int]] | None = None
         self.pieces = set(pieces)
         # Characters without a piece of their own fall back to one token for each byte.
         self.bytes_of = np.array(
@@ -62,8 +66,15 @@ class MergeTable:
 
         The words' symbols lie end to end in one array.  In every step each
         word merges its own lowest-ranked pair, the leftmost if it has several,
-        and words without a pair leave the arrays.
+        and words without a pair leave the arrays.  A word takes as many steps as it
+        has merges, so very long ones go to ``count_long``.
         """
+        if any(len(w) > LONG_WORD for w in words):
+            counts = np.zeros(len(words), dtype=np.int64)
+            long = np.array([len(w) > LONG_WORD for w in words])
+            counts[long] = [self.count_long(w) for w in words if len(w) > LONG_WORD]
+            counts[~long] = self.count([w for w in words if len(w) <= LONG_WORD])
+            return counts
         sizes = np.fromiter(map(len, words), dtype=np.int64, count=len(words))
         text = "".join(words)
         # A character outside the model is -(its bytes): it never merges.
@@ -92,6 +103,40 @@ class MergeTable:
             symbol, word = symbol[live], word[live]
         return counts
 
+    def count_long(self, word: str) -> int:
+        """The number of tokens of one word, its possible merges held in a heap by rank and place."""
+        if self.by_pair is None:
+            self.by_pair = dict(zip(self.pairs.tolist(), zip(self.ranks.tolist(), self.merged.tolist(), strict=True), strict=True))
+        symbol = [self.symbols[c] if c in self.symbols else -len(c.encode()) for c in word]
+        n, width, by_pair = len(symbol), self.width, self.by_pair
+        before, after = list(range(-1, n - 1)), list(range(1, n + 1))
+        heap: list[tuple[int, int, int, int, int]] = []
+
+        def offer(left: int, right: int) -> None:
+            a, b = symbol[left], symbol[right]
+            found = by_pair.get(a * width + b) if a >= 0 and b >= 0 else None
+            if found:
+                heappush(heap, (found[0], left, a, b, found[1]))
+
+        for left in range(n - 1):
+            offer(left, left + 1)
+        gone = bytearray(n)
+        while heap:
+            _, left, a, b, merged = heappop(heap)
+            right = after[left]
+            # A pair whose symbols have merged otherwise since is no longer there.
+            if gone[left] or right >= n or symbol[left] != a or symbol[right] != b:
+                continue
+            symbol[left], gone[right] = merged, 1
+            after[left] = after[right]
+            if after[left] < n:
+                before[after[left]] = left
+                offer(left, after[left])
+            if before[left] >= 0:
+                offer(before[left], left)
+        left = np.array([s for s, g in zip(symbol, gone, strict=True) if not g], np.int64)
+        return int(np.where(left < 0, -left, self.bytes_of[np.maximum(left, 0)]).sum())
+
     def split(self, text: str) -> list[str]:
         """The model's own normal form of ``text``, cut before each run of spaces."""
         normal = self.processor.normalize(text)

@@ -146,6 +146,23 @@ def test_repeated_strings_equal_a_scan(docs, rows, empty):
     assert repeats.remove_repeats(empty).count() == 0
 
 
+def test_long_runs_without_blanks_take_seconds():
+    import time
+
+    import sentencepiece
+
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
+        model = file.read()
+    library, merges = sentencepiece.SentencePieceProcessor(model_proto=model), tokens.MergeTable(model)
+    rng = random.Random(6)
+    runs = ["".join(rng.choices(letters, k=n)) for letters in ("abcdefghijklmnopqrstuvwxyz", "ab", "日本語のété🎉", "e") for n in (401, 5000)]
+    million = "".join(rng.choices("etaoinshrdlu", k=1_000_000))
+    start = time.monotonic()
+    for text in [*runs, million]:
+        assert merges.count(merges.split(text)).sum() == len(library.encode(text))
+    assert time.monotonic() - start < 60
+
+
 @pytest.mark.parametrize("length", [33, 100, 101, 102, 103, 130])
 def test_strings_that_differ_in_one_byte_are_told_apart(length):
     import numpy as np
