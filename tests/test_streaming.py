@@ -14,7 +14,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from eventide import streaming
-from eventide.operators import load_registry
+from eventide.operators import LookupKeyConflict, load_registry
 from eventide.plans import coupons, enrichment, ingest, songs, vip
 from eventide.schemas import TABLE_SCHEMAS, struct_of
 from eventide.session import list_folders
@@ -223,7 +223,7 @@ def test_published_records_equal_the_four_batch_jobs(spark, scratch, odd):
 
 def test_publisher_refuses_a_lookup_that_repeats_a_store(spark, scratch):
     stores = spark.createDataFrame([(1, "a", "b"), (1, "c", "d")], TABLE_SCHEMAS["store_lookup"])
-    with pytest.raises(enrichment.LookupKeyConflict):
+    with pytest.raises(LookupKeyConflict):
         streaming.start_publisher(spark.range(0), {}, stores, f"{scratch}/out", f"{scratch}/ck")
 
 
