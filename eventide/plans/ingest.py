@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from eventide.functions import long_from_bytes, long_to_bytes, utf8_bytes
+from eventide.functions.avro import HEADER_LEN, frame_header
 from eventide.operators import (
     count_by_key,
     decode_frames,
@@ -45,6 +46,8 @@ SUBJECT = "{}-value"
 
 ENVELOPE = ["partition", "offset", "record_time"]
 RECORD_COLUMNS = ["key", "value", "partition", "offset"]
+REPAIRED = "repaired"
+REPAIR_COLUMNS = ["topic", "partition", "offset", "key", "value", "record_time", "reason"]
 
 
 # --- reading raw frames -----------------------------------------------------
@@ -201,6 +204,48 @@ def route_frames_by_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_topic(spark, out, full).select("topic", "partition", "offset", "route")
 
 
+#: Reasons that blame the frame header alone.
+HEADER_REASONS = ("bad_magic", "unknown_schema", "wrong_schema")
+
+
+def repair_headers(frames: DataFrame, registry: dict[int, RegisteredSchema]) -> DataFrame:
+    """Undecodable records of ``frames``, with the header mended where only that was wrong.
+
+    A record is ``repaired`` if its bytes after the header are exactly one body of
+    the newest schema registered for its topic.  Its value then starts with that schema's header.
+    All others keep their value.  ``reason`` is why the record failed to decode.
+    """
+    newest: dict[str, RegisteredSchema] = {}
+    for entry in sorted(registry.values(), key=lambda s: (s.version, s.schema_id)):
+        newest[entry.subject] = entry
+    header = F.lit(None).cast("binary")
+    for subject, entry in newest.items():
+        header = F.when(F.concat("topic", F.lit(SUBJECT.format(""))) == subject, F.lit(frame_header(entry.schema_id))).otherwise(header)
+    bad = decode_frames(frames.withColumn("raw_key", F.col("key")), registry, fields=[], keep=["raw_key", "value"]).where(
+        F.col("route") == QUARANTINE)
+    mendable = F.col("reason").isin(*HEADER_REASONS) & (F.octet_length("value") >= HEADER_LEN) & header.isNotNull()
+    body = F.expr(f"substring(value, {HEADER_LEN + 1})")
+    mended = bad.select(
+        "topic", "partition", "offset", F.col("raw_key").alias("key"), F.col("raw_key"), "record_time", F.col("reason").alias("failed"),
+        F.when(mendable, F.concat(header, body)).otherwise(F.col("value")).alias("value"), F.col("value").alias("stored"))
+    again = decode_frames(mended, registry, fields=[], keep=["raw_key", "value", "stored", "failed"])
+    repaired = F.col("route") != QUARANTINE
+    return again.select(
+        "topic", "partition", "offset", F.col("raw_key").alias("key"), F.when(repaired, F.col("value")).otherwise(F.col("stored")).alias("value"),
+        "record_time", F.col("failed").alias("reason"), F.when(repaired, REPAIRED).otherwise(QUARANTINE).alias("output"))
+
+
+def recover_quarantined_frames(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Quarantined records whose body is intact, with a right header, ready to be processed after all.
+
+    They go to ``output=repaired``; records beyond repair go to ``output=quarantine``
+    with their reason and their bytes as they are.
+    """
+    out = out or run_folder(spark, "recovered-frames")
+    write_routes(repair_headers(frames_of(spark, data_dir), registry_of(spark, data_dir)), out, "output")
+    return read_route(spark, out, "output", REPAIRED, struct_of(REPAIR_COLUMNS, binary_key=True))
+
+
 # --- the shop's jobs from bytes ---------------------------------------------
 
 def decode_vip_clients(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,11 +1,11 @@
-"""VIP clients: keep the client records flagged VIP, unchanged, for the VIP topic."""
+"""Clients: the VIP filter, each client's latest record, VIP changes, and the whole history."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.operators import filter_records, has_value, latest_records, previous_value
+from eventide.operators import filter_records, has_value, is_tombstone, latest_records, previous_value
 from eventide.schemas import CLIENT, struct_of
 from eventide.session import run_folder
 from eventide.sources import distinct_records, read_feed, read_topic, write_topic
@@ -63,6 +63,33 @@ def vip_status_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return changed.select("key", "vip", "previous_vip", "partition", "offset", "record_time")
 
 
+def client_versions(clients: DataFrame) -> DataFrame:
+    """What was known about each client, and from when to when.
+
+    ``clients`` has one row per record.  A record opens a version unless it is a
+    tombstone or repeats the name, age and VIP flag of the client's previous record.
+    The client's next record that opens a version or is a tombstone ends it;
+    ``valid_to`` is null where none does.
+
+    Each record that ends a version names the one that opened it, found by
+    ``previous_value``, so no task sorts all records of a client.
+    """
+    value, order = CLIENT.fieldNames(), ["record_time", "partition", "offset"]
+    known = clients.where(F.col("key").isNotNull()).withColumn("_value", F.struct(*value))
+    marks = previous_value(known, "key", "_value", order, "record_time", "_before").where(
+        is_tombstone(value) | ~F.col("_value").eqNullSafe(F.col("_before")))
+    marks = marks.drop("_value", "_before").withColumn("_id", F.struct("partition", "offset"))
+    ends = previous_value(marks.select("key", "_id", *order), "key", "_id", order, "record_time", "_opened").select(
+        F.col("_opened.partition").alias("partition"), F.col("_opened.offset").alias("offset"), F.col("record_time").alias("valid_to"))
+    opened = marks.where(has_value(value)).withColumnRenamed("record_time", "valid_from")
+    return opened.join(ends, ["partition", "offset"], "left").select("key", *value, "valid_from", "valid_to", "partition", "offset")
+
+
+def client_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The client topic as a history table, to look up what was known about a client at any moment."""
+    return client_versions(distinct_records(read_feed(spark, data_dir, "client_feed")))
+
+
 # What vip_clients returns, in DuckDB SQL over the topic dumps (used by tests).
 VIP_CLIENTS_SQL = """
 SELECT DISTINCT key, name, age, vip, "partition", "offset"
@@ -88,3 +115,19 @@ FROM (SELECT key, vip, "partition", "offset", record_time,
       FROM (SELECT DISTINCT key, vip, "partition", "offset", record_time FROM client_feed WHERE key IS NOT NULL))
 WHERE vip IS NOT NULL AND vip IS DISTINCT FROM previous_vip
 """
+
+# What client_history returns, in DuckDB SQL over the topic dump (used by tests).
+CLIENT_HISTORY_SQL = """
+WITH records AS (
+  SELECT *, {'n': name, 'a': age, 'v': vip} AS value, name IS NULL AND age IS NULL AND vip IS NULL AS tombstone
+  FROM (SELECT DISTINCT key, name, age, vip, "partition", "offset", record_time FROM client_feed WHERE key IS NOT NULL)
+), marks AS (
+  SELECT * FROM records
+  WINDOW arrival AS (PARTITION BY key ORDER BY record_time, "partition", "offset")
+  QUALIFY tombstone OR row_number() OVER arrival = 1 OR value IS DISTINCT FROM lag(value) OVER arrival
+), ended AS (
+  SELECT *, lead(record_time) OVER (PARTITION BY key ORDER BY record_time, "partition", "offset") AS ended FROM marks
+)
+SELECT key, name, age, vip, record_time AT TIME ZONE 'UTC' AS valid_from, ended AT TIME ZONE 'UTC' AS valid_to, "partition", "offset"
+FROM ended WHERE NOT tombstone
+"""

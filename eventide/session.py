@@ -10,7 +10,11 @@ did not create itself.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from typing import Any
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -73,3 +77,14 @@ def delete_folder(spark: SparkSession, path: str) -> None:
     """Delete a folder that the calling job itself made in this run."""
     place, files = _on_file_system(spark, path)
     files.delete(place, True)
+
+
+def together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+    """Run steps that don't need each other's output at the same time, and return their results.
+
+    Small jobs mostly wait for their few tasks to start, so side by side they take
+    little longer than the longest.  All steps have ended when this returns or fails.
+    """
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in running]

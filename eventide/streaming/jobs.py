@@ -36,7 +36,7 @@ from eventide.operators import (
 from eventide.operators.frames import RegisteredSchema
 from eventide.plans import enrichment, songs, vip
 from eventide.schemas import struct_of
-from eventide.session import list_folders
+from eventide.session import list_folders, together
 from eventide.streaming.tables import HandledRecords, KeyedTable
 
 # Lateness allowance of the coupon join: how long join state is kept in event time.
@@ -59,13 +59,14 @@ def start_batches(stream: DataFrame, name: str, out: str, checkpoint: str, choos
     ``choose`` filters a micro-batch and picks its columns, the record id among
     them, before repeated deliveries are removed.  ``step`` has to write the same
     when it runs again for the same ``batch_id``.  Which records have been handled
-    is kept as runs of offsets in ``out/_handled``.
+    is kept as runs of offsets in ``out/_handled``.  Both are written at the same
+    time: a retry starts from what was handled before its micro-batch.
     """
     handled = HandledRecords(f"{out}/_handled")
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        step(handled.unseen(choose(batch), batch_id), batch_id)
-        handled.add(batch, batch_id)
+        fresh = handled.unseen(choose(batch), batch_id)
+        together(batch.sparkSession, lambda: step(fresh, batch_id), lambda: handled.add(batch, batch_id))
 
     return _start(stream, name, checkpoint, trigger).foreachBatch(run).start()
 
@@ -233,8 +234,10 @@ def start_artist_count_changelog(songs_stream: DataFrame, out: str, checkpoint:
     def step(records: DataFrame, batch_id: int) -> None:
         records = records.persist()
         try:
-            write_batch(number_records(records, batch_id, table).select(*songs.CHANGELOG_COLUMNS), out, batch_id)
-            merge_counts(records, batch_id, table)
+            together(
+                records.sparkSession,
+                lambda: write_batch(number_records(records, batch_id, table).select(*songs.CHANGELOG_COLUMNS), out, batch_id),
+                lambda: merge_counts(records, batch_id, table))
         finally:
             records.unpersist()
 

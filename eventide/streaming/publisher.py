@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +21,7 @@ from eventide.operators import decode_frames, encode_values, schema_for
 from eventide.operators.frames import QUARANTINE, RegisteredSchema
 from eventide.plans import coupons, enrichment, ingest, songs
 from eventide.schemas import COUNT_TOPIC, struct_of
-from eventide.session import list_folders
+from eventide.session import list_folders, together
 from eventide.streaming.jobs import BATCH, Trigger, count_table, merge_counts, number_records, read_batches, start_batches, write_batch
 
 VIP_TOPIC = "vip-client-events"
@@ -90,8 +90,8 @@ class Publisher:
         reach = F.explode(F.array(F.col("timestamp") - coupons.WINDOW_MS, F.col("timestamp") + coupons.WINDOW_MS)).alias("timestamp")
         days = [r["day"] for r in times.select(reach).select(day.alias("day")).distinct().collect()]
         old = {name: self._kept(rows, name, batch_id, days) for name, rows in new.items()}
-        for name, rows in new.items():
-            write_batch(rows.withColumn("day", day), f"{self.out}/{name}", batch_id, "day")
+        together(decoded.sparkSession, *(
+            partial(write_batch, rows.withColumn("day", day), f"{self.out}/{name}", batch_id, "day") for name, rows in new.items()))
         pairs = coupons.discount_pairs(old["_coupons"].union(new["_coupons"]), new["_purchases"], distinct=False).union(
             coupons.discount_pairs(new["_coupons"], old["_purchases"], distinct=False))
         encoded = encode_values(pairs.withColumn("key", utf8_bytes("productid")), schema_for(self.registry, record="Purchase"), keep=["key"])
@@ -132,7 +132,8 @@ def start_publisher(frames: DataFrame, registry: dict[int, RegisteredSchema], st
     def step(fresh: DataFrame, batch_id: int) -> None:
         decoded = decode_frames(fresh.withColumn("raw_key", F.col("key")), registry, keep=["raw_key", "value"]).persist()
         try:
-            sent = [getattr(publisher, name)(decoded, batch_id).withColumn("reason", F.lit(None).cast("string")) for name in applications]
+            outgoing = together(fresh.sparkSession, *(partial(getattr(publisher, name), decoded, batch_id) for name in applications))
+            sent = [rows.withColumn("reason", F.lit(None).cast("string")) for rows in outgoing]
             bad = decoded.where(F.col("route") == QUARANTINE).withColumn("key", F.col("raw_key")).withColumn("topic", F.lit(QUARANTINE))
             write_batch(reduce(DataFrame.union, (rows.select(*PUBLISHED_COLUMNS) for rows in [*sent, bad])), out, batch_id, "topic")
         finally:

@@ -9,13 +9,15 @@ import os
 
 import pytest
 
-from eventide.plans import coupons, enrichment, ingest, monitoring, songs, vip
+from eventide.plans import baskets, coupons, enrichment, ingest, monitoring, songs, vip
 from tests.conftest import assert_same_rows, data_root, duck
 
 CASES = [
     (vip.vip_clients, vip.VIP_CLIENTS_SQL),
     (vip.client_table, vip.CLIENT_TABLE_SQL),
     (vip.vip_status_changes, vip.VIP_STATUS_CHANGES_SQL),
+    (vip.client_history, vip.CLIENT_HISTORY_SQL),
+    (baskets.products_bought_together, baskets.PRODUCTS_BOUGHT_TOGETHER_SQL),
     (enrichment.enrich_sales, enrichment.ENRICHED_SALES_SQL),
     (enrichment.rejected_sales, enrichment.REJECTED_SALES_SQL),
     (enrichment.sales_per_city, enrichment.SALES_PER_CITY_SQL),
