@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from .text import lower_ascii, restore_row, saved, table, with_row
 
-#: Public suffixes of two labels under which anyone can register a domain; all others have one.
-LONG_SUFFIXES = ("ac.uk", "co.jp", "co.nz", "co.uk", "com.au", "com.br", "com.cn", "org.uk")
+#: Under two-letter country domains these labels belong to the public suffix, as in co.uk or com.mx.
+SHARED_LABELS = ("ac", "co", "com", "edu", "go", "gob", "gov", "gouv", "mil", "ne", "net", "or", "org")
 LEVELS = ("suffix", "domain", "host")
 
 
@@ -56,13 +56,19 @@ def matching_rule(host: Column, path: Column, rules: Sequence[Rule]) -> Column:
 
 
 def host_levels(host: Column) -> dict[str, Column]:
-    """The host with its registered domain and public suffix."""
-    two = F.substring_index(host, ".", -2)
-    long = two.isin(*LONG_SUFFIXES)
+    """The host with its registered domain and public suffix, without user name and port.
+
+    The suffix is the last label, or the last two where a country domain shares out
+    names under one of ``SHARED_LABELS``.  An IP address is all three at once.
+    """
+    bare = F.regexp_replace(host, r"^.*@|:[0-9]*$", "")
+    address = bare.rlike(r"^([0-9]+\.){3}[0-9]+$|^\[")
+    long = bare.rlike(rf"(^|\.)({'|'.join(SHARED_LABELS)})\.[a-z]{{2}}$")
+    last = lambda labels: F.substring_index(bare, ".", -labels)
     return {
-        "suffix": F.when(long, two).otherwise(F.substring_index(host, ".", -1)),
-        "domain": F.when(long, F.substring_index(host, ".", -3)).otherwise(two),
-        "host": host,
+        "suffix": F.when(address, bare).when(long, last(2)).otherwise(last(1)),
+        "domain": F.when(address, bare).when(long, last(3)).otherwise(last(2)),
+        "host": bare,
     }
 
 
@@ -133,6 +139,8 @@ def judge_urls(
         bound = F.col("bad") - deviations * F.sqrt(F.col("bad") * (1 - F.col("bad")) / (F.col("strength") + 1))
         names = names.join(posterior.select(F.col("name").alias(level), bound.alias(f"{level}_bound")), level, "left")
     bounds = names.select("of", F.coalesce(*(f"{level}_bound" for level in reversed(LEVELS))).alias("bound"))
+    # Written first, so that Spark knows the size: a small table of hosts is copied to all tasks, and no busy host fills one.
+    bounds = saved(bounds, "host-bounds")
     judged = packed.join(bounds, packed["host"] == bounds["of"], "left")
     return restore_row(
         judged, host=F.col("host"), path=F.col("path"), rule=F.col("rule")["name"], bad_bound=F.col("bound"),
