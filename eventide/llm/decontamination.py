@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .text import copied_if_small, restore_row, row_key, saved, table, with_row, words
+from .text import KEY_BYTES, copied_if_small, restore_row, row_key, saved, table, with_row, words
 
 #: 1: the word counts, 0: it may differ. Each mask hashes its own word positions.
 #: Wherever two words of 13 differ, one of these masks fits one of the five windows.
@@ -90,7 +90,7 @@ def find_overlaps(
 
     candidates = saved(candidates, "overlap-candidates")
     # Few documents have a candidate, so the others' texts stay where they are.
-    suspects = texts.join(copied_if_small(candidates.select("doc"), 32), "doc", "left_semi")
+    suspects = texts.join(copied_if_small(candidates.select("doc"), KEY_BYTES), "doc", "left_semi")
     return (
         suspects.join(candidates, "doc").select("doc_id", "candidates", split.alias("words"))
         .select("doc_id", F.explode(F.filter("candidates", holds)).alias("found"))
@@ -110,5 +110,5 @@ def drop_leaked(docs: DataFrame, tests: DataFrame) -> DataFrame:
     """``docs`` without those that repeat a passage of a test item; see ``find_overlaps``."""
     key = row_key(F.col("doc_id"), F.col("text"))
     leaked = find_overlaps(docs.select(key.alias("doc_id"), "text"), tests).select(F.col("doc_id").alias("key")).distinct()
-    leaked = copied_if_small(saved(leaked, "leaked-documents"), 32)
+    leaked = copied_if_small(saved(leaked, "leaked-documents"), KEY_BYTES)
     return restore_row(with_row(docs, key=key).join(leaked, "key", "left_anti"))

@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from eventide.llm import (
     decontamination, jaccard, language_model, mixing, quality, repeats, reputation, sharding, templates, tokens,
 )
+from eventide.llm.text import BROADCAST_BYTES, KEY_BYTES, copied_if_small
+from eventide.session import run_folder
 
 SCHEMA = "doc_id long, text string, lang string, source string, key int, size string, row int"
 
@@ -90,6 +92,16 @@ def test_near_duplicates_equal_all_pairs(docs, rows, empty):
     assert jaccard.link_near_duplicates(empty).count() == 0
 
 
+def test_large_key_tables_are_not_copied(spark):
+    # A copied key takes about 80 bytes of the driver's memory, several times over while it is sent.
+    spark.range(1_000_000).write.parquet(folder := run_folder(spark, "keys"))
+    keys = spark.read.parquet(folder)
+    assert keys.count() * KEY_BYTES > BROADCAST_BYTES
+    hinted = lambda frame: "ResolvedHint" in frame._jdf.queryExecution().analyzed().toString()
+    assert not hinted(copied_if_small(keys, KEY_BYTES))
+    assert hinted(copied_if_small(keys.where("id < 1000"), KEY_BYTES))
+
+
 def test_passages_are_found_with_changed_words(spark, docs, rows, empty):
     passage = rows[7][1].split()[5:25]
     passage[9] = "other"
