@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from eventide.llm import (
-    decontamination, jaccard, language_model, mixing, quality, repeats, reputation, sharding, templates, tokens,
+    decontamination, jaccard, language_model, mixing, quality, repeats, reputation, sharding, templates, text, tokens,
 )
 from eventide.llm.text import BROADCAST_BYTES, KEY_BYTES, copied_if_small
 from eventide.session import run_folder
@@ -102,6 +102,15 @@ def test_large_key_tables_are_not_copied(spark):
     assert hinted(copied_if_small(keys.where("id < 1000"), KEY_BYTES))
 
 
+def test_near_duplicates_without_copied_tables(spark, monkeypatch):
+    # Made-up texts: one text with a changed last word, in rows that repeat, and one of its own.
+    monkeypatch.setattr(text, "BROADCAST_BYTES", -1)
+    words = [f"w{i}" for i in range(60)]
+    rows = [(2, " ".join(words)), (1, " ".join(words[:-1] + ["x"])), (2, " ".join(words)), (3, " ".join(reversed(words)))]
+    linked = jaccard.link_near_duplicates(spark.createDataFrame(rows * 2, "doc_id long, text string"))
+    assert Counter((r.doc_id, r.n_shingles, r.component_id) for r in linked.collect()) == {(1, 56, 1): 2, (2, 56, 1): 4, (3, 56, 3): 2}
+
+
 def test_passages_are_found_with_changed_words(spark, docs, rows, empty):
     passage = rows[7][1].split()[5:25]
     passage[9] = "other"
