@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .text import WORD, restore_row, row_key, saved, table, with_row, words
+from .text import KEY_BYTES, WORD, copied_if_small, restore_row, row_key, saved, table, with_row, words
 
 FIELD = "<*>"
 #: In a line's coarse shape a word stays constant from this share of what the line's other constants reach.
@@ -48,21 +48,22 @@ def line_templates(docs: DataFrame, min_docs: int, depth: int, min_constant: flo
     lines = docs.select("doc_id", key.alias("doc"), F.posexplode(F.split("text", "\n", -1)).alias("at", "line"))
     # A filter on the words themselves would split every line twice.
     lines = lines.where(F.col("line").rlike(WORD)).select(
-        "doc_id", "doc", "at", _masked(F.col("line")).alias("words"), F.xxhash64(F.lit("whole"), F.btrim("line", F.lit(" \t\v\f\r"))).alias("whole")
+        "doc_id", "doc", "at", F.col("line").alias("said"), _masked(F.col("line")).alias("words"), F.xxhash64(F.lit("whole"), F.btrim("line", F.lit(" \t\v\f\r"))).alias("whole")
     ).withColumn("whole", F.when(F.size("words") > long, F.col("whole")))
     leaf = F.xxhash64(F.size("words"), F.slice("words", 1, depth))
     # From here on a line is the hash of its words, and equal lines are worked on once.
     hashed = lines.select("*", leaf.alias("leaf"), F.xxhash64("words").alias("line"))
-    places = saved(hashed.drop("words"), "line-places")
+    places = saved(hashed.drop("words", "said"), "line-places")
     busy = (
         places.groupBy("leaf", "doc").agg(F.lit(1)).groupBy("leaf").agg(F.count("*").alias("n")).where(F.col("n") >= min_docs)
         .select("leaf")
     )
     counts = places.join(busy, "leaf", "left_semi").groupBy("line", "doc").agg(F.lit(1)).groupBy("line").agg(F.count("*").alias("n_docs"))
     counts = saved(counts, "line-counts")
-    distinct = hashed.select("leaf", "line", "words").join(counts, "line").dropDuplicates(["line"])
+    # Few lines are left, and a line is shorter than the list of its words, so the words are told apart again afterwards.
+    distinct = hashed.select("leaf", "line", "said").join(copied_if_small(counts, KEY_BYTES + 16), "line").dropDuplicates(["line"])
     fields = saved(
-        distinct.select("leaf", "line", "n_docs", F.posexplode("words").alias("place", "word")), "line-words"
+        distinct.select("leaf", "line", "n_docs", F.posexplode(_masked(F.col("said"))).alias("place", "word")), "line-words"
     )
     constant = (
         fields.where(F.col("word") != FIELD).groupBy("leaf", "place", "word").agg(F.sum("n_docs").alias("n"))

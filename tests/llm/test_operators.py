@@ -302,3 +302,13 @@ def test_crc_of_a_shard_row(spark, docs, scratch):
     texts = {r.doc_id: r.text for r in docs.where("doc_id is not null").collect()}
     for r in sharding.document_shards(spark, scratch).collect():
         assert r.text_crc32 == zlib.crc32((texts[r.doc_id] or "").encode())
+
+
+def test_words_are_listed_only_for_lines_that_may_recur(spark, monkeypatch):
+    # Made-up documents: one footer for all, and a line of its own for each.
+    copied = []
+    monkeypatch.setattr(templates, "copied_if_small", lambda frame, row_bytes: copied.append(frame.count()) or copied_if_small(frame, row_bytes))
+    rows = [(i, f"{chr(97 + i)} own words\nprinted on page {i} of this fine book") for i in range(6)]
+    cleaned = templates.drop_template_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.doc_id: r.text for r in cleaned.collect()} == {i: t if i == 0 else t.split("\n")[0] for i, t in rows}
+    assert copied == [1]
