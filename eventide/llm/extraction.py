@@ -18,6 +18,8 @@ from .text import restore_row, saved, table, with_row
 RUN = 6
 #: Tokens of the gram that brings equal runs together.
 GRAM = 3
+#: What a page asks about a run of its own: nothing, which one it is, or only whether its article has one.
+NOTHING, AROUND, NAMED = range(3)
 #: Distinct pieces around one gram that a task compares at once.
 CROWD = 100_000
 #: Tokens compared at once, where groups are small.
@@ -35,11 +37,15 @@ class Tokens:
         if len(self.words) > 1 << 20:
             self.words.clear()
         for word in set(words).difference(self.words):
-            self.words[word] = int.from_bytes(blake2b(word.encode(), digest_size=8).digest(), "little", signed=True)
+            self.words[word] = _token(word)
         # Shorter streams are one run, filled up with zeros.
         return np.array([*map(self.words.__getitem__, words), *[0] * (RUN - len(words))], np.int64)
 
 
+def _token(text: str) -> int:
+    return int.from_bytes(blake2b(text.encode(), digest_size=8).digest(), "little", signed=True)
+
+
 def _pieces(tokens: np.ndarray) -> list[tuple[int, int, int]]:
     """Where runs start that share their least gram: (gram's hash, first start, last start)."""
     mixed = tokens.view(np.uint64)
@@ -62,29 +68,36 @@ def _run_hashes(tokens: np.ndarray) -> np.ndarray:
     return total.view(np.int64)
 
 
-def _around(blocks: list[tuple[int, str]]) -> list[str]:
-    """The text that isn't in an article or main element."""
-    return [text for part, text in blocks if part in (PLAIN, ASIDE)]
+def _named(blocks: list[tuple[int, str]]) -> int:
+    """What the markup calls the main text: the article, else the main element, else ``PLAIN`` for nothing."""
+    return max((part for part, _ in blocks if part in (ARTICLE, MAIN)), default=PLAIN)
 
 
-def _unsettled(blocks: list[tuple[int, str]]) -> bool:
-    """Whether the markup doesn't say where the main text is."""
-    return not any(part in (ARTICLE, MAIN) for part, _ in blocks)
+def _around(blocks: list[tuple[int, str]]) -> list[tuple[int, str]]:
+    """The blocks that the markup doesn't call the main text."""
+    named = _named(blocks)
+    return [(part, text) for part, text in blocks if part != named or named == PLAIN]
 
 
 def _list_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The tokens around each page's article, in pieces that share a gram."""
+    """The blocks of each page's article and the words around it, in pieces that share a gram."""
     tokenize = Tokens()
     for batch in batches:
         rows = []
         for host, page, text in zip(*(batch.column(c).to_pylist() for c in ("host", "page", "html")), strict=True):
             blocks = text_blocks(text)
-            around, asks = _around(blocks), _unsettled(blocks)
+            named, around = _named(blocks), _around(blocks)
             if around:
-                tokens = tokenize(around)
+                tokens = tokenize([text for _, text in around])
+                # Without other text that may be the main one, nobody asks which runs are unique.
+                asks = AROUND if any(part != ASIDE for part, _ in around) else NOTHING
                 rows += {(host, gram, tokens[first : last + RUN].tobytes(), page, asks) for gram, first, last in _pieces(tokens)}
+            if named != PLAIN:
+                # A whole block is a run of one token, which is no word's.
+                tokens = {_token("\n" + text) for part, text in blocks if part == named}
+                rows += [(host, token, token.to_bytes(8, "little", signed=True) * RUN, page, NAMED) for token in tokens]
         columns = list(zip(*rows, strict=True)) or [[]] * 5
-        kinds = (pa.string(), pa.int64(), pa.binary(), pa.int64(), pa.bool_())
+        kinds = (pa.string(), pa.int64(), pa.binary(), pa.int64(), pa.int8())
         yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], ["host", "gram", "piece", "page", "asks"])
 
 
@@ -106,7 +119,7 @@ def _spread(pieces: DataFrame) -> DataFrame:
 
 
 def _unique_runs(rows: pa.Table) -> pa.RecordBatch:
-    """The runs that a single page has, from all pieces around some grams.
+    """The runs that a single page has and asks about, from all pieces around some grams.
 
     A suffix array of the pieces, sorted as deep as a run is long, brings equal runs together.
     """
@@ -123,9 +136,11 @@ def _unique_runs(rows: pa.Table) -> pa.RecordBatch:
     first = np.flatnonzero(np.r_[True, np.logical_or.reduce([k[1:] != k[:-1] for k in keys])])
     pages, last, asks = (rows[c].to_numpy()[owner[suffixes]] for c in ("page", "last", "asks"))
     low, high = np.minimum.reduceat(pages, first), np.maximum.reduceat(last, first)
-    unique = (low == high) & asks[first].astype(bool)
-    runs = _run_hashes(tokens)[suffixes[first[unique]]]
-    return pa.RecordBatch.from_arrays([pa.array(low[unique], pa.int64()), pa.array(runs, pa.int64())], ["page", "run"])
+    asks = np.maximum.reduceat(asks, first)
+    unique = (low == high) & (asks != NOTHING)
+    # Of an article it is enough to know that it has such a run.
+    runs = np.where(asks == NAMED, 0, _run_hashes(tokens)[suffixes[first]])
+    return pa.RecordBatch.from_arrays([pa.array(c[unique]) for c in (low, runs, asks)], ["page", "run", "asks"])
 
 
 def _find_unique(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -150,28 +165,27 @@ def _find_unique(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _assemble(blocks: list[tuple[int, str]], unique: list[int] | None, tokenize: Tokens) -> str:
-    """The text of the article, else of the main element, else what only this page says."""
-    for part in (ARTICLE, MAIN):
-        texts = [text for p, text in blocks if p == part]
-        if texts:
-            return "\n".join(texts)
-    plain = [text for part, text in blocks if part == PLAIN]
+    """The main text, given the unique runs around an article that has none, or on a page without an article."""
+    named = _named(blocks)
+    text = "\n".join(text for part, text in blocks if part == named)
     if not unique:
-        return "\n".join(plain)
+        return text
     around = _around(blocks)
-    tokens = tokenize(around)
+    tokens = tokenize([text for _, text in around])
     repeated = np.flatnonzero(~np.isin(_run_hashes(tokens), np.array(unique, np.int64)))
     covered = np.zeros(len(tokens) + 1, np.int64)
     np.add.at(covered, repeated, 1)
     np.add.at(covered, np.minimum(repeated + RUN, len(tokens)), -1)
     free = np.cumsum(covered) == 0
     texts, at = [], 0
-    for part, text in blocks:
-        words = text.split(" ")
-        if part == PLAIN:
+    for part, block in around:
+        words = block.split(" ")
+        if part != ASIDE:
             texts.append(" ".join(w for w, kept in zip(words, free[at + 1 :].tolist()) if kept))
         at += len(words) + 1
-    return "\n".join(filter(None, texts))
+    own = "\n".join(filter(None, texts))
+    # An article that also stands on other pages outweighs a date or a byline beside it.
+    return text if named != PLAIN and len(text) >= len(own) else own
 
 
 def _main_text(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
@@ -183,17 +197,20 @@ def _main_text(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Arra
 def extract_text(pages: DataFrame) -> DataFrame:
     """``pages`` with ``text``, the main text of ``html``, one line a block, and ``n_chars``, its code points.
 
-    Markup often says where the article is; then all of it is kept, except
-    menus, forms, adverts, comments and the like inside.  What stands around
-    articles is compared between all pages of a host: the pages' words, with a mark
-    where a block begins, lie end to end, and suffix arrays find every run of six or
-    more that distinct pages share.  On pages whose markup names no article,
-    such repeated runs go and the unique ones stay, except in elements that are
-    no main text by their name.  A page without a single unique run is a copy of others
-    and keeps its text.
+    All pages of a host are compared: their words, with a mark where a block
+    begins, lie end to end, and suffix arrays find every run of six or more that
+    distinct pages share. In text that markup calls the article, or else the main
+    element, each whole block is such a run. If one of them stands on no other
+    page, this text is the main one, and all of it is kept, except menus, forms,
+    adverts, comments and the like inside. If all are repeated, as in teasers of
+    other pages, the unique text around them is the main text, if there is more of it.
+
+    On pages whose markup names no article, repeated runs go and the unique ones
+    stay, except in elements that are no main text by their name.  A page without
+    a single unique run is a copy of others and keeps its text.
 
-    Only text around articles is moved between tasks, each distinct piece of it
-    once for every host, so that a large host doesn't end up in one task.
+    Each distinct piece of text is moved between tasks once for every host, and
+    an article's blocks only as hashes, so that a large host doesn't end up in one task.
 
     ``pages`` has ``url`` and ``html``.  Null or empty pages have an empty text.
     Urls without a host count as one host.  Pages with equal ``html`` are one page to
@@ -202,11 +219,12 @@ def extract_text(pages: DataFrame) -> DataFrame:
     """
     packed = with_row(pages, html=F.col("html"), page=F.xxhash64("html"))
     streams = pages.where("html <> ''").select(host_of(F.col("url")).alias("host"), F.xxhash64("html").alias("page"), "html")
-    pieces = streams.mapInArrow(_list_pieces, "host string, gram long, piece binary, page long, asks boolean")
+    pieces = streams.mapInArrow(_list_pieces, "host string, gram long, piece binary, page long, asks byte")
     pieces = saved(_distinct(pieces.withColumn("last", F.col("page"))), "page-pieces")
-    unique = _spread(pieces).repartition("host", "gram").sortWithinPartitions("host", "gram").mapInArrow(_find_unique, "page long, run long")
-    # Pages with an article ask for nothing, so this table is small where markup is good.
-    unique = saved(unique.groupBy(F.col("page").alias("of")).agg(F.collect_set("run").alias("unique")), "unique-runs")
+    runs = _spread(pieces).repartition("host", "gram").sortWithinPartitions("host", "gram").mapInArrow(_find_unique, "page long, run long, asks byte")
+    found = runs.groupBy(F.col("page").alias("of")).agg(F.collect_set("run").alias("unique"), F.max("asks").alias("asks"))
+    # Pages whose article has a unique run need no other, so this table is small where markup is good.
+    unique = saved(found.where(F.col("asks") == AROUND).select("of", "unique"), "unique-runs")
     joined = packed.join(unique, F.col("page") == F.col("of"), "left")
     texts = joined.select("row", F.arrow_udf(_main_text, "string")("html", "unique").alias("text"))
     return restore_row(texts, text=F.col("text"), n_chars=F.length("text").cast("long"))

@@ -90,5 +90,23 @@ def test_articles_are_kept_whole(spark):
     assert got == {i: (t, len(t)) for i, t in enumerate(texts)}
 
 
+def test_articles_that_other_pages_repeat_are_not_the_main_text(spark):
+    # Made-up pages: a teaser marked as an article stands on each, and the report beside it only on one.
+    teaser = "<article><h2>Top story</h2><p>Read our big interview of the week</article>"
+    reports = [" ".join(f"{word}{i}" for word in "the council met and spoke of a new bridge over the river".split()) for i in range(6)]
+    rows = [(i, "http://a.example.com/x", f"{teaser}<div>{reports[i]}</div>", 1, "x") for i in range(4)]
+    rows += [(4, "http://a.example.com/x", f"<main>{teaser}<p>{reports[4]}</main>", 1, "x")]
+    # A report printed on two pages stays, although only the short dates beside it are unique.
+    printed = "<article><h1>Storm</h1><p>The storm took roofs and trees in all three valleys last night</article>"
+    rows += [(i, "http://a.example.com/x", f"{printed}<div>printed on day {i} of this month</div>", 1, "x") for i in (6, 7)]
+    # Teasers of other pages in an order that no other page has.
+    rows += [(8, "http://a.example.com/x", f"{teaser}<article><h1>Storm</h1></article><div>{' '.join(reports[:2]).upper()}</div>", 1, "x")]
+    # On another host the teaser is unique, hence an article.
+    rows += [(5, "http://b.example.com/x", f"{teaser}<div>{reports[5]}</div>", 1, "x")]
+    got = {r.page_id: r.text for r in extraction.extract_text(spark.createDataFrame(rows, SCHEMA)).collect()}
+    storm = "Storm\nThe storm took roofs and trees in all three valleys last night"
+    assert got == dict(enumerate(reports[:5])) | {5: "Top story\nRead our big interview of the week", 6: storm, 7: storm, 8: " ".join(reports[:2]).upper()}
+
+
 def test_no_pages(spark):
     assert extraction.extract_text(spark.createDataFrame([], SCHEMA)).count() == 0
